@@ -30,16 +30,27 @@ SEED = 42
 DEEPEST = 30
 TOP_FEATURES = 10
 
-# Candidate thresholds per predictor. Spark's default of 32 is too coarse for the long tail of wind.
-SPLIT_CANDIDATES = 64
-
 # Every level of a tree is one Spark job, so small inputs are kept in few partitions.
 _SMALLEST_PARTITION_ROWS = 8_000
 _LARGEST_PARTITION_ROWS = 1_000_000
 
+_HISTOGRAM_BUDGET = 2**18
+
+# Boosting is sized for this many rounds whatever their number, so that a short run starts like a long one.
+_USUAL_ROUNDS = 100
+
 Regressor = DecisionTreeRegressionModel | RandomForestRegressionModel | GBTRegressionModel
 
 
+def _split_candidates(max_depth: int, trees: int = 1) -> int:
+    """How many thresholds to try per predictor.
+
+    Spark's default of 32 blurs the long tail of wind. But every node shuffles one histogram per
+    predictor, so only models with few nodes can afford finer ones.
+    """
+    return max(32, min(256, _HISTOGRAM_BUDGET // (trees * 2**max_depth)))
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """One regression tree. A depth of ``DEEPEST``, Spark's maximum, stands for no limit."""
@@ -52,7 +63,12 @@ class TreeSettings:
     clips: ClassVar[bool] = True
 
     def estimator(self) -> DecisionTreeRegressor:
-        return DecisionTreeRegressor(maxDepth=self.max_depth, minInstancesPerNode=self.min_samples_leaf)
+        return DecisionTreeRegressor(
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_samples_leaf,
+            maxBins=_split_candidates(self.max_depth),
+            seed=SEED,
+        )
 
 
 @dataclass(frozen=True)
@@ -74,6 +90,8 @@ class ForestSettings:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_samples_leaf,
             featureSubsetStrategy=self.max_features,
+            maxBins=_split_candidates(self.max_depth, self.n_estimators),
+            seed=SEED,
         )
 
 
@@ -99,7 +117,9 @@ class BoostingSettings:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate / 2,
             minInstancesPerNode=self.min_samples_leaf,
+            maxBins=_split_candidates(self.max_depth, _USUAL_ROUNDS),
             checkpointInterval=5,
+            seed=SEED,
         )
 
 
@@ -138,8 +158,7 @@ class TrainingSet:
     def fit(self, target: Target, settings: Settings) -> "TreeModel":
         started = time.perf_counter()
         label = target.flattened() if settings.flattens else F.col(target.label)
-        estimator = settings.estimator().setMaxBins(SPLIT_CANDIDATES).setSeed(SEED)
-        regressor = estimator.fit(self.vectors.select("features", label.alias("label")))
+        regressor = settings.estimator().fit(self.vectors.select("features", label.alias("label")))
         seconds = time.perf_counter() - started
         return TreeModel(target, settings, self.predictors, self.preparation, regressor, seconds)
 

@@ -24,7 +24,7 @@ judged AS (
         coalesce(len(fields) = len(names), false) AS fits,
         fields[list_position(names, 'last_updated')] AS time_text,
         CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
-            AND NOT starts_with(time_text, '0000') THEN try_cast(time_text AS TIMESTAMP) END AS parsed_time
+            AND time_text NOT LIKE '0000%' THEN try_cast(time_text AS TIMESTAMP) END AS parsed_time
     FROM lines LEFT JOIN headers USING (file_id)
 ),
 counted AS (

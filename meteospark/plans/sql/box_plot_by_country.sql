@@ -3,8 +3,8 @@ WITH measured AS (
     SELECT obs_id, country, column_name, value
     FROM (
         UNPIVOT weather_obs ON COLUMNS(* EXCLUDE (
-            obs_id, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            obs_id, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         )) INTO NAME column_name VALUE value
     )
     WHERE NOT isnan(value)

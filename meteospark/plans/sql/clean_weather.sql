@@ -1,13 +1,13 @@
 -- The newest message about each reading, with impossible values and gaps replaced by the location's
 -- median or most frequent text.
 WITH messages AS (
-    SELECT feed_id, received_at, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase,
+    SELECT feed_id, received_at, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase,
         CASE WHEN regexp_full_match(last_updated, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
-            AND NOT starts_with(last_updated, '0000') THEN try_cast(last_updated AS TIMESTAMP) END AS last_updated,
+            AND last_updated NOT LIKE '0000%' THEN try_cast(last_updated AS TIMESTAMP) END AS last_updated,
         nullif(COLUMNS(* EXCLUDE (
-            feed_id, received_at, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            feed_id, received_at, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))::VARCHAR, 'nan')::DOUBLE
     FROM weather_feed
 ),
@@ -34,8 +34,8 @@ numbers AS (
         coalesce(valid, median(valid) OVER (PARTITION BY country, location_name, column_name)) AS filled
     FROM current_messages UNPIVOT INCLUDE NULLS (value FOR column_name IN (
         COLUMNS(* EXCLUDE (
-            feed_id, received_at, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            feed_id, received_at, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))
     )) LEFT JOIN measure_limits USING (column_name)
 ),

@@ -2,8 +2,8 @@
 WITH days AS (
     SELECT last_updated::DATE AS obs_date, count(*) AS readings,
         avg(nullif(COLUMNS(* EXCLUDE (
-            obs_id, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            obs_id, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))::VARCHAR, 'nan')::DOUBLE)
     FROM weather_obs
     WHERE last_updated IS NOT NULL

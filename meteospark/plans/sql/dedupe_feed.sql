@@ -2,7 +2,7 @@
 WITH parsed AS (
     SELECT feed_id, received_at, country, location_name,
         CASE WHEN regexp_full_match(last_updated, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
-            AND NOT starts_with(last_updated, '0000') THEN try_cast(last_updated AS TIMESTAMP) END AS datetime
+            AND last_updated NOT LIKE '0000%' THEN try_cast(last_updated AS TIMESTAMP) END AS datetime
     FROM weather_feed
 )
 SELECT country, location_name, datetime, max(feed_id) AS feed_id,

@@ -5,7 +5,7 @@ SELECT obs_id, last_updated,
         'moonrise', 'moonset', 'moon_phase'
     ]), ''),
     nullif(COLUMNS(* EXCLUDE (
-        obs_id, last_updated, country, location_name, timezone, condition_text, wind_direction,
-        sunrise, sunset, moonrise, moonset, moon_phase
+        obs_id, last_updated, country, location_name, timezone, condition_text,
+        wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
     ))::VARCHAR, 'nan')::DOUBLE
 FROM weather_obs

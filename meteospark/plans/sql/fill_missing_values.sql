@@ -10,8 +10,8 @@ WITH cells AS (
         ) AS filled
     FROM weather_obs UNPIVOT INCLUDE NULLS (raw FOR column_name IN (
         COLUMNS(* EXCLUDE (
-            obs_id, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            obs_id, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))
     ))
 )

@@ -6,8 +6,8 @@ numbers AS (
     SELECT split, row_id, column_name, if(isnan(raw), NULL, raw) AS value
     FROM sides UNPIVOT INCLUDE NULLS (raw FOR column_name IN (
         COLUMNS(* EXCLUDE (
-            split, row_id, datetime, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            split, row_id, datetime, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))
     ))
 ),

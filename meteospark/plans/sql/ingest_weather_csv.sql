@@ -27,7 +27,7 @@ arranged AS (
 parsed AS (
     SELECT file_id, v, [nullif(try_cast(field AS DOUBLE), 'NaN') FOR field IN v] AS numbers,
         CASE WHEN regexp_full_match(v[6], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
-            AND NOT starts_with(v[6], '0000') THEN try_cast(v[6] AS TIMESTAMP) END AS last_updated,
+            AND v[6] NOT LIKE '0000%' THEN try_cast(v[6] AS TIMESTAMP) END AS last_updated,
         list_select(v, [
             3, 4, 7, 9, 10, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21, 22, 23, 24, 25, 26, 27, 33
         ]) AS measures

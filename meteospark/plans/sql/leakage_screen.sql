@@ -8,8 +8,8 @@ pairs AS (
     SELECT target, feature, if(isnan(value), NULL, value) AS x, if(x IS NULL, NULL, label) AS y
     FROM x_train UNPIVOT INCLUDE NULLS (value FOR feature IN (
         COLUMNS(* EXCLUDE (
-            row_id, datetime, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            row_id, datetime, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))
     )) JOIN labels USING (row_id)
 )

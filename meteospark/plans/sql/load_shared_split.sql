@@ -5,11 +5,11 @@ WITH paired AS (
     SELECT 'test' AS split, * FROM x_test JOIN y_test USING (row_id)
 ),
 without_nan AS (
-    SELECT split, row_id, datetime, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase,
+    SELECT split, row_id, datetime, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase,
         nullif(COLUMNS(* EXCLUDE (
-            split, row_id, datetime, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            split, row_id, datetime, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))::VARCHAR, 'nan')::DOUBLE
     FROM paired
 )

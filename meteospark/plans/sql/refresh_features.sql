@@ -1,10 +1,10 @@
 -- The wind and baseline features of one build over all readings.
 WITH readings AS (
-    SELECT obs_id, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase,
+    SELECT obs_id, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase,
         nullif(COLUMNS(* EXCLUDE (
-            obs_id, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            obs_id, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))::VARCHAR, 'nan')::DOUBLE
     FROM weather_obs
 ),

@@ -2,8 +2,8 @@
 WITH messages AS (
     SELECT DISTINCT feed_id,
         nullif(COLUMNS(* EXCLUDE (
-            feed_id, received_at, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            feed_id, received_at, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))::VARCHAR, 'nan')::DOUBLE
     FROM weather_feed
 )

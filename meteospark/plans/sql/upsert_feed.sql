@@ -1,12 +1,12 @@
 -- Per reading, the newest feed message if there is one, else the newest archive row.
 WITH messages AS (
-    SELECT feed_id, received_at, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase,
+    SELECT feed_id, received_at, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase,
         CASE WHEN regexp_full_match(last_updated, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
-            AND NOT starts_with(last_updated, '0000') THEN try_cast(last_updated AS TIMESTAMP) END AS last_updated,
+            AND last_updated NOT LIKE '0000%' THEN try_cast(last_updated AS TIMESTAMP) END AS last_updated,
         nullif(COLUMNS(* EXCLUDE (
-            feed_id, received_at, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            feed_id, received_at, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))::VARCHAR, 'nan')::DOUBLE
     FROM weather_feed
 ),
@@ -28,11 +28,11 @@ current_messages AS (
     QUALIFY row_number() OVER (PARTITION BY country, location_name, last_updated ORDER BY feed_id DESC) = 1
 ),
 readings AS (
-    SELECT obs_id, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase,
+    SELECT obs_id, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase,
         nullif(COLUMNS(* EXCLUDE (
-            obs_id, last_updated, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            obs_id, last_updated, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))::VARCHAR, 'nan')::DOUBLE
     FROM weather_obs
 ),

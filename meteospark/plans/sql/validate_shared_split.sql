@@ -3,11 +3,11 @@ WITH x AS (
     SELECT split, row_id, count(*) - count(value) AS x_gaps
     FROM (
         SELECT split, row_id, datetime::VARCHAR AS time_text,
-            country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase,
+            country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase,
             nullif(COLUMNS(* EXCLUDE (
-            split, row_id, datetime, country, location_name, timezone, condition_text, wind_direction,
-            sunrise, sunset, moonrise, moonset, moon_phase
+            split, row_id, datetime, country, location_name, timezone, condition_text,
+            wind_direction, sunrise, sunset, moonrise, moonset, moon_phase
         ))::VARCHAR, 'nan')
         FROM (SELECT 'train' AS split, * FROM x_train UNION ALL BY NAME SELECT 'test' AS split, * FROM x_test)
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (split, row_id))))
