@@ -130,7 +130,8 @@ def _csv_lines(rng: random.Random) -> list[dict]:
 def split_side(rng: random.Random, rows: int, first_day: int, own_location: str) -> tuple[list[dict], list[dict]]:
     """Wind follows the gusts and the location; solar follows humidity and the sky.
 
-    One predictor is constant, one a copy of another and one always null. Some rows lack their partner.
+    The numbers hint at the location and the sky, which only the texts give exactly. One predictor is
+    constant, one a copy of another and one always null. Some rows lack their partner.
     """
     numeric = [name for name, kind in PREDICTOR_COLUMNS.items() if kind == NUMBER]
     locations = {"Hub": 0.0, "Hill": 4.0, "Coast": 8.0, "Vale": -2.0, "": 1.0, own_location: 0.0}
@@ -146,6 +147,8 @@ def split_side(rng: random.Random, rows: int, first_day: int, own_location: str)
             "visibility_km": 0.1,
             "aq_so2": None,
         }
+        row["latitude"] = locations[row["location_name"]] + rng.uniform(-2, 2)
+        row["cloud_cover_lag_1d"] += 20 * (row["condition_text"] != "Clear")
         row["country"] = "Aland" if row["location_name"] == "Hub" else "Borduria"
         wind = 0.7 * row["gust_kph"] + locations[row["location_name"]] + rng.gauss(0, 0.3)
         solar = max(6 - 0.2 * row["humidity"] + 3 * (row["condition_text"] == "Clear") + rng.gauss(0, 0.2), 0.0)
