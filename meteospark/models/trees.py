@@ -91,6 +91,7 @@ class ForestSettings:
             minInstancesPerNode=self.min_samples_leaf,
             featureSubsetStrategy=self.max_features,
             maxBins=_split_candidates(self.max_depth, self.n_estimators),
+            cacheNodeIds=True,
             seed=SEED,
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.csv_text import is_decimal_number, is_missing_number, is_whole_number, split_fields
 from meteospark.functions.times import parse_reading_time
-from meteospark.operators.lookups import as_lookup
+from meteospark.operators.lookups import Lookup
 from meteospark.sources.schemas import MEASURES, NUMBER, TEXT, WEATHER_COLUMNS, csv_header
 
 _HEADER_LINE = 1
@@ -38,18 +38,14 @@ class CsvDrops:
         headers = lines.where(F.col("line_no") == _HEADER_LINE).select(
             "file_id", split_fields(F.col("line_text")).alias("names")
         )
-        self._headers = as_lookup(
-            headers.withColumns(
-                {
-                    "width": F.array_size(names),
-                    "places": F.transform(required, lambda name: (F.array_position(names, name) - 1).cast("int")),
-                    "usable": F.array_size(F.array_except(required, names)) == 0,
-                }
-            )
-        )
-        self._lines = lines.withColumn("fields", split_fields(F.col("line_text"))).join(
-            self._headers.drop("names"), "file_id", "left"
-        )
+        layout = {
+            "width": F.array_size(names),
+            "places": F.transform(required, lambda name: (F.array_position(names, name) - 1).cast("int")),
+            "usable": F.array_size(F.array_except(required, names)) == 0,
+        }
+        self._headers = headers
+        layouts = Lookup(headers.withColumns(layout).drop("names"), ["file_id"])
+        self._lines = layouts.join_to(lines.withColumn("fields", split_fields(F.col("line_text"))))
         self._data = self._lines.where(F.col("line_no") != _HEADER_LINE)
 
     @staticmethod

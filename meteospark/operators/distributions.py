@@ -1,6 +1,6 @@
 """The shape of numeric columns: summaries, histograms, density curves and box plots.
 
-The exact figures all derive from one ``ValueCounts`` table, so together they cost one scan.
+They all derive from one ``ValueCounts`` table, so together they cost one scan.
 """
 
 import math
@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 
 from meteospark.execution import small_table
 from meteospark.functions.statistics import above_fence, below_fence, quartile_fences
-from meteospark.operators.lookups import as_lookup, attach
-from meteospark.operators.quantiles import (
-    QUARTILES,
-    SKETCH_ACCURACY,
-    ValueCounts,
-    stack_values,
-    with_column_name,
-)
+from meteospark.operators.lookups import Lookup
+from meteospark.operators.quantiles import QUARTILES, ValueCounts, stack_values, with_column_name
 
 SUMMARY_COLUMNS = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 DENSITY_POINTS = 200
@@ -53,8 +47,8 @@ class Distributions:
             F.max("value").alias("max_value"),
             F.when(F.count("*") == 1, F.min("value")).otherwise(mean).alias("mean_value"),
         )
-        self._outline = as_lookup(outline.withColumns(quartile_fences()))
-        self._values = self._counts.frame.join(self._outline, self._keys)
+        self._outline = Lookup(outline.withColumns(quartile_fences()), self._keys)
+        self._values = self._outline.join_to(self._counts.frame, "inner")
 
     def _per_group(self, carried: Sequence[str], *aggregates: Column) -> DataFrame:
         return self._values.groupBy(*self._keys).agg(*(F.max(name).alias(name) for name in carried), *aggregates)
@@ -91,7 +85,7 @@ class Distributions:
             above_fence(value, F.col("fence_high")), "high"
         )
         stacked = with_column_name(stack_values(rows, self.columns, [*ids, *self._keys[:-1]]), self.columns)
-        judged = stacked.join(self._outline, self._keys).select(*ids, *self._keys, value, side.alias("side"))
+        judged = self._outline.join_to(stacked, "inner").select(*ids, *self._keys, value, side.alias("side"))
         return judged.where("side IS NOT NULL")
 
     def histograms(self, bins: int | None = None) -> DataFrame:
@@ -104,7 +98,7 @@ class Distributions:
         filled = self._values.withColumn("bins", count).select(
             *layout, F.least(place, F.col("bins") - 1).cast("int").alias("bin_index"), "occurrences"
         )
-        empty = self._outline.withColumn("bins", count).select(
+        empty = self._outline.figures.withColumn("bins", count).select(
             *layout, F.explode(F.sequence(F.lit(0), F.col("bins") - 1)), F.lit(0)
         )
         counted = filled.union(empty).groupBy(*layout, "bin_index").agg(F.sum("occurrences").alias("value_count"))
@@ -119,20 +113,21 @@ class Distributions:
 
     def density_curves(self, points: int = DENSITY_POINTS) -> DataFrame:
         """The Gaussian kernel density, with Scott's bandwidth, at evenly spaced points of each range."""
-        grids = as_lookup(
-            self._summary()
-            .where("std_value > 0")
-            .select(
+        varying = self._summary().where("std_value > 0")
+        lookup = Lookup(
+            varying.select(
                 *self._keys,
                 "value_count",
                 "min_value",
                 (F.col("max_value") - F.col("min_value")).alias("span"),
                 (F.col("std_value") * F.pow("value_count", -0.2)).alias("bandwidth"),
-            )
+            ),
+            self._keys,
         )
+        grids = lookup.figures
         offset, bandwidth, last = F.col("value") - F.col("min_value"), F.col("bandwidth"), points - 1
         cells = (
-            self._counts.frame.join(grids, self._keys)
+            lookup.join_to(self._counts.frame, "inner")
             .groupBy(*grids.columns, F.floor(offset / bandwidth * _CELLS_PER_BANDWIDTH))
             .agg(
                 F.sum("occurrences").alias("weight"),
@@ -165,43 +160,3 @@ def _automatic_bins(span: Column) -> Column:
     sturges = F.when(values > 1, F.length(F.bin(values - 1))).otherwise(0) + 1
     by_spread = F.try_divide(span * F.pow(values, 1 / 3), 2 * (F.col("q3") - F.col("q1")))
     return F.greatest(sturges, F.ceil(F.least(by_spread, 2 * F.sqrt(values))))
-
-
-def _sketched_quantiles(names: Sequence[str]) -> list[Column]:
-    estimates = F.percentile_approx("value", [QUARTILES[name] for name in names], SKETCH_ACCURACY)
-    return [estimates[index].alias(name) for index, name in enumerate(names)]
-
-
-def approximate_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Like ``Distributions.summary``, with quartiles from a mergeable sketch: one scan, a tiny shuffle."""
-    summary = (
-        stack_values(rows, columns)
-        .groupBy("column_index")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            *_sketched_quantiles(list(QUARTILES)),
-            F.max("value").alias("max_value"),
-        )
-    )
-    return _for_every_column(with_column_name(summary, columns), columns)
-
-
-def approximate_fences(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Outlier fences from sketched quartiles, and the exact number of values outside them."""
-    keys = [*by, "column_index"]
-    values = stack_values(rows, columns, by)
-    fences = values.groupBy(*keys).agg(*_sketched_quantiles(["q1", "q3"])).withColumns(quartile_fences())
-    outside = (F.col("value") < F.col("fence_low")) | (F.col("value") > F.col("fence_high"))
-    counted = (
-        attach(values, fences, keys, "inner")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("value_count"),
-            *(F.max(name).alias(name) for name in ("q1", "q3", "fence_low", "fence_high")),
-            F.count_if(outside).alias("outlier_count"),
-        )
-    )
-    return with_column_name(counted, columns)

@@ -1,62 +1,61 @@
 """Which rows of the feature table a batch of new readings changes.
 
-A new reading changes its own row, the lags of the next readings of its location, and the baseline of
-all readings of its country at the same time. Only those are computed again.
+A new reading changes its own row, the lags of the next two readings of its location, and the baseline
+of all readings of its country at the same time. None of those lies before the earliest new reading, so
+of the history before that only each location's last two readings are needed.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from meteospark.execution import materialize
+from meteospark.execution import materialize, run_concurrently
 from meteospark.functions.values import null_count
 from meteospark.operators.features import (
     LOOKBACK,
     SERIES_KEY,
-    complete_feature_rows,
     country_baselines,
     in_series,
     series_features,
     with_feature_names,
+    with_row_local_features,
 )
-from meteospark.operators.lookups import as_lookup, attach
+from meteospark.operators.lookups import Lookup
 from meteospark.operators.ordering import last_rows
 from meteospark.operators.row_windows import with_row_features
+from meteospark.sources.schemas import FEATURE_COLUMNS, LAGGED
 
-_BASELINE_KEY = ["country", "datetime"]
 _ORDER = ["datetime", "obs_id"]
 
 
-@dataclass(frozen=True)
-class FeatureChanges:
-    """Feature rows to insert or replace, and the ids of readings that no longer have one."""
-
-    upserts: DataFrame
-    removals: DataFrame
-
+def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
+    """The feature rows that change when the readings with ``is_new`` join the others.
 
-def feature_changes(readings: DataFrame, is_new: Column) -> FeatureChanges:
-    """The changes to the feature table of the earlier ``readings`` once those with ``is_new`` join them."""
+    ``change`` is ``insert`` for the row of a new reading, ``upsert`` for that of an earlier one, and
+    ``remove`` for an earlier reading whose lags now have a gap.
+    """
     named = with_feature_names(readings).withColumn("_new", is_new)
-    moved_baselines = named.where("_new").select(*_BASELINE_KEY).distinct().withColumn("_moved", F.lit(True))
-    series = attach(in_series(named), moved_baselines, _BASELINE_KEY)
-
-    touched = series.where("_new OR _moved").groupBy(*SERIES_KEY).agg(F.min("datetime").alias("_since"))
-    history = series.join(as_lookup(touched), list(SERIES_KEY))
-    lead_in = last_rows(history.where("datetime < _since"), SERIES_KEY, _ORDER, LOOKBACK)
-    recent = materialize(history.where("datetime >= _since").unionByName(lead_in))
+    earliest = named.where(is_new).agg(F.min("datetime").cast("string")).first()[0]
+    is_recent = F.col("datetime") >= F.lit(earliest).cast("timestamp_ntz")
 
     def features(window: WindowSpec) -> dict[str, Column]:
         return series_features(window) | {"_near_new": F.max("_new").over(window.rowsBetween(-LOOKBACK, 0))}
 
-    recomputed = with_row_features(recent, SERIES_KEY, _ORDER, LOOKBACK, features)
-    affected = materialize(recomputed.where("_near_new OR _moved"))
-
-    needed = attach(named, affected.select(*_BASELINE_KEY).distinct(), _BASELINE_KEY, "left_semi")
-    completed = attach(affected, country_baselines(needed, "datetime"), _BASELINE_KEY, "inner")
-    has_gap = null_count(name for name in affected.columns if not name.startswith("_")) > 0
-    return FeatureChanges(
-        upserts=complete_feature_rows(completed, "obs_id"),
-        removals=affected.where("_near_new AND NOT _new").where(has_gap).select("obs_id"),
+    def recent_series() -> DataFrame:
+        history = in_series(named).where(~is_recent).select(*SERIES_KEY, *_ORDER, *LAGGED, "_new")
+        lead_in = materialize(last_rows(history, SERIES_KEY, _ORDER, LOOKBACK))
+        rows = in_series(named).where(is_recent).unionByName(lead_in, allowMissingColumns=True)
+        return with_row_features(rows, SERIES_KEY, _ORDER, LOOKBACK, features)
+
+    def recent_baselines() -> Lookup:
+        figures = country_baselines(named.where(is_recent), "datetime", F.max("_new").alias("_rebased"))
+        return Lookup(figures, ["country", "datetime"])
+
+    series, baselines = run_concurrently(readings.sparkSession, recent_series, recent_baselines)
+    complete = null_count(series.columns) == 0
+    change = (
+        F.when(F.col("_new"), F.when(complete, "insert"))
+        .when(F.col("_near_new"), F.when(complete, "upsert").otherwise("remove"))
+        .when(F.col("_rebased") & complete, "upsert")
     )
+    changed = baselines.join_to(series).withColumn("change", change).where("change IS NOT NULL")
+    return with_row_local_features(changed).selectExpr("obs_id", *FEATURE_COLUMNS, "change")

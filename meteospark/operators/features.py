@@ -10,7 +10,7 @@ from meteospark.execution import run_concurrently
 from meteospark.functions.power import power_labels, solar_power, wind_power
 from meteospark.functions.times import HOURS_PER_DAY, clock_hours, cyclic_time, hour_start
 from meteospark.functions.values import all_present
-from meteospark.operators.lookups import as_lookup, attach
+from meteospark.operators.lookups import GROUP_ROWS, Lookup, attach
 from meteospark.operators.row_windows import lag_features, rolling_features, with_row_features
 from meteospark.sources.schemas import FEATURE_COLUMNS, FEATURE_RENAMES, LAGGED, SMOOTHED
 
@@ -42,21 +42,20 @@ def series_features(series: WindowSpec) -> dict[str, Column]:
     return previous_readings(series) | smoothed_readings(series)
 
 
-def country_baselines(rows: DataFrame, period: str) -> DataFrame:
-    """Mean temperature and wind, and the number of readings, per country and value of ``period``."""
+def country_baselines(rows: DataFrame, period: str, *others: Column) -> DataFrame:
+    """Mean temperature and wind, and any ``others``, per country and value of ``period``."""
     groups = rows.where(all_present("country", period)).groupBy("country", period)
     return groups.agg(
         F.avg("temperature_celsius").alias("country_daily_mean_temp"),
         F.avg("wind_kph").alias("country_daily_mean_wind"),
-        F.count("*").alias("country_rows"),
+        F.count("*").alias(GROUP_ROWS),
+        *others,
     )
 
 
-def complete_feature_rows(rows: DataFrame, id_column: str) -> DataFrame:
-    """Add labels and cyclic time to rows with series features and baselines; drop those with gaps."""
-    derived = power_labels("cloud_cover") | cyclic_time(F.col("datetime"))
-    given = [name for name in FEATURE_COLUMNS if name not in derived]
-    return rows.na.drop(subset=given).withColumns(derived).selectExpr(id_column, *FEATURE_COLUMNS)
+def with_row_local_features(rows: DataFrame) -> DataFrame:
+    """Add what a reading gives by itself: both labels and its cyclic time."""
+    return rows.withColumns(power_labels("cloud_cover") | cyclic_time(F.col("datetime")))
 
 
 def feature_table(
@@ -79,16 +78,17 @@ def feature_table(
         lambda: with_row_features(
             in_series(named, series_key), series_key, ["datetime", id_column], LOOKBACK, series_features
         ),
-        lambda: as_lookup(country_baselines(named, "_period").drop("country_rows")),
+        lambda: Lookup(country_baselines(named, "_period"), ["country", "_period"]),
     )
-    return complete_feature_rows(series.join(baselines, ["country", "_period"]), id_column)
+    complete = series.na.drop(subset=[name for name in series.columns if name in FEATURE_COLUMNS])
+    return with_row_local_features(baselines.join_to(complete, "inner")).selectExpr(id_column, *FEATURE_COLUMNS)
 
 
 def with_day_baselines(readings: DataFrame) -> DataFrame:
     """Add ``obs_date`` and the country's figures for that day; null for rows without country or time."""
     dated = readings.withColumn("obs_date", F.col("last_updated").cast("date"))
-    baselines = country_baselines(dated, "obs_date").toDF(
-        "country", "obs_date", "country_day_mean_temp", "country_day_mean_wind", "country_day_rows"
+    baselines = country_baselines(dated, "obs_date", F.count("*").alias("country_day_rows")).withColumnsRenamed(
+        {"country_daily_mean_temp": "country_day_mean_temp", "country_daily_mean_wind": "country_day_mean_wind"}
     )
     return attach(dated, baselines, ["country", "obs_date"])
 

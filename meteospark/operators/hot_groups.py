@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark import settings
-from meteospark.execution import materialize
-from meteospark.operators.lookups import as_lookup, join_null_safe
+from meteospark.execution import materialize, small_table
+from meteospark.operators.lookups import GROUP_ROWS, broadcast_if_small, join_null_safe, oversized_groups
 
 PIECE = "_piece"
 
 # Beyond this number of shuffle partitions, pieces grow instead of multiplying.
 _MAX_PIECES = 100_000
 
+# Up to this many hot keys are fetched by the count that finds them; more are kept as a table.
+_FEW_HOT_KEYS = 1_000
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -47,14 +50,19 @@ def separate_hot_groups(rows: DataFrame, keys: Sequence[str], row_count: int | N
 
     This costs one count over the key columns, and none if a known ``row_count`` rules hot groups out.
     """
-    limit = settings.MAX_GROUP_ROWS.get(rows.sparkSession)
-    if row_count is not None and row_count <= limit:
+    spark = rows.sparkSession
+    if row_count is not None and row_count <= settings.MAX_GROUP_ROWS.get(spark):
         return Groups(keys, rows)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    hot_rows = sizes.agg(F.sum("_rows")).first()[0]
-    if hot_rows is None:
+    oversized = oversized_groups(rows, keys)
+    found = oversized.orderBy(F.desc(GROUP_ROWS)).limit(_FEW_HOT_KEYS + 1).collect()
+    if not found:
         return Groups(keys, rows)
-    hot_keys = as_lookup(sizes.drop("_rows"))
+    if len(found) <= _FEW_HOT_KEYS:
+        hot_rows = sum(group[GROUP_ROWS] for group in found)
+        hot_keys = F.broadcast(small_table(spark, found, oversized.schema))
+    else:
+        oversized = materialize(oversized)
+        hot_rows, hot_keys = oversized.agg(F.sum(GROUP_ROWS)).first()[0], broadcast_if_small(oversized)
     return Groups(
         keys,
         ordinary=join_null_safe(rows, hot_keys, keys, "left_anti"),

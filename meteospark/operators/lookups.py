@@ -1,9 +1,8 @@
 """Putting per-group figures back beside the rows of each group.
 
-A window over the group would send all of its rows to one task. Here the figures are aggregated first
-and joined: by broadcast if they measure small, otherwise by a shuffle join. Because the figures are
-stored before the join, adaptive execution can split that join's hot keys; it does not do so for a
-join that directly follows an aggregate on the same keys.
+A window over the group would send all of its rows to one task. Here the figures are aggregated first,
+stored and measured. If they are small they are broadcast. Otherwise they are joined by a shuffle in
+which the rows of each hot group are dealt out to several tasks, and its figures copied to all of those.
 """
 
 from collections.abc import Sequence
@@ -16,7 +15,9 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 
 from meteospark import settings
 from meteospark.execution import materialize
-from meteospark.functions.values import quoted
+from meteospark.functions.values import all_present, quoted
+
+GROUP_ROWS = "_group_rows"
 
 _BYTES_PER_FIELD = 8
 
@@ -45,14 +46,49 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
-def as_lookup(frame: DataFrame) -> DataFrame:
-    """Compute a table once for use as the smaller side of joins."""
-    return broadcast_if_small(materialize(frame))
+def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than ``spark.meteospark.maxGroupRows`` rows, and their ``GROUP_ROWS``."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+    return sizes.where(F.col(GROUP_ROWS) > settings.MAX_GROUP_ROWS.get(rows.sparkSession))
+
+
+class Lookup:
+    """Figures with one row per key, computed once for any number of joins. Null keys match nothing.
+
+    If the figures include the size of each group as ``GROUP_ROWS``, a join need not count the rows.
+    """
+
+    def __init__(self, figures: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self._stored = materialize(figures)
+        self._is_small = is_small(self._stored)
+        self.figures = self._stored.drop(GROUP_ROWS)
+
+    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``rows``, on the left, to the figures: ``left``, ``inner`` or ``left_semi``."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.figures), self.keys, how)
+
+        limit = settings.MAX_GROUP_ROWS.get(rows.sparkSession)
+        sizes = self._stored if GROUP_ROWS in self._stored.columns else oversized_groups(rows, self.keys)
+        fan_outs = sizes.select(*self.keys, F.ceil(F.col(GROUP_ROWS) / limit).alias("_fan_out"))
+        fan_outs = broadcast_if_small(materialize(fan_outs.where("_fan_out > 1")))
+        fan_out = F.coalesce("_fan_out", F.lit(1))
+
+        # Rows with a null key match nothing, so they may go to any task at all.
+        ids = [name for name in rows.columns if name.endswith(("_id", "_no")) and name not in self.keys]
+        scatter = F.xxhash64(*(ids or [F.spark_partition_id()]))
+        salt = F.when(all_present(*self.keys), F.pmod(scatter, fan_out)).otherwise(scatter)
+        salted = rows.join(fan_outs, self.keys, "left").withColumn("_salt", salt)
+        copied = self.figures.join(fan_outs, self.keys, "left").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), fan_out - 1))
+        )
+        return salted.drop("_fan_out").join(copied.drop("_fan_out"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the other columns of ``figures`` to the rows with equal keys. Null keys match nothing."""
-    return rows.join(as_lookup(figures), list(keys), how)
+    """Add the other columns of ``figures`` to the rows with equal keys."""
+    return Lookup(figures, keys).join_to(rows, how)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteospark.execution import materialize
 from meteospark.functions.values import quoted
 from meteospark.operators.hot_groups import PIECE, piece_count, separate_hot_groups
-from meteospark.operators.lookups import as_lookup, join_null_safe
+from meteospark.operators.lookups import broadcast_if_small, join_null_safe
 
 POSITION = "row_position"
 BEFORE = "_before"
@@ -68,7 +68,7 @@ def with_running_total(
         *piece_keys, F.col(BEFORE).alias("_offset"), TOTAL
     )
     within_pieces = _window_totals(pieces, piece_keys, order, weight).drop(TOTAL)
-    hot = join_null_safe(within_pieces, as_lookup(offsets), piece_keys, "inner")
+    hot = join_null_safe(within_pieces, broadcast_if_small(materialize(offsets)), piece_keys, "inner")
     hot = hot.withColumn(BEFORE, F.col(BEFORE) + F.col("_offset")).drop(PIECE, "_offset")
     return ordinary.unionByName(hot)
 

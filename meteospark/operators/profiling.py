@@ -20,9 +20,6 @@ CATEGORY_HINTS = ("country", "location", "region", "season", "city")
 # The most categories that fit side by side in one chart.
 FEW_CATEGORIES = 8
 
-# A sketch of 2^14 hashes is exact up to that many values, and has a standard error of 0.8 % beyond.
-_SKETCH_LOG_SIZE = 14
-
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's position and type, and its exact numbers of present, missing and distinct values."""
@@ -58,21 +55,6 @@ def missing_counts(rows: DataFrame) -> DataFrame:
     return with_column_name(shares.drop("total"), rows.columns)
 
 
-def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's exact number of values and a sketch's estimate of how many differ."""
-
-    def figures(name: str) -> str:
-        hashed = f"if({name} IS NULL, NULL, xxhash64({name}))"
-        estimate = f"theta_sketch_estimate(theta_sketch_agg({hashed}, {_SKETCH_LOG_SIZE}))"
-        return f"named_struct('value_count', count({name}), 'distinct_estimate', {estimate})"
-
-    sketched = rows.selectExpr(f"array({', '.join(figures(quoted(name)) for name in columns)}) AS figures")
-    stacked = sketched.selectExpr("posexplode(figures) AS (column_index, figure)").selectExpr(
-        "column_index", "figure.*", f"figure.distinct_estimate <= {FEW_CATEGORIES} AS few_categories"
-    )
-    return with_column_name(stacked, columns)
-
-
 @dataclass(frozen=True)
 class ColumnRoles:
     numeric_columns: list[str]

@@ -17,9 +17,6 @@ from meteospark.operators.ordering import BEFORE, TOTAL, with_running_total
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
-# Spark's quantile sketch errs by at most one part in this many of a group's ranks.
-SKETCH_ACCURACY = 2_500
-
 
 def stack_columns(
     rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), kind: str = "double"

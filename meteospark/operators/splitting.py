@@ -10,11 +10,14 @@ from meteospark.functions.times import clock_micros
 from meteospark.functions.values import all_present
 from meteospark.operators.lookups import attach
 from meteospark.operators.ordering import BEFORE, TOTAL
-from meteospark.operators.quantiles import SKETCH_ACCURACY, ValueCounts
+from meteospark.operators.quantiles import ValueCounts
 
 TRAIN_RATIO = 0.8
 TRAIN, TEST = "train", "test"
 
+# An approximate cutoff errs by at most one part in this many of its group's rows.
+_CUTOFF_ACCURACY = 2_500
+
 
 def exact_share(ratio: float) -> Fraction:
     """A ratio as it is written, so that shares of row counts are free of rounding."""
@@ -53,7 +56,7 @@ def approximate_cutoffs(
     """Cutoffs from a quantile sketch, with exact counts of both sides. Nothing is sorted."""
     timed = rows.where(all_present(*by, time)).withColumn("_clock", clock_micros(F.col(time)).cast("double"))
     estimates = timed.groupBy(*by).agg(
-        F.percentile_approx("_clock", float(exact_share(train_ratio)), SKETCH_ACCURACY).alias("_estimate")
+        F.percentile_approx("_clock", float(exact_share(train_ratio)), _CUTOFF_ACCURACY).alias("_estimate")
     )
     trains = F.col("_clock") < F.col("_estimate")
     per_group = attach(timed, estimates, by, "inner").groupBy(*by)

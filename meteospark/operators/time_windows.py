@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meteospark.execution import materialize
 from meteospark.functions.times import MICROS_PER_HOUR, clock_micros
 from meteospark.operators.hot_groups import separate_hot_groups
-from meteospark.operators.lookups import attach
+from meteospark.operators.lookups import GROUP_ROWS, attach
 
 _INSTANT = "_instant"
 _BLOCK = "_block"
@@ -50,7 +50,9 @@ def with_time_lags(
         span = max(hours) * MICROS_PER_HOUR
         instants = materialize(
             groups.hot.groupBy(*keys, _INSTANT)
-            .agg(*(latest_value(name, F.col(tie_break)).alias(name) for name in columns))
+            .agg(
+                F.count("*").alias(GROUP_ROWS), *(latest_value(name, F.col(tie_break)).alias(name) for name in columns)
+            )
             .withColumn(_BLOCK, _block_of(span))
         )
         block_ends = instants.groupBy(*keys, _BLOCK).agg(
@@ -66,10 +68,10 @@ def with_time_lags(
         )
         looked_up = (
             instants.unionByName(instants.withColumn(_BLOCK, F.col(_BLOCK) + 1))
-            .unionByName(history)
+            .unionByName(history, allowMissingColumns=True)
             .withColumns(lags([*keys, _BLOCK], F.col(_INSTANT)))
             .where(F.col(_BLOCK) == _block_of(span))
-            .select(*keys, _INSTANT, *names.values())
+            .select(*keys, _INSTANT, GROUP_ROWS, *names.values())
         )
         result = result.unionByName(attach(groups.hot, looked_up, [*keys, _INSTANT]))
     return result.drop(_INSTANT)
@@ -99,7 +101,7 @@ def with_trailing_stats(
                 for name, alias in zip(columns, moments)
             ),
         )
-        figures = _trailing(instants, keys, columns, hours).drop("_rows", *moments)
+        figures = _trailing(instants, keys, columns, hours).drop(*moments).withColumnRenamed("_rows", GROUP_ROWS)
         result = result.unionByName(attach(groups.hot, figures, [*keys, _INSTANT]))
     return result.drop(_INSTANT)
 

@@ -85,7 +85,7 @@ def load_metrics_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     unseen = rows if table.version is None else rows.join(table.read(), list(table.key), "left_anti")
     run_concurrently(
         spark,
-        lambda: table.upsert(unseen),
+        lambda: table.apply(unseen.selectExpr("*", "'insert' AS change")),
         lambda: output.write_table("unreadable_files", run_records.unreadable_records(records)),
     )
     return table.read()

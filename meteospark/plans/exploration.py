@@ -9,7 +9,8 @@ from meteospark.execution import map_concurrently, run_concurrently, small_table
 from meteospark.functions.values import all_present, numeric_columns
 from meteospark.operators import profiling
 from meteospark.operators.correlation import Correlations, scatter_points
-from meteospark.operators.distributions import Distributions, approximate_fences, approximate_summary
+from meteospark.operators.distributions import Distributions
+from meteospark.operators.sketches import approximate_fences, approximate_summary, estimate_distinct
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import MEASURES, WEATHER_FEED, WEATHER_OBS, WEATHER_TEXTS, X_TRAIN, Table
 from meteospark.sources.tables import find_tables, read_as_stored, read_table
@@ -42,7 +43,7 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many categories each text column has, and whether they fit in one chart."""
-    return profiling.estimate_distinct(read_table(spark, data_dir, WEATHER_OBS), WEATHER_TEXTS)
+    return estimate_distinct(read_table(spark, data_dir, WEATHER_OBS), WEATHER_TEXTS)
 
 
 def detect_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:

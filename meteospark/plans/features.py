@@ -109,8 +109,7 @@ def refresh_features(
         if number == 0:
             table.upsert(features.feature_table(arrived), number)
         else:
-            changes = feature_changes(arrived, F.col("obs_id") > ends[number - 1])
-            table.upsert(changes.upserts, number, changes.removals)
+            table.apply(feature_changes(arrived, F.col("obs_id") > ends[number - 1]), number)
 
     current = table.read() if ends else features.feature_table(archive)
     return current.select(

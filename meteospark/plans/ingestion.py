@@ -77,5 +77,7 @@ def upsert_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     matched = messages.join(stored.select(*READING_KEY, "source_id", "outcome"), list(READING_KEY), "left")
     newer = matched.where("outcome IS NULL OR outcome = 'kept' OR feed_id > source_id")
     outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
-    archive.upsert(newer.select(*WEATHER_COLUMNS, F.col("feed_id").alias("source_id"), outcome.alias("outcome")))
+    change = F.when(F.col("outcome").isNull(), "insert").otherwise("upsert")
+    changes = newer.withColumns({"source_id": F.col("feed_id"), "outcome": outcome, "change": change})
+    archive.apply(changes.selectExpr(*WEATHER_COLUMNS, "source_id", "outcome", "change"))
     return archive.read()

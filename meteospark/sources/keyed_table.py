@@ -1,25 +1,24 @@
 """A Parquet table with a key, which takes upserts without being rewritten.
 
-Each upsert is a new folder of changed rows, and counts only once its marker file is there. So a
-stopped write leaves the table as it was, and a batch that is applied twice is skipped. Reading lays the
-changes over the last snapshot. Nothing is ever deleted here; ``superseded`` names what can go.
+Each write is a new folder of changed rows, and counts only once its marker file is there. So a stopped
+write leaves the table as it was, and a batch that is applied twice is skipped. Reading scans the last
+snapshot and the changes since, and drops the rows that a change has replaced. No file is ever deleted
+here; ``superseded`` names what can go. A table has one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meteospark.errors import MissingInputError
-from meteospark.operators.ordering import latest_per_key
 from meteospark.sources import files
 
 _MARKER = "_committed.json"
 _FOLDER = re.compile(r"(\d{12})-(changes|snapshot)")
-_VERSION, _REMOVED = "_version", "_removed"
 
 
 @dataclass(frozen=True)
@@ -33,8 +32,8 @@ class _Layer:
 class KeyedTable:
     """One row per value of ``key``, whose columns must not be null.
 
-    Of two rows with one key the later upsert wins, unless it is lower in the ``precedence`` columns.
-    After ``max_changes`` upserts a new snapshot is written, which keeps reads short.
+    Of two rows with one key the later write wins, unless it is lower in the ``precedence`` columns.
+    After ``max_changes`` writes a new snapshot is made, which keeps reads short.
     """
 
     spark: SparkSession
@@ -53,62 +52,54 @@ class KeyedTable:
         current = self.version
         return current is not None and current >= version
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(rows.withColumn(_REMOVED, F.lit(False)), version, "snapshot")
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert the rows, at most one per key, in place of any with the same keys."""
+        self.apply(rows.withColumn("change", F.lit("upsert")), version)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, removals: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, at most one per key, and remove the keys in ``removals``.
+    def apply(self, changes: DataFrame, version: int | None = None) -> None:
+        """Apply rows whose ``change`` is ``upsert``, ``remove``, or ``insert`` for keys known to be new.
 
         Versions must ascend, as the batch ids of a stream do. Without one, the next is taken.
         """
         layers = self._live_layers()
-        if not layers:
-            self.replace(rows, version or 0)
-            return
-        version = layers[0].version + 1 if version is None else version
-        if version <= layers[0].version:
+        following = layers[0].version + 1 if layers else 0
+        version = following if version is None else version
+        if version < following:
             return
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if removals is not None:
-            changes = changes.unionByName(removals.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        self._commit(changes, version, "changes")
+        self._commit(changes, version, "changes" if layers else "snapshot")
         if len(layers) >= self.max_changes:
-            self.replace(self.read(), version)
+            self._commit(self.read().withColumn("change", F.lit("insert")), version, "snapshot")
 
-    def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; if given, only those whose key meets ``where`` and is among ``keys``."""
-        layers = self._live_layers()
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``keys``, only those whose key is among them."""
+        layers, key = self._live_layers(), list(self.key)
         if not layers:
             raise MissingInputError(f"No table is stored at {self.root}")
-        *changes, snapshot = layers
-        schema = StructType.fromJson(files.read_json(self.spark, files.join_path(snapshot.path, _MARKER)))
+        schema = StructType.fromJson(files.read_json(self.spark, files.join_path(layers[-1].path, _MARKER)))
 
-        def scan(*parts: _Layer) -> DataFrame:
+        def scan(parts: list[_Layer]) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
-            rows = rows if where is None else rows.where(where)
-            return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
+            return rows if keys is None else rows.join(keys, key, "left_semi")
 
-        current = scan(snapshot)
-        if changes:
-            changed = scan(*changes)
-            changed_keys = changed.select(*self.key)
+        current = scan(layers)
+        if len(layers) > 1:
+            rank = F.struct(*self.precedence, "_version")
+            rivals = scan(layers[:-1]).where("change != 'insert'")
             if self.precedence:
-                changed = changed.unionByName(current.join(changed_keys, list(self.key), "left_semi"))
-            winners = latest_per_key(changed, self.key, *self.precedence, _VERSION).where(~F.col(_REMOVED))
-            current = current.join(changed_keys, list(self.key), "left_anti").unionByName(winners)
-        return current.selectExpr(*(name for name in schema.names if name not in (_VERSION, _REMOVED)))
+                rivals = rivals.unionByName(scan(layers[-1:]).join(rivals, key, "left_semi"))
+            winners = rivals.groupBy(*key).agg(F.max(rank).alias("_winner"))
+            current = current.join(winners, key, "left").where(F.col("_winner").isNull() | (rank >= F.col("_winner")))
+        columns = (name for name in schema.names if name not in ("change", "_version"))
+        return current.where("change != 'remove'").selectExpr(*columns)
 
     def superseded(self) -> list[str]:
         """The folders that a later snapshot has made unnecessary."""
-        live = {layer.path for layer in self._live_layers()}
-        newest = self.version
-        older = (layer for layer in self._layers() if newest is not None and layer.version <= newest)
-        return [layer.path for layer in older if layer.path not in live]
+        live, layers = self._live_layers(), self._layers()
+        return [layer.path for layer in layers[: layers.index(live[-1])]] if live else []
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         path = files.join_path(self.root, f"{version:012d}-{kind}")
-        stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+        stamped = rows.withColumn("_version", F.lit(version).cast("long"))
         stamped.write.mode("overwrite").parquet(path)
         files.publish_json(self.spark, files.join_path(path, _MARKER), stamped.schema.jsonValue())
 

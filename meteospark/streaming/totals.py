@@ -1,7 +1,7 @@
 """Running sums that live in the serving table itself.
 
 They need no state store, so keys are never evicted and no row is too late. A batch is aggregated on
-its own, and only the keys that it touches are read and written.
+its own, and only the keys that it touches are written.
 """
 
 from collections.abc import Mapping

@@ -8,8 +8,9 @@ from numpy.testing import assert_allclose
 
 from meteospark.errors import SchemaError
 from meteospark.operators.correlation import Correlations, scatter_points
-from meteospark.operators.distributions import Distributions, approximate_summary
-from meteospark.operators.profiling import detect_roles, estimate_distinct
+from meteospark.operators.distributions import Distributions
+from meteospark.operators.profiling import detect_roles
+from meteospark.operators.sketches import approximate_summary, estimate_distinct
 from meteospark.plans import exploration
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import MEASURES, WEATHER_TEXTS

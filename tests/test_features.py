@@ -48,21 +48,20 @@ def test_a_refresh_writes_only_the_rows_that_late_readings_change(spark, data, o
     assert table.version == 1
     assert_same_rows(table.read(), run_sql(data, result_sql()["build_features"]))
     changes = pd.read_parquet(out / "weather_features" / "000000000001-changes")
-    assert sorted(changes.obs_id[~changes["_removed"]]) == [11, 120, 121, 122]
     # 60 and 70 now follow a gap; 1 has gained one predecessor, but needs two.
-    assert sorted(changes.obs_id[changes["_removed"]]) == [1, 60, 70]
+    assert changes.groupby("change").obs_id.agg(sorted).to_dict() == {"upsert": [11, 120, 121, 122], "remove": [1, 60, 70]}
 
 
 def test_a_stopped_refresh_resumes_with_the_same_batches(spark, monkeypatch, odd_dir, out):
-    upsert, applied = KeyedTable.upsert, []
+    apply, applied = KeyedTable.apply, []
 
-    def stop_once_at_the_second(table, rows, version, *removals):
+    def stop_once_at_the_second(table, changes, version):
         applied.append(version)
         if applied == [0, 1]:
             raise OSError("stopped")
-        upsert(table, rows, version, *removals)
+        apply(table, changes, version)
 
-    monkeypatch.setattr(KeyedTable, "upsert", stop_once_at_the_second)
+    monkeypatch.setattr(KeyedTable, "apply", stop_once_at_the_second)
     with pytest.raises(OSError, match="stopped"):
         refresh_features(spark, odd_dir, out)
     refresh_features(spark, odd_dir, out)
