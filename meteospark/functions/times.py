@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.functions.values import quoted
+
 MICROS_PER_HOUR = 3_600_000_000
 HOURS_PER_DAY = 24
 DAYS_PER_YEAR = 365.25
@@ -17,6 +19,12 @@ def parse_reading_time(text: Column) -> Column:
     return F.when(text.rlike(_READING_TIME), text.try_cast("timestamp_ntz"))
 
 
+def time_column(rows: DataFrame, name: str) -> Column:
+    """A column of a table as times, whether it stores them as such or as text."""
+    column = F.col(quoted(name))
+    return parse_reading_time(column) if dict(rows.dtypes)[name] == "string" else column
+
+
 def clock_hours(time: Column) -> Column:
     """Whole hours since 1970 on a clock without daylight saving."""
     return F.unix_date(time.cast("date")).cast("long") * HOURS_PER_DAY + F.hour(time)

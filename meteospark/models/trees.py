@@ -67,6 +67,7 @@ class TreeSettings:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_samples_leaf,
             maxBins=_split_candidates(self.max_depth),
+            cacheNodeIds=self.max_depth > 10,
             seed=SEED,
         )
 
@@ -189,24 +190,23 @@ class TreeModel:
     regressor: Regressor
     seconds: float
 
-    def potential(self, output: str = "prediction") -> str:
-        """SQL that turns the regressor's output into the potential on the label's own scale."""
-        value = f"greatest({output}, 0D)" if self.settings.clips else output
-        return f"pow({value}, 3)" if self.settings.flattens and self.target.cubic else value
+    def _on_label_scale(self, output: str) -> str:
+        return f"pow({output}, 3)" if self.settings.flattens and self.target.cubic else output
 
     def pipeline(self) -> PipelineModel:
         """The whole way from predictors to potential. Plain Spark ML can load and apply it."""
         helpers = ", ".join([*self.preparation.stages[-1].getInputCols(), "features", "prediction"])
-        finish = f"SELECT * EXCEPT ({helpers}), {self.potential()} AS {self.target.predicted} FROM __THIS__"
+        potential = self._on_label_scale("greatest(prediction, 0D)" if self.settings.clips else "prediction")
+        finish = f"SELECT * EXCEPT ({helpers}), {potential} AS {self.target.predicted} FROM __THIS__"
         return PipelineModel([*self.preparation.stages, self.regressor, SQLTransformer(statement=finish)])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.pipeline().transform(rows)
 
     def predict_prepared(self, prepared: DataFrame, alias: str) -> tuple[DataFrame, Column]:
-        """Score rows that have their ``features`` already; returns them and the potential's expression."""
+        """Score rows that have their ``features`` already; returns them and the unclipped prediction."""
         scored = self.regressor.transform(prepared).withColumnRenamed("prediction", alias)
-        return scored, F.expr(self.potential(alias))
+        return scored, F.expr(self._on_label_scale(alias))
 
     def save(self, folder: str) -> None:
         self.pipeline().write().overwrite().save(folder)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.errors import DataQualityError
-from meteospark.functions.times import parse_reading_time
+from meteospark.functions.times import parse_reading_time, time_column
 from meteospark.functions.units import IMPERIAL_TWINS, metric_values
 from meteospark.functions.values import all_present
 from meteospark.operators.ordering import latest_per_key
@@ -32,14 +32,9 @@ def to_metric(messages: DataFrame) -> DataFrame:
     return messages.withColumns(metric_values()).drop(*(twin.column for twin in IMPERIAL_TWINS.values()))
 
 
-def _reading_time(rows: DataFrame) -> Column:
-    time = F.col("last_updated")
-    return parse_reading_time(time) if dict(rows.dtypes)["last_updated"] == "string" else time
-
-
 def identified(rows: DataFrame) -> DataFrame:
     """The messages or archive rows that name a country, a location and a real time, with it parsed."""
-    return rows.withColumn("last_updated", _reading_time(rows)).where(all_present(*READING_KEY))
+    return rows.withColumn("last_updated", time_column(rows, "last_updated")).where(all_present(*READING_KEY))
 
 
 def unidentified(rows: DataFrame) -> DataFrame:
@@ -48,7 +43,7 @@ def unidentified(rows: DataFrame) -> DataFrame:
         F.when(F.col("country").isNull(), "missing_country")
         .when(F.col("location_name").isNull(), "missing_location")
         .when(F.col("last_updated").isNull(), "missing_time")
-        .when(_reading_time(rows).isNull(), "unreadable_time")
+        .when(time_column(rows, "last_updated").isNull(), "unreadable_time")
     )
     return rows.withColumn("reason", reason).where("reason IS NOT NULL")
 

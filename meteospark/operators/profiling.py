@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.execution import materialize, small_table
-from meteospark.functions.times import parse_reading_time
+from meteospark.functions.times import parse_reading_time, time_column
 from meteospark.functions.values import numeric_columns, quoted
 from meteospark.operators.quantiles import stack_columns, with_column_name
 
@@ -92,8 +92,7 @@ def detect_roles(rows: DataFrame) -> ColumnRoles:
 
 def resample_daily(rows: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
     """The mean of each column per calendar day. Days without rows stay, so that charts show the gap."""
-    moment = F.col(quoted(time))
-    day = (parse_reading_time(moment) if dict(rows.dtypes)[time] == "string" else moment).cast("date")
+    day = time_column(rows, time).cast("date")
     means = (F.expr(f"avg({quoted(name)}) AS {quoted(name)}") for name in columns)
     days = materialize(
         rows.where(day.isNotNull()).groupBy(day.alias("obs_date")).agg(F.count("*").alias("readings"), *means)

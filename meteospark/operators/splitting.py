@@ -84,6 +84,12 @@ def split_chronologically(
     return apply_cutoffs(rows, chronological_cutoffs(rows, time, by, train_ratio), time, by)
 
 
+def hold_out_latest(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """The rows before and from one cutoff for all, with the columns they came with."""
+    placed = split_chronologically(rows, time).drop("cutoff_datetime")
+    return tuple(placed.where(F.col("split") == side).drop("split") for side in (TRAIN, TEST))
+
+
 def label_sides(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both sides in one table, told apart by a leading column ``split``."""
     return train.select(F.lit(TRAIN).alias("split"), "*").unionByName(

@@ -8,27 +8,16 @@ from meteospark.functions.power import TARGETS
 from meteospark.models import families
 from meteospark.models.families import FAMILIES, LINEAR
 from meteospark.models.linear import LinearModel
-from meteospark.operators.features import feature_table
 from meteospark.operators.serving import daily_potential
 from meteospark.plans.cleaning import clean_weather
+from meteospark.plans.features import build_features
 from meteospark.plans.model_choice import comparison_table
-from meteospark.plans.splitting import write_split
+from meteospark.plans.splitting import split_train_test
 from meteospark.plans.training_run import METRICS, TrainingRun
 from meteospark.sources.output import OutputFolder, Stage
-from meteospark.sources.schemas import FEATURE_COLUMNS, ID, WEATHER_CLEAN, WEATHER_FEATURES, Table
+from meteospark.sources.schemas import WEATHER_CLEAN
 from meteospark.sources.tables import read_table
 
-_FEED_FEATURES = Table(WEATHER_FEATURES.name, {"feed_id": ID, **FEATURE_COLUMNS})
-
-
-def _build_features(clean: OutputFolder, folder: OutputFolder) -> None:
-    readings = read_table(folder.spark, clean.root, WEATHER_CLEAN)
-    folder.write_table(_FEED_FEATURES.name, feature_table(readings, id_column="feed_id"))
-
-
-def _split(features: OutputFolder, folder: OutputFolder) -> None:
-    write_split(read_table(folder.spark, features.root, _FEED_FEATURES), folder, id_column="feed_id")
-
 
 def _train_family(run: TrainingRun, family: str, folder: OutputFolder) -> None:
     spark = folder.spark
@@ -73,9 +62,9 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None
     errors of all eight models.
     """
     output = OutputFolder.for_job(spark, out_dir, "forecast_end_to_end")
-    clean = output.run_stage("clean", lambda folder: clean_weather(spark, data_dir, folder.root))
-    features = output.run_stage("features", lambda folder: _build_features(clean.folder, folder), after=clean)
-    split = output.run_stage("split", lambda folder: _split(features.folder, folder), after=features)
-    models = output.run_stage("models", lambda folder: _train_and_compare(split, folder), after=split)
-    output.run_stage("dashboard", lambda folder: _build_dashboard(clean.folder, models.folder, folder), after=models)
+    clean = output.run_stage("clean", lambda own: clean_weather(spark, data_dir, own.root))
+    features = output.run_stage("features", lambda own: build_features(spark, clean.folder.root, own.root), clean)
+    split = output.run_stage("split", lambda own: split_train_test(spark, features.folder.root, own.root), features)
+    models = output.run_stage("models", lambda own: _train_and_compare(split, own), split)
+    output.run_stage("dashboard", lambda own: _build_dashboard(clean.folder, models.folder, own), models)
     return models.folder.read_table("model_comparison").drop("baseline_mae")

@@ -8,11 +8,22 @@ from meteospark.operators.csv_drops import CsvDrops
 from meteospark.operators.feed import current_readings, identified, unidentified
 from meteospark.operators.lookups import broadcast_if_small
 from meteospark.operators.ordering import latest_per_key
-from meteospark.sources.csv_files import read_csv, write_csv
+from meteospark.sources import files
+from meteospark.sources.csv_files import read_csv, read_lines, write_csv
 from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import CSV_LINES, READING_KEY, WEATHER_COLUMNS, WEATHER_FEED, WEATHER_OBS
-from meteospark.sources.tables import find_tables, read_table
+from meteospark.sources.tables import find_tables, locate, read_table
+
+DROP_FOLDER = "csv_drops"
+
+
+def _dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``csv_lines``, or without one the lines of the files in the folder ``csv_drops``."""
+    folder = files.join_path(data_dir, DROP_FOLDER)
+    if locate(spark, data_dir, CSV_LINES) is None and files.exists(spark, folder):
+        return read_lines(spark, folder)
+    return read_table(spark, data_dir, CSV_LINES, spread=True)
 
 
 def ingest_weather_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,21 +31,24 @@ def ingest_weather_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Files that lack a weather column, and lines with an open quote, the wrong width, an unreadable time
     or a word for a number, go to ``rejected_lines`` with the reason. The rest becomes ``csv_readings``.
+    For files read from a folder, ``dropped_files`` gives the path behind each ``file_id``.
     """
-    drops = CsvDrops(read_table(spark, data_dir, CSV_LINES, spread=True))
-    output = OutputFolder.for_job(spark, out_dir, "ingest_weather_csv")
+    lines = _dropped_lines(spark, data_dir)
+    drops = CsvDrops(lines)
     tables = {"csv_readings": drops.readings(), "rejected_lines": drops.rejected_lines()}
-    return output.write_tables(tables)["csv_readings"]
+    if "file_path" in lines.columns:
+        tables["dropped_files"] = lines.select("file_id", "file_path").distinct()
+    return OutputFolder.for_job(spark, out_dir, "ingest_weather_csv").write_tables(tables)["csv_readings"]
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each sender what is wrong with a dropped file: absent columns, broken lines, bad times."""
-    return CsvDrops(read_table(spark, data_dir, CSV_LINES, spread=True)).audit()
+    return CsvDrops(_dropped_lines(spark, data_dir)).audit()
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every dropped file from all its lines, to spot schema drift."""
-    return CsvDrops(read_table(spark, data_dir, CSV_LINES, spread=True)).inferred_types()
+    return CsvDrops(_dropped_lines(spark, data_dir)).inferred_types()
 
 
 def export_weather_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

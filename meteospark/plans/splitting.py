@@ -1,38 +1,36 @@
 """Jobs that make, load and check the train and test split, and cut folds for tuning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.errors import DataQualityError
+from meteospark.errors import DataQualityError, MissingInputError
 from meteospark.execution import run_concurrently, small_table
 from meteospark.functions.power import LABELS, TARGETS
-from meteospark.functions.times import parse_reading_time
-from meteospark.functions.values import null_count
+from meteospark.functions.times import time_column
+from meteospark.functions.values import null_count, quoted
 from meteospark.operators import folds, splitting
 from meteospark.operators.correlation import Correlations
 from meteospark.operators.ordering import POSITION, number_rows
 from meteospark.operators.splitting import TEST, TRAIN, TRAIN_RATIO
 from meteospark.plans.features import build_features
 from meteospark.sources.output import OutputFolder
-from meteospark.sources.schemas import LEAKING, WEATHER_OBS, X_TRAIN
+from meteospark.sources.schemas import LEAKING, WEATHER_FEATURES, WEATHER_OBS, X_TEST, X_TRAIN
 from meteospark.sources.shared_split import (
     SharedSplit,
     numeric_predictors,
-    read_predictors,
     read_split_tables,
     read_training_rows,
     require_passed,
 )
-from meteospark.sources.tables import read_table, require_columns
+from meteospark.sources.tables import locate, read_as_stored, read_table, require_columns
 
 # A predictor that correlates with a target at least this strongly all but gives it away.
 LEAKAGE_THRESHOLD = 0.9
 
 
-def _with_valid_rows(features: DataFrame) -> DataFrame:
-    """Parse the times if they are text, and stop on any invalid time or missing value."""
-    if dict(features.dtypes)["datetime"] == "string":
-        features = features.withColumn("datetime", parse_reading_time(F.col("datetime")))
+def _require_complete(features: DataFrame) -> None:
     invalid_times, missing_values = features.agg(
         F.count_if(F.col("datetime").isNull()), F.sum(null_count(features.columns))
     ).first()
@@ -40,31 +38,34 @@ def _with_valid_rows(features: DataFrame) -> DataFrame:
         raise DataQualityError(f"The feature table has {invalid_times} invalid times.")
     if missing_values:
         raise DataQualityError(f"The feature table has {missing_values} missing values.")
-    return features
 
 
 def write_split(
-    features: DataFrame, output: OutputFolder, id_column: str = "obs_id", train_ratio: float = TRAIN_RATIO
+    features: DataFrame, output: OutputFolder, train_ratio: float = TRAIN_RATIO, leaking: Sequence[str] = LEAKING
 ) -> DataFrame:
     """Split a feature table per country, and write the four tables that the model jobs read.
 
     Nothing is written unless the table is complete and both sides have rows.
     """
-    require_columns(features, [id_column, "country", "location_name", "datetime", *LABELS], "The feature table")
-    placed = splitting.split_chronologically(_with_valid_rows(features), "datetime", ["country"], train_ratio)
-    removed = [name for name in (*LABELS, *LEAKING) if name in features.columns]
-    predictors = [name for name in features.columns if name not in (id_column, *removed)]
-
+    identity = ["obs_id", "country", "location_name", "datetime"]
+    require_columns(features, [*identity, *LABELS], "The feature table")
+    features = features.withColumn("datetime", time_column(features, "datetime"))
+    removed = [name for name in (*LABELS, *leaking) if name in features.columns]
+    predictors = [name for name in features.columns if name not in ("obs_id", *removed)]
+
+    placed, _ = run_concurrently(
+        output.spark,
+        lambda: splitting.split_chronologically(features, "datetime", ["country"], train_ratio),
+        lambda: _require_complete(features),
+    )
     description = splitting.describe_split(placed, predictors, train_ratio).first()
+    tables = {}
     for side, size in ((TRAIN, description.training_rows), (TEST, description.testing_rows)):
         if size == 0:
             raise DataQualityError(f"The {side} side of the split is empty.")
-
-    tables = {}
-    for side in (TRAIN, TEST):
         rows = placed.where(F.col("split") == side)
-        tables[f"x_{side}"] = rows.selectExpr(id_column, *predictors)
-        tables[f"y_{side}"] = rows.select(id_column, *LABELS)
+        tables[f"x_{side}"] = rows.selectExpr("obs_id", *map(quoted, predictors))
+        tables[f"y_{side}"] = rows.select("obs_id", *LABELS)
     output.write_tables(tables)
     output.write_json(
         "split_metadata",
@@ -75,19 +76,27 @@ def write_split(
             "leakage_columns_removed": removed,
         },
     )
-    return placed.select(id_column, "country", "location_name", "datetime", "cutoff_datetime", "split", *LABELS)
+    return placed.select(*identity, "cutoff_datetime", "split", *LABELS)
 
 
 def split_train_test(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_ratio: float = TRAIN_RATIO
 ) -> DataFrame:
-    """Build the features and hold out each country's latest fifth, returning every row's side.
+    """Hold out the latest fifth of each country's feature rows, and return the side of every row.
 
+    The data folder's ``weather_features`` are split; without them they are first built from the archive.
     Writes ``x_train``, ``y_train``, ``x_test`` and ``y_test`` without the columns that leak a label,
     and ``split_metadata.json``. The output folder can be given to any model job as its data folder.
     """
     output = OutputFolder.for_job(spark, out_dir, "split_train_test")
-    return write_split(build_features(spark, data_dir, output.root), output, train_ratio=train_ratio)
+    if locate(spark, data_dir, WEATHER_FEATURES):
+        any_time_type = WEATHER_FEATURES.only(*(name for name in WEATHER_FEATURES.columns if name != "datetime"))
+        features = read_as_stored(spark, data_dir, any_time_type)
+    elif locate(spark, data_dir, WEATHER_OBS):
+        features = build_features(spark, data_dir, output.root)
+    else:
+        raise MissingInputError(f"{data_dir} has neither {WEATHER_FEATURES.name} nor {WEATHER_OBS.name}.")
+    return write_split(features, output, train_ratio)
 
 
 def country_cutoffs(spark: SparkSession, data_dir: str, *, train_ratio: float = TRAIN_RATIO) -> DataFrame:
@@ -158,7 +167,7 @@ def validate_shared_split(spark: SparkSession, data_dir: str, *, strict: bool =
 
 def split_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe a handed-over split in one record, also written as ``split_metadata.json``."""
-    x_train, x_test = read_predictors(spark, data_dir)
+    x_train, x_test = read_split_tables(spark, data_dir, X_TRAIN, X_TEST)
     rows = splitting.label_sides(*(side.select("country", "datetime") for side in (x_train, x_test)))
     description = splitting.describe_split(rows, [name for name in x_train.columns if name != "row_id"])
     record = description.first()

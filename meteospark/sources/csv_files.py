@@ -1,8 +1,12 @@
-"""Tables as CSV files with a header, written so that they read back unchanged."""
+"""CSV files with a header: tables that read back unchanged, and dropped files as plain lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from meteospark.execution import materialize
+from meteospark.functions.values import quoted
+from meteospark.operators.ordering import BEFORE, POSITION, number_rows, with_running_total
 from meteospark.sources.schemas import AIR_QUALITY_HEADERS, TEXT, Table, csv_header
 
 # Files whose fields may hold line breaks cannot be split, so each is kept small enough for one task.
@@ -30,17 +34,44 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
+def _with_place_in_file(scanned: DataFrame) -> DataFrame:
+    """Add ``_file``, ``_block`` and ``_read_order``, which together order the rows as they are stored."""
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_read_order": F.monotonically_increasing_id(),
+    }
+    return materialize(scanned.withColumns(place))
+
+
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read CSV files that share one header, with the types that ``table`` declares.
 
     Columns come in the files' order, under the table's names; undeclared ones are text. A file with
-    another header, or a field that does not fit its type, stops the read.
+    another header, or a field that does not fit its type, stops the read. Files without the table's
+    id get their row positions as ids, so predictors and labels kept in two files pair up by order.
     """
     options = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     headers = spark.read.options(**options).csv(path).columns
     own_names = {header: name for name, header in AIR_QUALITY_HEADERS.items()}
     names = [own_names.get(header, header) for header in headers]
-    schema = StructType(
-        [StructField(header, table.columns.get(name, TEXT)) for header, name in zip(headers, names)]
+    schema = StructType([StructField(header, table.columns.get(name, TEXT)) for header, name in zip(headers, names)])
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    if not table.id_column.endswith("_id") or table.stored_id(names):
+        return rows.toDF(*names)
+    numbered, _ = number_rows(_with_place_in_file(rows), ["_file", "_read_order"])
+    return numbered.selectExpr(POSITION, *map(quoted, headers)).toDF(table.id_column, *names)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as one row per line: ``file_id``, ``line_no``, ``line_text``, ``file_path``.
+
+    The id is a hash of the path. A large file is read and numbered by many tasks.
+    """
+    lines = with_running_total(_with_place_in_file(spark.read.text(folder)), ["_file"], ["_block", "_read_order"])
+    return lines.select(
+        F.xxhash64("_file").alias("file_id"),
+        (F.col(BEFORE) + 1).alias("line_no"),
+        F.col("value").alias("line_text"),
+        F.col("_file").alias("file_path"),
     )
-    return spark.read.schema(schema).options(**options).csv(path).toDF(*names)

@@ -1,6 +1,7 @@
 """The declared schema of every table that a job reads."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -107,10 +108,16 @@ def csv_header(column: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table that lies in a data folder as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
+    """A table that lies in a data folder as ``<name>.parquet`` or ``<name>.csv``, file or folder.
+
+    So that one job can read what another wrote, it may also lie there under one of its ``other_names``,
+    and its id, the first column, may have one of the ``other_ids`` as its name.
+    """
 
     name: str
     columns: dict[str, DataType]
+    other_names: tuple[str, ...] = ()
+    other_ids: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -120,12 +127,17 @@ class Table:
     def id_column(self) -> str:
         return next(iter(self.columns))
 
+    def stored_id(self, stored_columns: Sequence[str]) -> str | None:
+        """Which of the stored columns is the id."""
+        return next((name for name in (self.id_column, *self.other_ids) if name in stored_columns), None)
+
     def only(self, *names: str) -> "Table":
         """The same table, for a job that needs just some of its columns."""
-        return Table(self.name, {name: self.columns[name] for name in names})
+        return replace(self, columns={name: self.columns[name] for name in names})
 
 
-WEATHER_OBS = Table("weather_obs", {"obs_id": ID, **WEATHER_COLUMNS})
+WEATHER_CLEAN = Table("weather_clean", {"feed_id": ID, **WEATHER_COLUMNS})
+WEATHER_OBS = Table("weather_obs", {"obs_id": ID, **WEATHER_COLUMNS}, (WEATHER_CLEAN.name,), ("feed_id",))
 WEATHER_FEED = Table(
     "weather_feed",
     {
@@ -136,16 +148,15 @@ WEATHER_FEED = Table(
         **{twin.column: NUMBER for twin in IMPERIAL_TWINS.values()},
     },
 )
-WEATHER_CLEAN = Table("weather_clean", {"feed_id": ID, **WEATHER_COLUMNS})
 WEATHER_FEATURES = Table("weather_features", {"obs_id": ID, **FEATURE_COLUMNS})
 CSV_LINES = Table("csv_lines", {"file_id": ID, "line_no": ID, "line_text": TEXT})
 MEASURE_LIMITS = Table(
     "measure_limits", {"column_name": TEXT, "unit_name": TEXT, "min_valid": NUMBER, "max_valid": NUMBER}
 )
-X_TRAIN = Table("x_train", {"row_id": ID, **PREDICTOR_COLUMNS})
-X_TEST = Table("x_test", X_TRAIN.columns)
-Y_TRAIN = Table("y_train", {"row_id": ID, **dict.fromkeys(LABELS, NUMBER)})
-Y_TEST = Table("y_test", Y_TRAIN.columns)
+X_TRAIN = Table("x_train", {"row_id": ID, **PREDICTOR_COLUMNS}, other_ids=("obs_id",))
+X_TEST = replace(X_TRAIN, name="x_test")
+Y_TRAIN = Table("y_train", {"row_id": ID, **dict.fromkeys(LABELS, NUMBER)}, other_ids=("obs_id",))
+Y_TEST = replace(Y_TRAIN, name="y_test")
 PREDICTION_LOG = Table(
     "prediction_log",
     {

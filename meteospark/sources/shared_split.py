@@ -17,9 +17,6 @@ from meteospark.sources.tables import find_tables, read_as_stored, require_colum
 
 log = logging.getLogger(__name__)
 
-# The split job keys its tables by the id of the reading; that id then serves as the row id.
-_READING_IDS = ("obs_id", "feed_id")
-
 FAULTS = ("x_unpaired", "y_unpaired", "x_missing_cells", "x_incomplete_rows", "y_missing_cells", "absent_columns")
 
 
@@ -28,8 +25,6 @@ def read_split_tables(spark: SparkSession, data_dir: str, *tables: Table) -> lis
 
     def read(table: Table) -> DataFrame:
         frame = read_as_stored(spark, data_dir, table)
-        if "row_id" not in frame.columns:
-            frame = frame.withColumnsRenamed(dict.fromkeys(_READING_IDS, "row_id"))
         require_columns(frame, ["row_id"], table.name)
         return frame
 

@@ -18,16 +18,19 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _SMALLEST_TASK_BYTES = 512 * 1024
 
 
+def locate(spark: SparkSession, data_dir: str, table: Table) -> str | None:
+    """The path of a table in a data folder, if it is there."""
+    names = (f"{name}.{suffix}" for name in (table.name, *table.other_names) for suffix in _FORMATS)
+    return next((path for name in names if files.exists(spark, path := files.join_path(data_dir, name))), None)
+
+
 def find_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[str]:
     """The path of each table. Stops, naming them all, if any is absent."""
-    found = {}
-    for table in tables:
-        candidates = (files.join_path(data_dir, f"{table.name}.{suffix}") for suffix in _FORMATS)
-        found[table.name] = next((path for path in candidates if files.exists(spark, path)), None)
-    absent = [name for name, path in found.items() if path is None]
+    paths = [locate(spark, data_dir, table) for table in tables]
+    absent = [table.name for table, path in zip(tables, paths) if path is None]
     if absent:
         raise MissingInputError(f"No Parquet or CSV input in {data_dir} for: {', '.join(absent)}")
-    return list(found.values())
+    return paths
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None:
@@ -41,10 +44,13 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None
 def scan(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The columns stored at ``path``, in their order; those that ``table`` declares have its types."""
     if path.endswith(".csv"):
-        return read_csv(spark, path, table)
-    stored = spark.read.parquet(path).schema
-    fields = [StructField(field.name, table.columns.get(field.name, field.dataType)) for field in stored]
-    return spark.read.schema(StructType(fields)).parquet(path)
+        frame = read_csv(spark, path, table)
+    else:
+        stored = spark.read.parquet(path).schema
+        fields = [StructField(field.name, table.columns.get(field.name, field.dataType)) for field in stored]
+        frame = spark.read.schema(StructType(fields)).parquet(path)
+    stored_id = table.stored_id(frame.columns)
+    return frame.withColumnRenamed(stored_id, table.id_column) if stored_id in table.other_ids else frame
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: Table, spread: bool = False) -> DataFrame:

@@ -1,6 +1,5 @@
 """Reading a table as a stream of files, and running that stream to its current end."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +21,17 @@ def stream_table(
 ) -> DataFrame:
     """Stream a table with its declared schema, a backlog being taken in about ``batches`` steps.
 
-    A folder of Parquet files is streamed where it lies, and may keep growing. Spark takes in whole
-    files only, so a table that is a single file is first cut into parts in order of its ids.
+    A folder of Parquet files with that schema is streamed where it lies, and may keep growing. Any
+    other table, such as a single file, is first written as such a folder, in order of its ids.
     """
     [path] = find_tables(spark, data_dir, table)
     stored = scan(spark, path, table)
     require_columns(stored, table.columns, table.name)
-    if path.endswith(".csv") or not files.is_folder(spark, path):
+    in_place = path.endswith(".parquet") and files.is_folder(spark, path)
+    if not in_place or table.id_column not in spark.read.parquet(path).columns:
         path = _cut_into_files(stored, table, output, batches)
-    file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    files_per_batch = min(max(math.ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
+    file_count, _ = files.files_and_bytes(spark, path)
+    files_per_batch = min(max(file_count // batches, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return nan_to_null(reader.parquet(path))
 

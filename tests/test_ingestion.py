@@ -7,10 +7,10 @@ import pytest
 from meteospark.errors import DataQualityError, MissingInputError, SchemaError
 from meteospark.plans import cleaning, ingestion
 from meteospark.plans.evaluation import compare_models, load_metrics_files
-from meteospark.sources.schemas import MEASURE_LIMITS, METRICS_FILES, WEATHER_FEED, WEATHER_OBS
+from meteospark.sources.schemas import MEASURE_LIMITS, METRICS_FILES, WEATHER_COLUMNS, WEATHER_FEED, WEATHER_OBS, csv_header
 from meteospark.sources.tables import read_table
-from tests.odd_tables import NAN, START, reading
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_table
+from tests.odd_tables import NAN, START, csv_line, reading
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, spark_settings, write_table
 
 
 def message(feed_id: int, minute: int, **values) -> dict:
@@ -52,7 +52,7 @@ def test_an_export_can_be_repeated_and_serves_as_a_data_folder(spark, odd_dir, o
 
 def test_an_export_keeps_extreme_values(spark, data):
     # Made-up text that a CSV reader could mistake for syntax.
-    texts = ['"', '""', '"a"', ",", "\\", '\\"', "\r", "\n", "\r\n", "\n\n", " ", "\t", "#x", "\0", "﻿", "x" * 50_000]
+    texts = ['"', '""', '"a"', ",", "\\", '\\"', "\r", "\n", "\r\n", "\n\n", " ", "\t", "#x", "\0", "\ufeff", "x" * 50_000]
     numbers = [5e-324, 1.7976931348623157e308, 0.1 + 0.2, float("inf"), float("-inf")]
     rows = [reading(obs_id=index, country=text, moon_phase=text) for index, text in enumerate(texts)]
     rows += [reading(obs_id=-(2**62) - index, wind_kph=number) for index, number in enumerate(numbers)]
@@ -131,3 +131,17 @@ def test_unreadable_records_are_set_aside(spark, odd_dir, out):
     compare_models(spark, odd_dir, out)
     reasons = Counter(row["reason"] for row in read_rows(out / "unreadable_files.parquet"))
     assert reasons == {"invalid_json": 4, "no_model_type": 3}
+
+
+def test_dropped_files_are_read_from_a_folder_in_many_pieces(spark, data, out):
+    header = csv_line([csv_header(name) for name in WEATHER_COLUMNS])
+    lines = [csv_line([message(0, 0, humidity=number)[name] for name in WEATHER_COLUMNS]) for number in range(40)]
+    (data / "csv_drops").mkdir()
+    (data / "csv_drops" / "long.csv").write_text("\n".join([header, *lines[:30], "short,line", *lines[30:]]))
+    (data / "csv_drops" / "windows.csv").write_bytes(f"\ufeff{header}\r\n{lines[0]}\r\n".encode())
+
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        readings = ingestion.ingest_weather_csv(spark, data, out).toPandas()
+    names = {row["file_id"]: row["file_path"].rpartition("/")[2] for row in read_rows(out / "dropped_files.parquet")}
+    assert readings.file_id.map(names).value_counts().to_dict() == {"long.csv": 40, "windows.csv": 1}
+    assert [(row["line_no"], row["line_text"]) for row in read_rows(out / "rejected_lines.parquet")] == [(32, "short,line")]

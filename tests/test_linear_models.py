@@ -134,3 +134,9 @@ def test_indicators_beyond_the_vector_limit_are_backfitted_to_the_same_model(spa
     for target in TARGET_NAMES:
         predicted = result[f"predicted_{target}_power_proxy"].to_numpy()
         assert_allclose(predicted[known], dense_predictions(odd_dir, target)[known], rtol=0.02, atol=0.02)
+
+
+def test_with_every_feature_kept_those_without_variation_get_no_weight(spark, odd_dir, out):
+    assert train_linear_regression(spark, odd_dir, out, percent=100).toPandas().notna().all(axis=None)
+    coefficients = pd.read_parquet(out / "coefficients.parquet").set_index("feature").coefficient
+    assert coefficients[["aq_so2", "visibility_km"]].tolist() == [0.0] * 4

@@ -8,12 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meteospark.errors import DataQualityError, SchemaError
+from meteospark.errors import DataQualityError, MissingInputError, SchemaError
 from meteospark.execution import small_table
+from meteospark.functions.power import LABELS
 from meteospark.operators.folds import cut_contiguous, cut_expanding, tail_positions
 from meteospark.plans import preparation, splitting
 from meteospark.sources.output import OutputFolder
-from meteospark.sources.schemas import PREDICTOR_COLUMNS, X_TEST
+from meteospark.sources.schemas import PREDICTOR_COLUMNS, X_TEST, csv_header
 from tests import brute_force
 from tests.odd_tables import START
 from tests.support import write_table
@@ -42,6 +43,22 @@ def test_the_written_split_has_no_leaks_and_passes_validation(spark, odd_dir, ou
     assert set(zip(loaded.split, loaded.row_id)) == set(zip(sides.split, sides.obs_id))
 
 
+def test_csv_tables_without_ids_pair_up_by_position(spark, small_dir, data):
+    for side in ("train", "test"):
+        rows = brute_force.pairs(small_dir, side).rename(columns=csv_header)
+        rows.drop(columns=["row_id", *LABELS]).to_csv(data / f"x_{side}.csv", index=False)
+        rows[list(LABELS)].to_csv(data / f"y_{side}.csv", index=False)
+    loaded = splitting.load_shared_split(spark, data).where("split = 'train'").toPandas().sort_values("row_id")
+    expected, compared = brute_force.pairs(small_dir, "train"), ["datetime", "aq_pm2_5", "gust_kph", *LABELS]
+    assert loaded.row_id.tolist() == list(range(len(expected)))
+    pd.testing.assert_frame_equal(loaded[compared].reset_index(drop=True), expected[compared], check_dtype=False)
+
+
+def test_the_split_names_its_absent_input(spark, data):
+    with pytest.raises(MissingInputError, match="neither weather_features nor weather_obs"):
+        splitting.split_train_test(spark, data)
+
+
 @pytest.mark.parametrize(
     ("spoil", "error", "text"),
     [

@@ -1,6 +1,7 @@
 import json
 import math
 import shutil
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
@@ -67,13 +68,17 @@ def test_training_picks_the_better_setting_and_saves_what_it_predicted_with(spar
         assert_allclose(again[target.predicted], predictions[target.predicted])
 
 
-def test_test_labels_do_not_shape_a_tree(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    "job",
+    [
+        partial(training.train_decision_tree, grid=[TreeSettings(4, 5)]),
+        partial(training.train_boosted_trees, grid=[BoostingSettings(0.5, 3, 4)], patience=1, watch_train=True),
+    ],
+)
+def test_test_labels_do_not_shape_the_predictions(spark, odd_dir, tmp_path, job):
     altered = shutil.copytree(odd_dir, tmp_path / "altered")
     brute_force.table(odd_dir, "y_test").assign(wind_power_proxy=1.0).to_parquet(altered / "y_test.parquet")
-    first, second = (
-        training.train_decision_tree(spark, folder, grid=[TreeSettings(4, 5)]).toPandas().sort_values("row_id")
-        for folder in (odd_dir, altered)
-    )
+    first, second = (job(spark, folder).toPandas().sort_values("row_id") for folder in (odd_dir, altered))
     assert_beats_the_mean(first, odd_dir)
     assert first[WIND.predicted].tolist() == second[WIND.predicted].tolist()
 
