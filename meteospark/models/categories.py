@@ -64,7 +64,7 @@ def nonzero_features(
 def look_up_categories(rows: DataFrame, stored: DataFrame, aliases: dict[str, str], value: Column) -> DataFrame:
     """For each text column, add under its alias the ``value`` that a table holds for the row's category.
 
-    If the table is too large to broadcast, its columns are judged one by one, so that only those with
+    If the table is too large to broadcast, its columns are measured one by one, so that only those with
     very many categories cost a shuffle.
     """
     as_side = F.broadcast if is_small(stored) else broadcast_if_small

@@ -119,12 +119,12 @@ class LinearModel:
     def _effects(self, target: Target) -> list[str]:
         """SQL for what each predictor adds to the baseline."""
 
-        def effect(name: str, weight: float) -> str:
-            mean = self.means[name]
+        def effect(name: str) -> str:
+            mean, weight = self.means[name], self.weights[target.name].get(name, 0.0)
             filled = f"coalesce(nanvl({quoted(name)}, NULL), {double_literal(self.fill_values.get(name, mean))})"
-            return f"{double_literal(weight)} * ({filled} - {double_literal(mean)})"
+            return f"{double_literal(weight)} * ({filled} - {double_literal(mean)})" if weight else "0D"
 
-        return [effect(name, weight) for name, weight in self.weights[target.name].items()]
+        return [effect(name) for name in self.predictors]
 
     def output(self, target: Target) -> Column:
         """The model's value on the scale on which it was fitted."""
@@ -142,7 +142,8 @@ class LinearModel:
             intercept = self.baselines[target] - sum(weight * self.means[name] for name, weight in weights.items())
             scaled = {name: weight * self.deviations[name] for name, weight in weights.items()}
             rows += [(target, name, value, abs(value)) for name, value in {INTERCEPT: intercept, **scaled}.items()]
-        return small_table(spark, rows, "target string, feature string, coefficient double, absolute_coefficient double")
+        schema = "target string, feature string, coefficient double, absolute_coefficient double"
+        return small_table(spark, rows, schema)
 
     def shap_values(self, rows: DataFrame) -> DataFrame:
         """The Shapley value of each ``row_id``, ``target`` and ``feature``, on the fitted scale."""

@@ -55,7 +55,7 @@ def _split_candidates(max_depth: int, trees: int = 1) -> int:
 class TreeSettings:
     """One regression tree. A depth of ``DEEPEST``, Spark's maximum, stands for no limit."""
 
-    max_depth: int = 10
+    max_depth: int = 8
     min_samples_leaf: int = 10
 
     family: ClassVar[str] = "tree"
@@ -76,10 +76,10 @@ class TreeSettings:
 class ForestSettings:
     """A random forest, fitted to the cube root of wind. ``max_features`` is a Spark ML subset strategy."""
 
-    n_estimators: int = 30
-    max_depth: int = 10
-    min_samples_leaf: int = 8
-    max_features: str = "onethird"
+    n_estimators: int = 20
+    max_depth: int = 8
+    min_samples_leaf: int = 5
+    max_features: str = "0.5"
 
     family: ClassVar[str] = "forest"
     flattens: ClassVar[bool] = True
@@ -101,9 +101,9 @@ class ForestSettings:
 class BoostingSettings:
     """Gradient-boosted trees on squared error. Spark ML starts from a whole first tree, not the mean."""
 
-    learning_rate: float = 0.2
-    max_depth: int = 4
-    n_estimators: int = 25
+    learning_rate: float = 0.3
+    max_depth: int = 5
+    n_estimators: int = 12
 
     family: ClassVar[str] = "boosted"
     flattens: ClassVar[bool] = False

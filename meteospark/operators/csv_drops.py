@@ -74,8 +74,8 @@ class CsvDrops:
             .when(~F.col("usable"), "file_lacks_columns")
             .when(F.col("line_no") != _HEADER_LINE, self._line_fault())
         )
-        judged = self._lines.select("file_id", "line_no", "line_text", reason.alias("reason"))
-        return judged.where("reason IS NOT NULL")
+        checked = self._lines.select("file_id", "line_no", "line_text", reason.alias("reason"))
+        return checked.where("reason IS NOT NULL")
 
     def audit(self) -> DataFrame:
         """Per file: the columns that it lacks or adds, and how many of its lines are broken."""

@@ -85,8 +85,8 @@ class Distributions:
             above_fence(value, F.col("fence_high")), "high"
         )
         stacked = with_column_name(stack_values(rows, self.columns, [*ids, *self._keys[:-1]]), self.columns)
-        judged = self._outline.join_to(stacked, "inner").select(*ids, *self._keys, value, side.alias("side"))
-        return judged.where("side IS NOT NULL")
+        sided = self._outline.join_to(stacked, "inner").select(*ids, *self._keys, value, side.alias("side"))
+        return sided.where("side IS NOT NULL")
 
     def histograms(self, bins: int | None = None) -> DataFrame:
         """Counts in equal-width bins, empty ones included. Without ``bins``, the data sets their number."""

@@ -8,17 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark import settings
-from meteospark.execution import materialize, small_table
-from meteospark.operators.lookups import GROUP_ROWS, broadcast_if_small, join_null_safe, oversized_groups
+from meteospark.execution import materialize
+from meteospark.operators.lookups import find_hot_keys, group_sizes, join_null_safe
 
 PIECE = "_piece"
 
 # Beyond this number of shuffle partitions, pieces grow instead of multiplying.
 _MAX_PIECES = 100_000
 
-# Up to this many hot keys are fetched by the count that finds them; more are kept as a table.
-_FEW_HOT_KEYS = 1_000
-
 
 @dataclass(frozen=True)
 class Groups:
@@ -50,22 +47,14 @@ def separate_hot_groups(rows: DataFrame, keys: Sequence[str], row_count: int | N
 
     This costs one count over the key columns, and none if a known ``row_count`` rules hot groups out.
     """
-    spark = rows.sparkSession
-    if row_count is not None and row_count <= settings.MAX_GROUP_ROWS.get(spark):
+    if row_count is not None and row_count <= settings.MAX_GROUP_ROWS.get(rows.sparkSession):
         return Groups(keys, rows)
-    oversized = oversized_groups(rows, keys)
-    found = oversized.orderBy(F.desc(GROUP_ROWS)).limit(_FEW_HOT_KEYS + 1).collect()
-    if not found:
+    hot = find_hot_keys(group_sizes(rows, keys))
+    if hot is None:
         return Groups(keys, rows)
-    if len(found) <= _FEW_HOT_KEYS:
-        hot_rows = sum(group[GROUP_ROWS] for group in found)
-        hot_keys = F.broadcast(small_table(spark, found, oversized.schema))
-    else:
-        oversized = materialize(oversized)
-        hot_rows, hot_keys = oversized.agg(F.sum(GROUP_ROWS)).first()[0], broadcast_if_small(oversized)
     return Groups(
         keys,
-        ordinary=join_null_safe(rows, hot_keys, keys, "left_anti"),
-        hot=join_null_safe(rows, hot_keys, keys, "left_semi"),
-        hot_rows=hot_rows,
+        ordinary=join_null_safe(rows, hot.sizes, keys, "left_anti"),
+        hot=join_null_safe(rows, hot.sizes, keys, "left_semi"),
+        hot_rows=hot.total_rows,
     )

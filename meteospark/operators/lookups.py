@@ -6,6 +6,7 @@ which the rows of each hot group are dealt out to several tasks, and its figures
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
 from meteospark import settings
-from meteospark.execution import materialize
+from meteospark.execution import materialize, small_table
 from meteospark.functions.values import all_present, quoted
 
 GROUP_ROWS = "_group_rows"
 
 _BYTES_PER_FIELD = 8
 
+# Up to this many hot keys are fetched by the count that finds them; more are kept as a table.
+_FEW_HOT_KEYS = 1_000
+
 
 def _variable_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
@@ -46,10 +50,57 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than ``spark.meteospark.maxGroupRows`` rows, and their ``GROUP_ROWS``."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    return sizes.where(F.col(GROUP_ROWS) > settings.MAX_GROUP_ROWS.get(rows.sparkSession))
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with more than ``spark.meteospark.maxGroupRows`` rows, ready to be joined, and their rows."""
+
+    sizes: DataFrame
+    total_rows: int
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+
+
+def find_hot_keys(sizes: DataFrame) -> HotKeys | None:
+    """Pick the hot ones, if there are any, from keys with their ``GROUP_ROWS``."""
+    spark = sizes.sparkSession
+    oversized = sizes.where(F.col(GROUP_ROWS) > settings.MAX_GROUP_ROWS.get(spark))
+    largest = oversized.orderBy(F.desc(GROUP_ROWS)).limit(_FEW_HOT_KEYS + 1).collect()
+    if not largest:
+        return None
+    if len(largest) <= _FEW_HOT_KEYS:
+        return HotKeys(F.broadcast(small_table(spark, largest, sizes.schema)), sum(key[GROUP_ROWS] for key in largest))
+    oversized = materialize(oversized)
+    return HotKeys(broadcast_if_small(oversized), oversized.agg(F.sum(GROUP_ROWS)).first()[0])
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to a large table with one row per key, dealing each hot key out to several tasks.
+
+    ``sizes`` are the ``group_sizes`` of the rows with a key, if they are known already.
+    """
+    keys = list(keys)
+    hot = find_hot_keys(group_sizes(rows, keys) if sizes is None else sizes)
+    keeps_uncounted_nulls = sizes is not None and how == "left"
+    if hot is None and not keeps_uncounted_nulls:
+        return rows.join(other, keys, how)
+
+    def with_fan_out(side: DataFrame) -> DataFrame:
+        if hot is None:
+            return side.withColumn("_fan_out", F.lit(1))
+        needed = F.ceil(F.col(GROUP_ROWS) / settings.MAX_GROUP_ROWS.get(rows.sparkSession))
+        return side.join(hot.sizes, keys, "left").withColumn("_fan_out", F.coalesce(needed, F.lit(1))).drop(GROUP_ROWS)
+
+    # Rows with a null key match nothing, so they may go to any task at all.
+    ids = [name for name in rows.columns if name.endswith(("_id", "_no")) and name not in keys]
+    scatter = F.xxhash64(*(ids or [F.spark_partition_id()]))
+    salt = F.when(all_present(*keys), F.pmod(scatter, "_fan_out")).otherwise(scatter)
+    salted = with_fan_out(rows).withColumn("_salt", salt)
+    copied = with_fan_out(other).withColumn("_salt", F.expr("explode(sequence(0L, _fan_out - 1))"))
+    return salted.drop("_fan_out").join(copied.drop("_fan_out"), [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:
@@ -60,30 +111,16 @@ class Lookup:
 
     def __init__(self, figures: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self._stored = materialize(figures)
-        self._is_small = is_small(self._stored)
-        self.figures = self._stored.drop(GROUP_ROWS)
+        stored = materialize(figures)
+        self.figures = stored.drop(GROUP_ROWS)
+        self._is_small = is_small(self.figures)
+        self._sizes = stored.select(*keys, GROUP_ROWS) if GROUP_ROWS in stored.columns else None
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows``, on the left, to the figures: ``left``, ``inner`` or ``left_semi``."""
         if self._is_small:
             return rows.join(F.broadcast(self.figures), self.keys, how)
-
-        limit = settings.MAX_GROUP_ROWS.get(rows.sparkSession)
-        sizes = self._stored if GROUP_ROWS in self._stored.columns else oversized_groups(rows, self.keys)
-        fan_outs = sizes.select(*self.keys, F.ceil(F.col(GROUP_ROWS) / limit).alias("_fan_out"))
-        fan_outs = broadcast_if_small(materialize(fan_outs.where("_fan_out > 1")))
-        fan_out = F.coalesce("_fan_out", F.lit(1))
-
-        # Rows with a null key match nothing, so they may go to any task at all.
-        ids = [name for name in rows.columns if name.endswith(("_id", "_no")) and name not in self.keys]
-        scatter = F.xxhash64(*(ids or [F.spark_partition_id()]))
-        salt = F.when(all_present(*self.keys), F.pmod(scatter, fan_out)).otherwise(scatter)
-        salted = rows.join(fan_outs, self.keys, "left").withColumn("_salt", salt)
-        copied = self.figures.join(fan_outs, self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), fan_out - 1))
-        )
-        return salted.drop("_fan_out").join(copied.drop("_fan_out"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.figures, self.keys, how, self._sizes)
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.power import TARGETS, power_labels
 from meteospark.functions.values import all_present, clip_at_zero
+from meteospark.operators.lookups import salted_join
 from meteospark.operators.ordering import latest_per_key
 
 PLOT_POINTS = 5_000
@@ -21,6 +22,11 @@ def with_actuals(readings: DataFrame) -> DataFrame:
     return readings.withColumns({target.actual: labels[target.label] for target in TARGETS})
 
 
+def match_readings(log: DataFrame, readings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join logged predictions to their readings, however often one reading was scored."""
+    return salted_join(log, readings, ["obs_id"], how)
+
+
 def newest_predictions(log: DataFrame) -> DataFrame:
     """Where a model scored a reading more than once, keep what it wrote last."""
     return latest_per_key(log.drop("datetime"), ["model_name", "obs_id"], "prediction_id")

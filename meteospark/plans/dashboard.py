@@ -24,7 +24,7 @@ def dashboard_daily_potential(
         spark,
         lambda: output.write_table("daily_potential", serving.daily_potential(matched, wind_weight)),
         lambda: output.write_table("model_performance", performance),
-        lambda: output.write_table("orphan_predictions", log.join(readings, "obs_id", "left_anti")),
+        lambda: output.write_table("orphan_predictions", scoring.match_readings(log, readings, "left_anti")),
     )
     return potential
 

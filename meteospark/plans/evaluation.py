@@ -1,4 +1,4 @@
-"""Jobs that judge models from what they left behind: logged predictions and records of training runs."""
+"""Jobs that assess models from what they left behind: logged predictions and records of training runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +24,14 @@ def read_log_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure all logged predictions against what was observed: MAE, RMSE and R² per model and target."""
     log, readings = read_log_and_readings(spark, data_dir)
-    scored = scoring.by_target(log.join(readings, "obs_id"), ["model_name"])
+    scored = scoring.by_target(scoring.match_readings(log, readings), ["model_name"])
     return scoring.error_metrics(scored, ["model_name", "target"])
 
 
 def prediction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the actual value, the prediction clipped at zero and the residual side by side."""
     log, readings = read_log_and_readings(spark, data_dir)
-    scored = scoring.by_target(log.join(readings, "obs_id"), ["prediction_id", "model_name", "obs_id"])
+    scored = scoring.by_target(scoring.match_readings(log, readings), ["prediction_id", "model_name", "obs_id"])
     return scoring.clipped_residuals(scored).select(
         "prediction_id", "target", "model_name", "obs_id", "actual", "predicted", "residual", "was_clipped"
     )

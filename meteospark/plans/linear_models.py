@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.execution import map_concurrently, materialize, small_table
-from meteospark.functions.power import TARGETS
 from meteospark.models.families import prediction_metrics, prediction_table
 from meteospark.models.linear import LinearModel
 from meteospark.models.tree_shap import summarize_shap

@@ -19,7 +19,7 @@ required AS (
         'sunset', 'moonrise', 'moonset', 'moon_phase', 'moon_illumination'
     ] AS wanted
 ),
-judged AS (
+checked AS (
     SELECT file_id, coalesce(names, []) AS header, line_no <> 1 AS is_data,
         coalesce(len(fields) = len(names), false) AS fits,
         fields[list_position(names, 'last_updated')] AS time_text,
@@ -32,7 +32,7 @@ counted AS (
         count(*) FILTER (is_data) AS data_lines,
         count(*) FILTER (is_data AND NOT fits) AS wrong_width_lines,
         count(time_text) FILTER (is_data AND fits AND parsed_time IS NULL) AS bad_time_lines
-    FROM judged
+    FROM checked
     GROUP BY file_id, header
 )
 SELECT file_id,

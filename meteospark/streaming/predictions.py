@@ -75,7 +75,7 @@ def stream_error_monitor(
 
     def write_batch(log: DataFrame, batch_id: int) -> None:
         lowest, highest = log.agg(F.min("obs_id"), F.max("obs_id")).first()
-        matched = log.join(readings.where(F.col("obs_id").between(lowest, highest)), "obs_id")
+        matched = scoring.match_readings(log, readings.where(F.col("obs_id").between(lowest, highest)))
         scored = scoring.with_residual(scoring.by_target(matched, ["model_name", "obs_date"]))
         sums = (
             scored.where(all_present("obs_date", "residual"))

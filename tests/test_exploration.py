@@ -46,8 +46,9 @@ def test_sketches_keep_their_bounds_when_many_are_merged(spark):
 
 def test_columns_without_values_keep_their_summary_row(spark):
     rows = spark.createDataFrame([(1.5, None)], "`one.value` double, empty double")
+    expected = [("empty", 0, *[None] * 7), ("one.value", 1, 1.5, None, *[1.5] * 5)]
     for summary in (Distributions(rows, rows.columns).summary(), approximate_summary(rows, rows.columns)):
-        assert sorted(map(tuple, summary.collect())) == [("empty", 0, *[None] * 7), ("one.value", 1, 1.5, None, *[1.5] * 5)]
+        assert sorted(map(tuple, summary.collect())) == expected
 
 
 def test_sketched_fences_count_exactly(spark, odd_dir):
@@ -65,7 +66,8 @@ def test_sketched_fences_count_exactly(spark, odd_dir):
 
 def test_few_categories_are_counted_exactly_and_empty_text_is_one(spark, odd_dir):
     archive = brute_force.table(odd_dir, "weather_obs")
-    expected = [(name, archive[name].count(), archive[name].nunique(), archive[name].nunique() <= 8) for name in WEATHER_TEXTS]
+    texts = archive[list(WEATHER_TEXTS)].items()
+    expected = [(name, values.count(), values.nunique(), values.nunique() <= 8) for name, values in texts]
     assert sorted(map(tuple, exploration.approx_distinct_counts(spark, odd_dir).collect())) == sorted(expected)
 
 
@@ -165,5 +167,5 @@ def test_box_plot_outliers_are_written_with_their_ids(spark, odd_dir, out):
     boxes = exploration.box_plot_stats(spark, odd_dir, out).toPandas()
     outliers = pd.read_parquet(out / "box_plot_outliers.parquet")
     archive = brute_force.table(odd_dir, "weather_obs")
-    assert outliers.side.value_counts().to_dict() == {"low": boxes.low_outliers.sum(), "high": boxes.high_outliers.sum()}
+    assert all((outliers.side == side).sum() == boxes[f"{side}_outliers"].sum() for side in ("low", "high"))
     assert set(outliers[outliers.column_name == "aq_co"].obs_id) == set(archive[archive.aq_co == -9999].obs_id)

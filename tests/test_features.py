@@ -49,7 +49,8 @@ def test_a_refresh_writes_only_the_rows_that_late_readings_change(spark, data, o
     assert_same_rows(table.read(), run_sql(data, result_sql()["build_features"]))
     changes = pd.read_parquet(out / "weather_features" / "000000000001-changes")
     # 60 and 70 now follow a gap; 1 has gained one predecessor, but needs two.
-    assert changes.groupby("change").obs_id.agg(sorted).to_dict() == {"upsert": [11, 120, 121, 122], "remove": [1, 60, 70]}
+    expected = {"upsert": [11, 120, 121, 122], "remove": [1, 60, 70]}
+    assert changes.groupby("change").obs_id.agg(sorted).to_dict() == expected
 
 
 def test_a_stopped_refresh_resumes_with_the_same_batches(spark, monkeypatch, odd_dir, out):

@@ -27,7 +27,7 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_half_written_one(spa
     assert sorted((out / "split").rglob("*")) == split_files
     metadata = json.loads((out / "split" / "split_metadata.json").read_text())
     assert len(result) == 8 and (result.mae <= result.rmse).all()
-    assert set(zip(result.training_rows, result.testing_rows)) == {(metadata["training_rows"], metadata["testing_rows"])}
+    assert all((result[size] == metadata[size]).all() for size in ("training_rows", "testing_rows"))
     for _, scores in result.sort_values("rmse").groupby("target"):
         assert scores.is_best.tolist() == [True, False, False, False] and scores.r2_score.is_monotonic_decreasing
     assert len(pd.read_parquet(out / "models" / "tree" / "predictions.parquet")) == metadata["testing_rows"]

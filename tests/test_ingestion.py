@@ -7,7 +7,14 @@ import pytest
 from meteospark.errors import DataQualityError, MissingInputError, SchemaError
 from meteospark.plans import cleaning, ingestion
 from meteospark.plans.evaluation import compare_models, load_metrics_files
-from meteospark.sources.schemas import MEASURE_LIMITS, METRICS_FILES, WEATHER_COLUMNS, WEATHER_FEED, WEATHER_OBS, csv_header
+from meteospark.sources.schemas import (
+    MEASURE_LIMITS,
+    METRICS_FILES,
+    WEATHER_COLUMNS,
+    WEATHER_FEED,
+    WEATHER_OBS,
+    csv_header,
+)
 from meteospark.sources.tables import read_table
 from tests.odd_tables import NAN, START, csv_line, reading
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, spark_settings, write_table
@@ -52,7 +59,8 @@ def test_an_export_can_be_repeated_and_serves_as_a_data_folder(spark, odd_dir, o
 
 def test_an_export_keeps_extreme_values(spark, data):
     # Made-up text that a CSV reader could mistake for syntax.
-    texts = ['"', '""', '"a"', ",", "\\", '\\"', "\r", "\n", "\r\n", "\n\n", " ", "\t", "#x", "\0", "\ufeff", "x" * 50_000]
+    texts = ['"', '""', '"a"', ",", "\\", '\\"', "\r", "\n", "\r\n", "\n\n"]
+    texts += [" ", "\t", "#x", "\0", "\ufeff", "x" * 50_000]
     numbers = [5e-324, 1.7976931348623157e308, 0.1 + 0.2, float("inf"), float("-inf")]
     rows = [reading(obs_id=index, country=text, moon_phase=text) for index, text in enumerate(texts)]
     rows += [reading(obs_id=-(2**62) - index, wind_kph=number) for index, number in enumerate(numbers)]
@@ -66,7 +74,8 @@ def test_later_merges_apply_only_newer_messages(spark, data, out):
 
     def merge(*messages: dict) -> list[tuple]:
         write_table(data, WEATHER_FEED, messages)
-        return sorted(map(tuple, ingestion.upsert_feed(spark, data, out).select("source_id", "outcome", "cloud").collect()))
+        merged = ingestion.upsert_feed(spark, data, out)
+        return sorted(map(tuple, merged.select("source_id", "outcome", "cloud").collect()))
 
     first = [message(10, 0, cloud=10.0), message(11, 5, cloud=11.0)]
     assert merge(*first) == merge(*first) == [(2, "kept", 1.0), (10, "updated", 10.0), (11, "inserted", 11.0)]
@@ -117,7 +126,8 @@ def test_fences_are_written(spark, odd_dir, out):
 
 def test_run_records_are_added_once_and_keep_parameters_as_written(spark, data, out):
     def load(*ids: int) -> list:
-        body = '{"model_type": "M", "wind_model": {"best_params": {"b": 1e-05, "x__a": 0.10, "c": "7 \\"q\\"", "d": true}}}'
+        parameters = '{"b": 1e-05, "x__a": 0.10, "c": "7 \\"q\\"", "d": true}'
+        body = '{"model_type": "M", "wind_model": {"best_params": ' + parameters + "}}"
         write_table(data, METRICS_FILES, [{"metrics_id": i, "experiment_id": 1, "body": body} for i in ids])
         return load_metrics_files(spark, data, out).collect()
 
@@ -144,4 +154,5 @@ def test_dropped_files_are_read_from_a_folder_in_many_pieces(spark, data, out):
         readings = ingestion.ingest_weather_csv(spark, data, out).toPandas()
     names = {row["file_id"]: row["file_path"].rpartition("/")[2] for row in read_rows(out / "dropped_files.parquet")}
     assert readings.file_id.map(names).value_counts().to_dict() == {"long.csv": 40, "windows.csv": 1}
-    assert [(row["line_no"], row["line_text"]) for row in read_rows(out / "rejected_lines.parquet")] == [(32, "short,line")]
+    [rejected] = read_rows(out / "rejected_lines.parquet")
+    assert (rejected["line_no"], rejected["line_text"]) == (32, "short,line")

@@ -24,7 +24,10 @@ def test_upserts_replace_insert_and_remove(spark, rows, out):
     with pytest.raises(MissingInputError):
         table.read()
     table.upsert(rows(a=1, b=1, c=1))
-    for changes in ([("b", 2, "upsert"), ("c", 0, "remove"), ("d", 2, "insert")], [("c", 3, "insert"), ("d", 0, "remove")]):
+    for changes in (
+        [("b", 2, "upsert"), ("c", 0, "remove"), ("d", 2, "insert")],
+        [("c", 3, "insert"), ("d", 0, "remove")],
+    ):
         table.apply(small_table(spark, changes, "key string, value int, change string"))
     assert (content(table), table.version) == ({"a": 1, "b": 2, "c": 3}, 2)
     assert content(table, keys=rows(b=0, d=0, x=0).select("key")) == {"b": 2}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meteospark import settings
 from meteospark.errors import ConfigurationError
 from meteospark.execution import shared_folder
-from meteospark.operators import hot_groups
+from meteospark.operators import lookups
 from meteospark.operators.lookups import attach
 from meteospark.operators.ordering import BEFORE, POSITION, TOTAL, evenly_spaced_sample, number_rows, with_running_total
 from meteospark.operators.row_windows import with_row_features
@@ -69,7 +69,7 @@ def test_no_window_partition_of_a_hot_series_exceeds_the_limit(skewed):
 
 @pytest.mark.parametrize("few_hot_keys", [1_000, 1])
 def test_running_totals_continue_across_the_pieces_of_hot_groups(monkeypatch, skewed, few_hot_keys):
-    monkeypatch.setattr(hot_groups, "_FEW_HOT_KEYS", few_hot_keys)
+    monkeypatch.setattr(lookups, "_FEW_HOT_KEYS", few_hot_keys)
     totals = with_running_total(skewed, ["key"], [F.desc("row_id")])
     hot = totals.where("row_id % 3 != 1").toPandas()
     assert (hot[BEFORE] == (ROWS - 1 - hot.row_id) // 3).all() and (hot[TOTAL] == ROWS // 3).all()

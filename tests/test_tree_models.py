@@ -54,7 +54,8 @@ def test_training_picks_the_better_setting_and_saves_what_it_predicted_with(spar
 
     record = json.loads((out / "metrics.json").read_text())
     importances = pd.read_parquet(out / "feature_importances.parquet").set_index(["target", "importance_rank"])
-    assert (record["training_rows"], record["numeric_feature_count"]) == (len(brute_force.pairs(medium_dir, "train")), 34)
+    assert record["training_rows"] == len(brute_force.pairs(medium_dir, "train"))
+    assert record["numeric_feature_count"] == 34
     assert importances.feature["wind", 1] == "gust_kph"
     assert len(pd.read_parquet(out / "top_feature_importances.parquet")) == 20
     assert len(pd.read_parquet(out / "residual_sample.parquet")) == 2 * len(predictions)
@@ -89,7 +90,8 @@ def test_training_stops_on_a_broken_split(spark, odd_dir, data):
 
     shutil.copytree(odd_dir, data, dirs_exist_ok=True)
     labels = brute_force.table(odd_dir, "y_train")
-    labels.assign(solar_power_proxy=labels.solar_power_proxy.where(labels.index != 9)).to_parquet(data / "y_train.parquet")
+    labels.loc[9, "solar_power_proxy"] = None
+    labels.to_parquet(data / "y_train.parquet")
     with pytest.raises(DataQualityError, match="1 training rows lack a label"):
         training.train_random_forest(spark, data)
 
