@@ -7,6 +7,7 @@ collinear, as a country's mean temperature is with that of its only station.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from meteospark.errors import DataQualityError, MissingInputError
 from meteospark.execution import small_table
 from meteospark.functions.power import LABELS, TARGETS, Target
-from meteospark.functions.values import double_literal, name_at, quoted
+from meteospark.functions.values import double_literal, quoted
 from meteospark.operators.correlation import pair_moments
-from meteospark.operators.imputation import FillValues, learn_fill_values
+from meteospark.operators.imputation import FillValues, fill_with, learn_fill_values
 from meteospark.sources import files
 from meteospark.sources.shared_split import numeric_predictors
 from meteospark.sources.tables import require_columns
@@ -95,7 +96,7 @@ class LinearModel:
         if predictors is None:
             predictors = [name for name in numeric_predictors(rows) if name not in REDUNDANT]
         fill_values = learn_fill_values(rows, predictors)
-        figures = Covariances.of(with_flattened_labels(rows.na.fill(fill_values)), [*predictors, *LABELS])
+        figures = Covariances.of(with_flattened_labels(fill_with(rows, fill_values)), [*predictors, *LABELS])
         return cls(
             fill_values,
             means={name: figures.mean(name) for name in predictors},
@@ -116,19 +117,16 @@ class LinearModel:
         name = target.name
         return replace(self, baselines={name: self.baselines[name]}, weights={name: self.weights[name]})
 
-    def _effects(self, target: Target) -> list[str]:
-        """SQL for what each predictor adds to the baseline."""
-
-        def effect(name: str) -> str:
-            mean, weight = self.means[name], self.weights[target.name].get(name, 0.0)
-            filled = f"coalesce(nanvl({quoted(name)}, NULL), {double_literal(self.fill_values.get(name, mean))})"
-            return f"{double_literal(weight)} * ({filled} - {double_literal(mean)})" if weight else "0D"
-
-        return [effect(name) for name in self.predictors]
+    def _distance(self, name: str) -> str:
+        """SQL for how far a predictor, with gaps filled, lies from its training mean."""
+        mean = self.means[name]
+        filled = f"coalesce(nanvl({quoted(name)}, NULL), {double_literal(self.fill_values.get(name, mean))})"
+        return f"({filled} - {double_literal(mean)})"
 
     def output(self, target: Target) -> Column:
         """The model's value on the scale on which it was fitted."""
-        return F.expr(" + ".join([double_literal(self.baselines[target.name]), *self._effects(target)]))
+        effects = (f"{double_literal(w)} * {self._distance(name)}" for name, w in self.weights[target.name].items())
+        return F.expr(" + ".join([double_literal(self.baselines[target.name]), *effects]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the predicted potential, never below 0. Stops, naming them, if predictors are absent."""
@@ -146,12 +144,21 @@ class LinearModel:
         return small_table(spark, rows, schema)
 
     def shap_values(self, rows: DataFrame) -> DataFrame:
-        """The Shapley value of each ``row_id``, ``target`` and ``feature``, on the fitted scale."""
+        """Per ``row_id`` and ``target``: ``base_value`` and, under each predictor's name, its Shapley value.
+
+        They are on the fitted scale, on which they add up to the model's output.
+        """
         require_columns(rows, self.predictors, "The table to explain")
-        arrays = ", ".join(f"'{t.name}', array({', '.join(self._effects(t))})" for t in self.targets)
-        stacked = rows.selectExpr("row_id", f"stack({len(self.targets)}, {arrays}) AS (target, effects)")
-        values = stacked.select("row_id", "target", F.posexplode("effects").alias("index", "shap_value"))
-        return values.select("row_id", "target", name_at(self.predictors, "index").alias("feature"), "shap_value")
+
+        def of_target(target: str) -> DataFrame:
+            effects = (
+                f"{double_literal(self.weights[target].get(name, 0.0))} * {self._distance(name)} AS {quoted(name)}"
+                for name in self.predictors
+            )
+            base = f"{double_literal(self.baselines[target])} AS base_value"
+            return rows.selectExpr("row_id", f"'{target}' AS target", base, *effects)
+
+        return reduce(DataFrame.union, map(of_target, self.weights))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         transforms = {target.name: "cube_root" if target.cubic else "none" for target in self.targets}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meteospark.functions.csv_text import is_decimal_number, is_missing_number, is_whole_number, split_fields
 from meteospark.functions.times import parse_reading_time
 from meteospark.operators.lookups import Lookup
-from meteospark.sources.schemas import MEASURES, NUMBER, TEXT, WEATHER_COLUMNS, csv_header
+from meteospark.sources.schemas import MEASURES, WEATHER_COLUMNS, WEATHER_TEXTS, csv_header
 
 _HEADER_LINE = 1
 _REQUIRED = [csv_header(name) for name in WEATHER_COLUMNS]
@@ -22,6 +22,10 @@ def _field(column: str) -> str:
     return f"get(fields, {_PLACES[column]})"
 
 
+def _number_fields() -> Column:
+    return F.expr(f"array({', '.join(map(_field, MEASURES))})")
+
+
 def _fits_header() -> Column:
     return F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
 
@@ -50,22 +54,22 @@ class CsvDrops:
 
     @staticmethod
     def _line_fault() -> Column:
-        numbers = F.expr(f"array({', '.join(map(_field, MEASURES))})")
+        all_numbers = F.forall(_number_fields(), lambda text: is_missing_number(text) | is_decimal_number(text))
         return (
             F.when(F.col("fields").isNull(), "open_quote")
             .when(~_fits_header(), "wrong_field_count")
             .when(_time().isNull(), "unreadable_time")
-            .when(~F.forall(numbers, lambda text: is_missing_number(text) | is_decimal_number(text)), "bad_number")
+            .when(~all_numbers, "bad_number")
         )
 
     def readings(self) -> DataFrame:
         """The accepted lines as typed weather readings, with their ``file_id``."""
-        typed = {NUMBER: "nanvl(try_cast({} AS DOUBLE), NULL)", TEXT: "nullif({}, '')"}
-        columns = (
-            F.expr(f"{typed[kind].format(_field(name))} AS {name}") if kind in typed else _time().alias(name)
-            for name, kind in WEATHER_COLUMNS.items()
-        )
-        return self._data.where(F.col("usable") & self._line_fault().isNull()).select("file_id", *columns)
+        accepted = self._data.where(F.col("usable") & self._line_fault().isNull())
+        numbers = F.transform(_number_fields(), lambda text: F.when(~is_missing_number(text), text.cast("double")))
+        typed = {name: F.expr(f"get(numbers, {index})") for index, name in enumerate(MEASURES)}
+        typed |= {name: F.expr(f"nullif({_field(name)}, '')") for name in WEATHER_TEXTS} | {"last_updated": _time()}
+        columns = (typed[name].alias(name) for name in WEATHER_COLUMNS)
+        return accepted.withColumn("numbers", numbers).select("file_id", *columns)
 
     def rejected_lines(self) -> DataFrame:
         """The broken lines, and all lines of files without a usable header, with a ``reason``."""

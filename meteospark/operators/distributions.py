@@ -26,8 +26,8 @@ _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
 
 
-def _for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give columns without any value their row too."""
+def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete a summary with rows for the columns that have no value at all."""
     names = small_table(summary.sparkSession, ([name] for name in columns), "column_name string")
     complete = names.join(summary, "column_name", "left").na.fill({"value_count": 0})
     return complete.select("column_name", *SUMMARY_COLUMNS)
@@ -62,7 +62,7 @@ class Distributions:
     def summary(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles."""
         if self._keys == ["column_name"]:
-            return _for_every_column(self._summary(), self.columns)
+            return for_every_column(self._summary(), self.columns)
         return self._summary().select(*self._keys, *SUMMARY_COLUMNS)
 
     def box_plots(self) -> DataFrame:

@@ -33,7 +33,7 @@ def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
     ``change`` is ``insert`` for the row of a new reading, ``upsert`` for that of an earlier one, and
     ``remove`` for an earlier reading whose lags now have a gap.
     """
-    named = with_feature_names(readings).withColumn("_new", is_new)
+    named = with_feature_names(readings.withColumns({"_new": is_new, "_gaps": null_count(readings.columns)}))
     earliest = named.where(is_new).agg(F.min("datetime").cast("string")).first()[0]
     is_recent = F.col("datetime") >= F.lit(earliest).cast("timestamp_ntz")
 
@@ -51,7 +51,8 @@ def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
         return Lookup(figures, ["country", "datetime"])
 
     series, baselines = run_concurrently(readings.sparkSession, recent_series, recent_baselines)
-    complete = null_count(series.columns) == 0
+    lag_gaps = null_count(name for name in series.columns if "_lag_" in name)
+    series, complete = series.withColumn("_complete", F.col("_gaps") + lag_gaps == 0), F.col("_complete")
     change = (
         F.when(F.col("_new"), F.when(complete, "insert"))
         .when(F.col("_near_new"), F.when(complete, "upsert").otherwise("remove"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.execution import run_concurrently
-from meteospark.functions.values import all_present, null_count, quoted
+from meteospark.functions.values import all_present, double_literal, null_count, quoted
 from meteospark.operators.hot_groups import separate_hot_groups
 from meteospark.operators.lookups import attach
 from meteospark.operators.quantiles import ValueCounts, stack_values, with_column_name
@@ -40,6 +40,16 @@ def learn_fill_values(rows: DataFrame, numeric: Sequence[str], text: Sequence[st
     return {name: learned[name] for name in (*numeric, *text) if name in learned}
 
 
+def fill_with(rows: DataFrame, values: FillValues) -> DataFrame:
+    """Like ``DataFrame.fillna`` for tables without NaN, with half the generated code.
+
+    The JVM does not compile methods beyond a certain length, which wide tables reach quickly.
+    """
+    numbers = {name: value for name, value in values.items() if not isinstance(value, str)}
+    filled = {name: F.expr(f"coalesce({quoted(name)}, {double_literal(value)})") for name, value in numbers.items()}
+    return rows.withColumns(filled).na.fill({name: value for name, value in values.items() if name not in numbers})
+
+
 def _fill_by_lookup(
     rows: DataFrame, typical: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -98,4 +108,5 @@ def fill_from_nearest_group(
         lambda: _fill_by_lookup(narrow, counts.medians(), wide_keys, numeric),
         lambda: _by_column(counts.merged(["column_name"]).medians()),
     )
-    return wide.na.fill(overall).withColumn("filled_count", F.col("filled_count") - null_count(numeric))
+    empty_columns = len(numeric) - len(overall)
+    return fill_with(wide, overall).withColumn("filled_count", F.col("filled_count") - empty_columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.statistics import quartile_fences
 from meteospark.functions.values import quoted
-from meteospark.operators.distributions import SUMMARY_COLUMNS
+from meteospark.operators.distributions import for_every_column
 from meteospark.operators.lookups import GROUP_ROWS, attach
 from meteospark.operators.profiling import FEW_CATEGORIES
 from meteospark.operators.quantiles import QUARTILES, stack_values, with_column_name
@@ -38,16 +38,16 @@ def _quartiles(*names: str) -> dict[str, Column]:
 
 def approximate_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact count, mean, sample deviation and extremes, and its estimated quartiles."""
-    aggregates = {
-        "value_count": "count({0})",
-        "mean_value": "avg({0})",
-        "std_value": "stddev_samp({0})",
-        "min_value": "CAST(min({0}) AS DOUBLE)",
-        "max_value": "CAST(max({0}) AS DOUBLE)",
-        "sketch": _QUANTILE_SKETCH,
-    }
-    summary = _per_column(rows, columns, aggregates).withColumns(_quartiles(*QUARTILES))
-    return with_column_name(summary.select("column_index", *SUMMARY_COLUMNS), columns)
+    groups = stack_values(rows, columns).groupBy("column_index")
+    summary = groups.agg(
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.expr(_QUANTILE_SKETCH.format("value")).alias("sketch"),
+    )
+    return for_every_column(with_column_name(summary.withColumns(_quartiles(*QUARTILES)), columns), columns)
 
 
 def approximate_fences(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

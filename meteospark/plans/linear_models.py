@@ -8,6 +8,7 @@ from meteospark.models.linear import LinearModel
 from meteospark.models.tree_shap import summarize_shap
 from meteospark.operators.folds import Fold, cut_expanding
 from meteospark.operators.ordering import POSITION, number_rows
+from meteospark.operators.quantiles import stack_values, with_column_name
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import X_TEST, X_TRAIN, Y_TRAIN
 from meteospark.sources.shared_split import read_split_tables, read_training_rows, text_predictors
@@ -68,4 +69,6 @@ def linear_shap_values(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = LinearModel.fit(read_training_rows(spark, data_dir))
     [rows] = read_split_tables(spark, data_dir, X_TEST)
     output = OutputFolder.for_job(spark, out_dir, "linear_shap_values")
-    return summarize_shap(output.write_table("shap_values", model.shap_values(rows)), ["target", "feature"])
+    values = stack_values(output.write_table("shap_values", model.shap_values(rows)), model.predictors, ["target"])
+    summary = summarize_shap(values.withColumnRenamed("value", "shap_value"), ["target", "column_index"])
+    return with_column_name(summary, model.predictors).withColumnRenamed("column_name", "feature")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteospark.models import categories
 from meteospark.models.scaling import Scaling
 from meteospark.models.selection import SELECTED_PERCENT, EncodedRows, select_features
-from meteospark.operators.imputation import learn_fill_values
+from meteospark.operators.imputation import fill_with, learn_fill_values
 from meteospark.operators.splitting import label_sides
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.shared_split import (
@@ -26,7 +26,7 @@ def impute_from_train(spark: SparkSession, data_dir: str, out_dir: str | None =
     train, test = read_predictors(spark, data_dir)
     fill_values = learn_fill_values(train, numeric_predictors(train), text_predictors(train))
     OutputFolder.for_job(spark, out_dir, "impute_from_train").write_json("fill_values", fill_values)
-    return label_sides(train, test).na.fill(fill_values)
+    return fill_with(label_sides(train, test), fill_values)
 
 
 def scale_from_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None
     train, test = read_predictors(spark, data_dir)
     text = text_predictors(train)
     modes = learn_fill_values(train, [], text)
-    vocabulary = categories.vocabulary(train.na.fill(modes), test.na.fill(modes), text)
+    vocabulary = categories.vocabulary(fill_with(train, modes), fill_with(test, modes), text)
     return OutputFolder.for_job(spark, out_dir, "category_vocabulary").write_table("vocabulary", vocabulary)
 
 
@@ -52,7 +52,7 @@ def sparse_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = read_predictors(spark, data_dir)
     numeric, text = numeric_predictors(train), text_predictors(train)
     fill_values = learn_fill_values(train, numeric, text)
-    train, test = train.na.fill(fill_values), test.na.fill(fill_values)
+    train, test = fill_with(train, fill_values), fill_with(test, fill_values)
     scaled = Scaling.learn(train, numeric).apply(test, centre=False)
     return categories.nonzero_features(scaled, numeric, text, categories.indicator_table(train, text))
 

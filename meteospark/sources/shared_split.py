@@ -20,11 +20,11 @@ log = logging.getLogger(__name__)
 FAULTS = ("x_unpaired", "y_unpaired", "x_missing_cells", "x_incomplete_rows", "y_missing_cells", "absent_columns")
 
 
-def read_split_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+def read_split_tables(spark: SparkSession, data_dir: str, *tables: Table, spread: bool = False) -> list[DataFrame]:
     """Read split tables with the columns they have. Stops, naming them all, if any table is absent."""
 
     def read(table: Table) -> DataFrame:
-        frame = read_as_stored(spark, data_dir, table)
+        frame = read_as_stored(spark, data_dir, table, spread)
         require_columns(frame, ["row_id"], table.name)
         return frame
 
@@ -87,14 +87,15 @@ class SharedSplit:
     test: Side
 
     @classmethod
-    def read_unchecked(cls, spark: SparkSession, data_dir: str) -> "SharedSplit":
-        x_train, y_train, x_test, y_test = read_split_tables(spark, data_dir, X_TRAIN, Y_TRAIN, X_TEST, Y_TEST)
+    def read_unchecked(cls, spark: SparkSession, data_dir: str, spread: bool = False) -> "SharedSplit":
+        tables = (X_TRAIN, Y_TRAIN, X_TEST, Y_TEST)
+        x_train, y_train, x_test, y_test = read_split_tables(spark, data_dir, *tables, spread=spread)
         return cls(Side(x_train, y_train), Side(x_test, y_test))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "SharedSplit":
+    def read(cls, spark: SparkSession, data_dir: str, spread: bool = False) -> "SharedSplit":
         """Read the split. Stops if a table, a target or one of train's predictors in test is absent."""
-        split = cls.read_unchecked(spark, data_dir)
+        split = cls.read_unchecked(spark, data_dir, spread)
         require_columns(split.train.y, LABELS, Y_TRAIN.name)
         require_columns(split.test.y, LABELS, Y_TEST.name)
         return cls(split.train, Side(_like_train(split.test.x, split.train.x), split.test.y))

@@ -15,7 +15,7 @@ from meteospark.sources.schemas import Table
 
 _FORMATS = ("parquet", "csv")
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
-_SMALLEST_TASK_BYTES = 512 * 1024
+_SMALLEST_TASK_BYTES = 256 * 1024
 
 
 def locate(spark: SparkSession, data_dir: str, table: Table) -> str | None:

@@ -78,12 +78,12 @@ def test_backtest_refits_on_the_past_of_each_fold(spark, odd_dir):
 
 def test_shapley_values_are_weights_times_distances_from_the_mean(spark, odd_dir, out):
     summary = linear_models.linear_shap_values(spark, odd_dir, out).toPandas().set_index(["target", "feature"])
-    written = pd.read_parquet(out / "shap_values.parquet").set_index(["target", "row_id", "feature"]).shap_value
+    written = pd.read_parquet(out / "shap_values.parquet").set_index(["target", "row_id"]).sort_index()
     test = brute_force.table(odd_dir, "x_test").set_index("row_id").sort_index()
     assert len(summary) == 66
     for target in TARGET_NAMES:
         effects = NumericFit(brute_force.pairs(odd_dir, "train"), target).effects(test)
-        assert_allclose(written[target].unstack()[effects.columns], effects, atol=1e-8)
+        assert_allclose(written.loc[target][effects.columns], effects, atol=1e-8)
         assert_allclose(summary.mean_shap[target][effects.columns], effects.mean(), atol=1e-8)
         assert_allclose(summary.mean_abs_shap[target][effects.columns], effects.abs().mean(), atol=1e-8)
 
