@@ -17,5 +17,9 @@ class DataQualityError(MeteosparkError, ValueError):
     """An input has the right columns, but its rows fail a check."""
 
 
+class ForeignFolderError(MeteosparkError, FileExistsError):
+    """The output folder holds files that no job wrote, and that a job might replace."""
+
+
 class ConfigurationError(MeteosparkError, RuntimeError):
     """The Spark session lacks a setting that the job needs."""

@@ -169,5 +169,5 @@ class LinearModel:
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
         path = files.join_path(folder, _MODEL_FILE)
         if not files.exists(spark, path):
-            raise MissingInputError(f"No linear model is saved in {folder}")
+            raise MissingInputError(f"No model is saved in {folder}")
         return cls(**files.read_json(spark, path)["model"])

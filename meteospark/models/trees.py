@@ -24,6 +24,7 @@ from meteospark.execution import materialize, run_concurrently, small_table
 from meteospark.functions.power import LABELS, Target
 from meteospark.functions.values import double_literal, quoted
 from meteospark.operators.imputation import FillValues, learn_fill_values
+from meteospark.sources.files import join_path
 from meteospark.sources.shared_split import numeric_predictors
 
 SEED = 42
@@ -35,6 +36,7 @@ _SMALLEST_PARTITION_ROWS = 8_000
 _LARGEST_PARTITION_ROWS = 1_000_000
 
 _HISTOGRAM_BUDGET = 2**18
+_FILLED = "_filled_"
 
 # Boosting is sized for this many rounds whatever their number, so that a short run starts like a long one.
 _USUAL_ROUNDS = 100
@@ -133,7 +135,6 @@ class TrainingSet:
     """Stored rows of ``features`` and labels, in a fixed order, so that a seed gives the same trees."""
 
     vectors: DataFrame
-    row_count: int
     predictors: list[str]
     preparation: PipelineModel
 
@@ -151,7 +152,7 @@ class TrainingSet:
         )
         ordered = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
         vectors = materialize(preparation.transform(ordered).select("features", *LABELS))
-        return cls(vectors, count, predictors, preparation)
+        return cls(vectors, predictors, preparation)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Give other rows the same ``features``."""
@@ -166,7 +167,7 @@ class TrainingSet:
 
 
 def _preparation(predictors: Sequence[str], fill_values: FillValues) -> PipelineModel:
-    inputs = [f"_input_{index}" for index in range(len(predictors))]
+    inputs = [_FILLED + name for name in predictors]
     filled = ", ".join(
         f"coalesce(nanvl({quoted(name)}, NULL), {double_literal(fill_values.get(name, 0.0))}) AS {alias}"
         for name, alias in zip(predictors, inputs)
@@ -179,6 +180,11 @@ def _preparation(predictors: Sequence[str], fill_values: FillValues) -> Pipeline
     )
 
 
+def pipeline_predictors(pipeline: PipelineModel) -> list[str]:
+    """The columns that a saved ``TreeModel.pipeline`` reads."""
+    return [name.removeprefix(_FILLED) for name in pipeline.stages[1].getInputCols()]
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted tree, forest or boosted model of one target, with its preprocessing."""
@@ -209,7 +215,8 @@ class TreeModel:
         return scored, F.expr(self._on_label_scale(alias))
 
     def save(self, folder: str) -> None:
-        self.pipeline().write().overwrite().save(folder)
+        """Save the pipeline in a subfolder named after the target."""
+        self.pipeline().write().overwrite().save(join_path(folder, self.target.name))
 
     def first_rounds(self, rounds: int) -> "TreeModel":
         """A boosted model as it was after ``rounds`` of its rounds, without fitting again."""

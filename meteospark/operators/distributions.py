@@ -157,6 +157,7 @@ class Distributions:
 def _automatic_bins(span: Column) -> Column:
     """The larger of the Sturges and Freedman-Diaconis rules, the latter capped against outliers."""
     values = F.col("value_count")
+    # The bit length of n - 1 is ceil(log2(n)), without the rounding that could add a bin at a power of 2.
     sturges = F.when(values > 1, F.length(F.bin(values - 1))).otherwise(0) + 1
     by_spread = F.try_divide(span * F.pow(values, 1 / 3), 2 * (F.col("q3") - F.col("q1")))
     return F.greatest(sturges, F.ceil(F.least(by_spread, 2 * F.sqrt(values))))

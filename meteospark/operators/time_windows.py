@@ -1,7 +1,8 @@
 """Features that look back a span of clock time in a series.
 
 Rows of a series with the same time get the same features. A hot series is therefore first reduced to
-one row per instant, worked on in blocks of time, and joined back to its rows.
+one row per instant, worked on in blocks of time, and joined back to its rows. A task then sees the
+instants of two blocks: at most 172,800 for blocks of a day and times given to the second.
 """
 
 from collections.abc import Sequence

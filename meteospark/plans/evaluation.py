@@ -11,8 +11,9 @@ from meteospark.operators.ordering import POSITION, evenly_spaced_sample
 from meteospark.operators.scoring import PLOT_POINTS
 from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.output import OutputFolder
+from meteospark.sources.run_folders import find_runs, read_runs
 from meteospark.sources.schemas import METRICS_FILES, PREDICTION_LOG, WEATHER_OBS
-from meteospark.sources.tables import read_table, read_tables
+from meteospark.sources.tables import locate, read_table, read_tables
 
 
 def read_log_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +71,12 @@ def best_model_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(run_records.parse_records(read_table(spark, data_dir, METRICS_FILES, spread=True)))
+    """The table ``metrics_files``, or without one the records of the runs in the folder's subfolders."""
+    if locate(spark, data_dir, METRICS_FILES) is None and (runs := find_runs(spark, data_dir)):
+        records = read_runs(spark, runs)
+    else:
+        records = read_table(spark, data_dir, METRICS_FILES, spread=True)
+    return materialize(run_records.parse_records(records))
 
 
 def load_metrics_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

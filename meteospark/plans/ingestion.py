@@ -9,7 +9,7 @@ from meteospark.operators.feed import current_readings, identified, unidentified
 from meteospark.operators.lookups import broadcast_if_small
 from meteospark.operators.ordering import latest_per_key
 from meteospark.sources import files
-from meteospark.sources.csv_files import read_csv, read_lines, write_csv
+from meteospark.sources.csv_files import read_csv, read_lines
 from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import CSV_LINES, READING_KEY, WEATHER_COLUMNS, WEATHER_FEED, WEATHER_OBS
@@ -57,8 +57,7 @@ def export_weather_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     CSV cannot tell empty text or NaN from a missing value; everything else survives unchanged.
     """
     archive = read_table(spark, data_dir, WEATHER_OBS, spread=True)
-    path = OutputFolder.for_job(spark, out_dir, "export_weather_csv").path(f"{WEATHER_OBS.name}.csv")
-    write_csv(archive, path)
+    path = OutputFolder.for_job(spark, out_dir, "export_weather_csv").write_csv(WEATHER_OBS.name, archive)
     return read_csv(spark, path, WEATHER_OBS)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.execution import map_concurrently, materialize, small_table
-from meteospark.models.families import prediction_metrics, prediction_table
+from meteospark.functions.power import TARGETS
+from meteospark.models.families import load_model, prediction_metrics, prediction_table
 from meteospark.models.linear import LinearModel
 from meteospark.models.tree_shap import summarize_shap
 from meteospark.operators.folds import Fold, cut_expanding
@@ -23,10 +24,10 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Score ``x_test`` with the linear models saved in ``model_dir``, and write ``predictions``.
+    """Score ``x_test`` with the models that any job saved in ``model_dir``, and write ``predictions``.
 
-    Without ``model_dir``, they are first trained and saved as ``model`` in the output folder. Either
-    way the scoring uses only what was loaded.
+    Without ``model_dir``, the linear models are first trained and saved as ``model`` in the output
+    folder. Either way the scoring uses only what was loaded.
     """
     find_tables(spark, data_dir, *([X_TEST] if model_dir else [X_TRAIN, Y_TRAIN, X_TEST]))
     output = OutputFolder.for_job(spark, out_dir, "score_with_saved_model")
@@ -34,9 +35,9 @@ def score_with_saved_model(
         model_dir = output.path("model")
         LinearModel.fit(read_training_rows(spark, data_dir)).save(spark, model_dir)
     [rows] = read_split_tables(spark, data_dir, X_TEST)
-    model = LinearModel.load(spark, model_dir)
-    predictions = model.predict(rows).select("row_id", "datetime", *(target.predicted for target in model.targets))
-    return output.write_table("predictions", predictions)
+    scored = load_model(spark, model_dir).predict(rows)
+    predicted = [target.predicted for target in TARGETS if target.predicted in scored.columns]
+    return output.write_table("predictions", scored.select("row_id", "datetime", *predicted))
 
 
 def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,3 +28,6 @@ MAX_VECTOR_FEATURES = Setting("spark.meteospark.maxVectorFeatures", 4_000)
 
 # How many independent Spark actions, such as model fits, are submitted at a time.
 PARALLEL_ACTIONS = Setting("spark.meteospark.parallelActions", 8)
+
+# State stores of a streaming aggregate. Tasks aggregate their rows first, so few stores serve any input.
+STATE_PARTITIONS = Setting("spark.meteospark.statePartitions", 4)

@@ -1,6 +1,6 @@
 """CSV files with a header: tables that read back unchanged, and dropped files as plain lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,14 +23,13 @@ _DIALECT = {
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, replacing the one at ``path``."""
-    (
+def csv_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer of CSV files that ``read_csv`` reads back unchanged."""
+    return (
         frame.toDF(*map(csv_header, frame.columns))
-        .write.mode("overwrite")
+        .write.format("csv")
         .options(**_DIALECT, lineSep="\n", emptyValue="", timestampNTZFormat=_TIME_FORMAT)
         .option("maxRecordsPerFile", ROWS_PER_FILE)
-        .csv(path)
     )
 
 

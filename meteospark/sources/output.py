@@ -8,12 +8,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.errors import MissingInputError
+from meteospark.errors import ForeignFolderError, MissingInputError
 from meteospark.execution import map_concurrently, shared_folder
 from meteospark.sources import files
+from meteospark.sources.csv_files import csv_writer
 
 log = logging.getLogger(__name__)
 
+_OWNED = "_meteospark_output"
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -24,11 +27,19 @@ class OutputFolder:
 
     @classmethod
     def for_job(cls, spark: SparkSession, out_dir: str | None, job: str) -> "OutputFolder":
-        """The folder ``out_dir``, or without one a new folder under ``spark.checkpoint.dir``."""
+        """The folder ``out_dir``, or without one a new folder under ``spark.checkpoint.dir``.
+
+        Jobs replace their earlier results, so ``out_dir`` must be new, empty, or an output folder already.
+        """
         if out_dir is None:
             out_dir = files.join_path(shared_folder(spark), "meteospark", f"{job}-{uuid.uuid4().hex}")
+        folder = cls(spark, str(out_dir))
+        if not files.exists(spark, folder.path(_OWNED)):
+            if files.list_names(spark, folder.root):
+                raise ForeignFolderError(f"{out_dir} is neither empty nor the output folder of an earlier job.")
+            folder.write_text(_OWNED, "Jobs replace the tables, models and reports in this folder.\n")
         log.info("%s writes to %s", job, out_dir)
-        return cls(spark, str(out_dir))
+        return folder
 
     def path(self, *names: str) -> str:
         return files.join_path(self.root, *names)
@@ -47,6 +58,12 @@ class OutputFolder:
         stored = map_concurrently(self.spark, lambda name: self.write_table(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
+    def write_csv(self, name: str, frame: DataFrame) -> str:
+        """Write a table as a folder of CSV files in place of the one of that name, and return its path."""
+        path = self.path(f"{name}.csv")
+        csv_writer(frame).mode("overwrite").save(path)
+        return path
+
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._existing(f"{name}.parquet"))
 

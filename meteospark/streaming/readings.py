@@ -10,7 +10,7 @@ from meteospark.operators.ordering import last_rows
 from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import LAGGED, WEATHER_OBS
-from meteospark.streaming.runner import BATCHES, run_to_end, stream_table
+from meteospark.streaming.runner import BATCHES, run_to_end, stream_table, update_to_end
 
 _ORDER = ("datetime", "obs_id")
 _READINGS = WEATHER_OBS.only(
@@ -39,14 +39,7 @@ def stream_country_daily_potential(
             F.avg("wind_kph").alias("mean_wind_kph"),
         )
     )
-
-    def write_batch(changed_days: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # A replayed batch is stored already, but has to be computed for Spark to commit its state.
-            changed_days.write.format("noop").mode("append").save()
-        table.upsert(changed_days, batch_id)
-
-    run_to_end(days, output, write_batch, mode="update")
+    update_to_end(days, output, table)
     return table.read()
 
 

@@ -3,9 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meteospark import settings
 from meteospark.functions.values import nan_to_null
 from meteospark.sources import files
+from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import Table
 from meteospark.sources.tables import find_tables, require_columns, scan
@@ -13,6 +16,8 @@ from meteospark.sources.tables import find_tables, require_columns, scan
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -43,15 +48,37 @@ def _cut_into_files(stored: DataFrame, table: Table, output: OutputFolder, parts
     return replay.folder.path(f"{table.name}.parquet")
 
 
-def run_to_end(stream: DataFrame, output: OutputFolder, write_batch: BatchWriter, mode: str = "append") -> None:
+def run_to_end(stream: DataFrame, output: OutputFolder, write_batch: BatchWriter) -> None:
     """Hand every micro-batch that is waiting to ``write_batch``, resuming from the stream's checkpoint."""
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", output.path("checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    _wait_for(_writer(stream, output, write_batch).start())
+
+
+def update_to_end(aggregate: DataFrame, output: OutputFolder, table: KeyedTable) -> None:
+    """Like ``run_to_end``, for a streaming aggregate whose changed rows are upserted into a table."""
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # A replayed batch is stored already, but has to be computed for Spark to commit its state.
+            changed.write.format("noop").mode("append").save()
+        table.upsert(changed, batch_id)
+
+    # Spark keeps one state store per shuffle partition, and takes their number when the stream starts.
+    conf = output.spark.conf
+    usual = conf.get(_SHUFFLE_PARTITIONS)
+    conf.set(_SHUFFLE_PARTITIONS, settings.STATE_PARTITIONS.get(output.spark))
+    try:
+        query = _writer(aggregate, output, write_batch).outputMode("update").start()
+    finally:
+        conf.set(_SHUFFLE_PARTITIONS, usual)
+    _wait_for(query)
+
+
+def _writer(stream: DataFrame, output: OutputFolder, write_batch: BatchWriter) -> DataStreamWriter:
+    writer = stream.writeStream.foreachBatch(write_batch).trigger(availableNow=True)
+    return writer.option("checkpointLocation", output.path("checkpoint"))
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

@@ -1,13 +1,11 @@
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from meteospark import settings
 from meteospark.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import sample_folder, spark_settings
+from tests.support import sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -56,15 +54,3 @@ def data(tmp_path: Path) -> Path:
 @pytest.fixture
 def out(tmp_path: Path) -> Path:
     return tmp_path / "out"
-
-
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Lower the size limits until small tables take the ways meant for hot groups and large lookups."""
-    limits = {
-        settings.MAX_GROUP_ROWS.key: 12,
-        settings.MAX_BROADCAST_BYTES.key: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with spark_settings(spark, limits):
-        yield

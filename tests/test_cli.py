@@ -16,6 +16,13 @@ def test_a_job_that_stops_says_why(spark, data, out, capsys):
     assert "weather_obs" in capsys.readouterr().err
 
 
+def test_a_folder_with_other_files_is_not_written_to(spark, small_dir, data, capsys):
+    (data / "weather_obs.csv").write_text("someone's own file")
+    assert cli.main(["export_weather_csv", small_dir, str(data)]) == 1
+    assert "neither empty" in capsys.readouterr().err
+    assert (data / "weather_obs.csv").read_text() == "someone's own file"
+
+
 def test_every_job_is_documented_and_every_sql_file_has_its_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name, job in jobs().items() if not job.__doc__ or f"`{name}`" not in readme] == []

@@ -7,12 +7,11 @@ from numpy.testing import assert_allclose
 
 from meteospark import settings
 from meteospark.errors import DataQualityError, MissingInputError, SchemaError
-from meteospark.models.encoded_linear import EncodedLinearModel
 from meteospark.plans import linear_models
+from meteospark.plans.evaluation import compare_models
 from meteospark.plans.preparation import select_features_f_test
 from meteospark.plans.training import train_linear_regression
-from meteospark.sources.schemas import X_TEST, X_TRAIN, Y_TRAIN
-from meteospark.sources.tables import read_table
+from meteospark.sources.schemas import X_TRAIN, Y_TRAIN
 from tests import brute_force
 from tests.brute_force import TARGET_NAMES, NumericFit
 from tests.support import spark_settings, write_table
@@ -49,7 +48,7 @@ def test_a_saved_model_scores_without_the_training_tables(spark, odd_dir, data,
     test.drop(columns="humidity").to_parquet(data / "x_test.parquet", index=False)
     with pytest.raises(SchemaError, match="humidity"):
         linear_models.score_with_saved_model(spark, data, out, model_dir=str(out / "model"))
-    with pytest.raises(MissingInputError, match="No linear model"):
+    with pytest.raises(MissingInputError, match="No model"):
         linear_models.score_with_saved_model(spark, data, out, model_dir=str(out / "nothing"))
 
 
@@ -111,7 +110,7 @@ def test_encoded_regression_equals_a_dense_fit_and_is_saved(spark, odd_dir, out)
     train = brute_force.pairs(odd_dir, "train")
     coefficients = pd.read_parquet(out / "coefficients.parquet").set_index(["target", "feature"]).coefficient
     record = json.loads((out / "metrics.json").read_text())
-    loaded = EncodedLinearModel.load(spark, str(out / "model")).predict(read_table(spark, odd_dir, X_TEST))
+    loaded = linear_models.score_with_saved_model(spark, odd_dir, model_dir=str(out / "model"))
     loaded = loaded.toPandas().set_index("row_id").loc[result.index]
 
     for target in TARGET_NAMES:
@@ -122,6 +121,8 @@ def test_encoded_regression_equals_a_dense_fit_and_is_saved(spark, odd_dir, out)
         assert record[f"{target}_model"]["selected_feature_count"] == len(kept)
     assert coefficients["wind", "gust_kph"] == pytest.approx(0.7 * train.gust_kph.std(), rel=0.1)
     assert coefficients["solar", "humidity"] < 0
+    compared = {row.target: row.rmse for row in compare_models(spark, out.parent).collect()}
+    assert compared == {target: record[f"{target}_model"]["rmse"] for target in TARGET_NAMES}
     assert pd.read_parquet(out / "selected_features.parquet").p_value.between(0, 1).all()
     assert sorted(pd.read_parquet(out / "unpaired_rows.parquet").lacks) == ["labels"] * 2 + ["predictors"] * 4
 

@@ -1,17 +1,48 @@
 """Every job whose result SQL can state returns exactly the rows of that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from meteospark import settings
 from meteospark.catalog import jobs, result_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, spark_settings
+
+# With these, small tables take the ways that are meant for hot groups and large lookups.
+AS_IF_LARGE = {
+    settings.MAX_GROUP_ROWS.key: 12,
+    settings.MAX_BROADCAST_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
+def compare_selected_jobs(request, spark, folder: str) -> dict[str, Future]:
+    """Compare the jobs of all tests that use the calling fixture, several at a time to fill the cores."""
+
+    def compare(job: str) -> None:
+        assert_matches_sql(jobs()[job](spark, folder), job, folder)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in (test.callspec.params["job"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, small_dir) -> dict[str, Future]:
+    return compare_selected_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_comparisons(request, spark, odd_dir) -> dict[str, Future]:
+    with spark_settings(spark, AS_IF_LARGE):
+        return compare_selected_jobs(request, spark, odd_dir)
 
 
 @pytest.mark.parametrize("job", result_sql())
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_matches_sql(jobs()[job](spark, small_dir), job, small_dir)
+def test_on_the_sample_tables(sample_comparisons, job):
+    sample_comparisons[job].result()
 
 
 @pytest.mark.parametrize("job", result_sql())
-@pytest.mark.usefixtures("as_if_large")
-def test_on_odd_rows_with_hot_groups_and_no_broadcast(spark, odd_dir, job):
-    assert_matches_sql(jobs()[job](spark, odd_dir), job, odd_dir)
+def test_on_odd_rows_with_hot_groups_and_no_broadcast(odd_comparisons, job):
+    odd_comparisons[job].result()

@@ -13,8 +13,10 @@ from pyspark.ml import PipelineModel
 from meteospark.errors import DataQualityError, MissingInputError, SchemaError
 from meteospark.functions.power import SOLAR, TARGETS, WIND
 from meteospark.models import tree_shap, tuning
+from meteospark.models.families import load_model
 from meteospark.models.trees import BoostingSettings, ForestSettings, TrainingSet, TreeSettings
 from meteospark.plans import model_choice, training
+from meteospark.plans.linear_models import score_with_saved_model
 from meteospark.sources.schemas import X_TEST
 from meteospark.sources.shared_split import read_training_rows
 from meteospark.sources.tables import read_table
@@ -60,12 +62,11 @@ def test_training_picks_the_better_setting_and_saves_what_it_predicted_with(spar
     assert len(pd.read_parquet(out / "top_feature_importances.parquet")) == 20
     assert len(pd.read_parquet(out / "residual_sample.parquet")) == 2 * len(predictions)
     assert "| rmse |" in (out / "report.md").read_text()
+    again = score_with_saved_model(spark, medium_dir, model_dir=str(out / "model")).toPandas().sort_values("row_id")
     for target in TARGETS:
         errors, scores = predictions[target.actual] - predictions[target.predicted], record[f"{target.name}_model"]
         assert scores["best_params"] == vars(grid[1])
         assert (scores["mae"], scores["rmse"]) == pytest.approx((errors.abs().mean(), (errors**2).mean() ** 0.5))
-        loaded = PipelineModel.load(str(out / "model" / target.name))
-        again = loaded.transform(spark.read.parquet(f"{medium_dir}/x_test.parquet")).toPandas().sort_values("row_id")
         assert_allclose(again[target.predicted], predictions[target.predicted])
 
 
@@ -167,6 +168,12 @@ def test_early_stopping_returns_the_curves_and_saves_the_best_round(spark, odd_d
         assert (errors**2).mean() ** 0.5 == pytest.approx(curve.test_rmse[best])
 
 
+def test_a_saved_tree_names_the_predictors_that_new_rows_lack(spark, odd_dir, odd_training, out):
+    odd_training.fit(WIND, TreeSettings(1, 1)).save(str(out))
+    with pytest.raises(SchemaError, match="humidity"):
+        load_model(spark, str(out)).predict(read_table(spark, odd_dir, X_TEST).drop("humidity"))
+
+
 def test_importances_are_ranked_shares(spark, odd_dir):
     result = model_choice.feature_importances(spark, odd_dir).toPandas()
     assert len(result) == 204 and (result.in_top_ten == (result.importance_rank <= 10)).all()
