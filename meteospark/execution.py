@@ -3,6 +3,7 @@
 import sys
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -45,6 +46,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for results that feed back into themselves in a loop.
+
+    A checkpoint keeps the planner's size estimate, which every join multiplies, until after some twenty
+    steps planning takes longer than the work. A written table starts again from its true size.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/meteospark/scratch-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

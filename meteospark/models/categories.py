@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.execution import materialize
-from meteospark.functions.values import quoted
-from meteospark.operators.lookups import attach, broadcast_if_small, is_small
+from meteospark.operators.lookups import attach, is_small, salted_join
 from meteospark.operators.ordering import BEFORE, TOTAL, with_running_total
 from meteospark.operators.quantiles import stack_values, with_column_name
 from meteospark.operators.splitting import TEST, TRAIN, label_sides
@@ -67,8 +66,11 @@ def look_up_categories(rows: DataFrame, stored: DataFrame, aliases: dict[str, st
     If the table is too large to broadcast, its columns are measured one by one, so that only those with
     very many categories cost a shuffle.
     """
-    as_side = F.broadcast if is_small(stored) else broadcast_if_small
+    all_small = is_small(stored)
     for name, alias in aliases.items():
-        part = stored.where(F.col("column_name") == name).select(F.col("category").alias("_key"), value.alias(alias))
-        rows = rows.join(as_side(part), F.expr(f"{quoted(name)} = _key"), "left").drop("_key")
+        part = stored.where(F.col("column_name") == name).select(F.col("category").alias(name), value.alias(alias))
+        if all_small or is_small(part):
+            rows = rows.join(F.broadcast(part), name, "left")
+        else:
+            rows = salted_join(rows, part, [name], "left")
     return rows

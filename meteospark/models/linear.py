@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.errors import DataQualityError, MissingInputError
+from meteospark.errors import DataQualityError
 from meteospark.execution import small_table
 from meteospark.functions.power import LABELS, TARGETS, Target
 from meteospark.functions.values import double_literal, quoted
@@ -167,7 +167,4 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
-        path = files.join_path(folder, _MODEL_FILE)
-        if not files.exists(spark, path):
-            raise MissingInputError(f"No model is saved in {folder}")
-        return cls(**files.read_json(spark, path)["model"])
+        return cls(**files.read_json(spark, files.join_path(folder, _MODEL_FILE))["model"])

@@ -5,7 +5,7 @@ stored and measured. If they are small they are broadcast. Otherwise they are jo
 which the rows of each hot group are dealt out to several tasks, and its figures copied to all of those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -109,9 +109,9 @@ class Lookup:
     If the figures include the size of each group as ``GROUP_ROWS``, a join need not count the rows.
     """
 
-    def __init__(self, figures: DataFrame, keys: Sequence[str]):
+    def __init__(self, figures: DataFrame, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame] = materialize):
         self.keys = list(keys)
-        stored = materialize(figures)
+        stored = keep(figures)
         self.figures = stored.drop(GROUP_ROWS)
         self._is_small = is_small(self.figures)
         self._sizes = stored.select(*keys, GROUP_ROWS) if GROUP_ROWS in stored.columns else None

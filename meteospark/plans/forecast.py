@@ -8,6 +8,7 @@ from meteospark.functions.power import TARGETS
 from meteospark.models import families
 from meteospark.models.families import FAMILIES, LINEAR
 from meteospark.models.linear import LinearModel
+from meteospark.models.storage import save_model
 from meteospark.operators.serving import daily_potential
 from meteospark.plans.cleaning import clean_weather
 from meteospark.plans.features import build_features
@@ -25,7 +26,7 @@ def _train_family(run: TrainingRun, family: str, folder: OutputFolder) -> None:
     predictions, _ = run_concurrently(
         spark,
         lambda: folder.write_table("predictions", families.prediction_table(model, run.test)),
-        lambda: model.save(spark, folder.path("model")),
+        lambda: save_model(spark, model, folder.path("model")),
     )
     metrics = families.prediction_metrics(predictions)
     folder.write_json("metrics", run.record(family, {t: {name: metrics[t][name] for name in METRICS} for t in TARGETS}))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.execution import map_concurrently, materialize, small_table
 from meteospark.functions.power import TARGETS
-from meteospark.models.families import load_model, prediction_metrics, prediction_table
+from meteospark.models.families import prediction_metrics, prediction_table
 from meteospark.models.linear import LinearModel
+from meteospark.models.storage import load_model, save_model
 from meteospark.models.tree_shap import summarize_shap
 from meteospark.operators.folds import Fold, cut_expanding
 from meteospark.operators.ordering import POSITION, number_rows
@@ -33,7 +34,7 @@ def score_with_saved_model(
     output = OutputFolder.for_job(spark, out_dir, "score_with_saved_model")
     if model_dir is None:
         model_dir = output.path("model")
-        LinearModel.fit(read_training_rows(spark, data_dir)).save(spark, model_dir)
+        save_model(spark, LinearModel.fit(read_training_rows(spark, data_dir)), model_dir)
     [rows] = read_split_tables(spark, data_dir, X_TEST)
     scored = load_model(spark, model_dir).predict(rows)
     predicted = [target.predicted for target in TARGETS if target.predicted in scored.columns]

@@ -34,4 +34,14 @@ featured AS (
     WINDOW earlier AS (PARTITION BY location_name ORDER BY datetime NULLS LAST, obs_id),
         recent AS (PARTITION BY location_name ORDER BY datetime NULLS LAST, obs_id ROWS 2 PRECEDING)
 )
-SELECT * FROM featured WHERE COLUMNS(*) IS NOT NULL
+SELECT
+    obs_id, country, location_name, latitude, longitude, timezone, datetime, temperature_celsius,
+    condition_text, wind_kph, wind_degree, wind_direction, pressure_mb, precip_mm, humidity,
+    cloud_cover, feels_like_celsius, visibility_km, uv_index, gust_kph, aq_co, aq_o3, aq_no2, aq_so2,
+    aq_pm2_5, aq_pm10, aq_us_epa_index, aq_gb_defra_index, sunrise, sunset, moonrise, moonset,
+    moon_phase, moon_illumination, wind_power_proxy, solar_power_proxy, country_daily_mean_temp,
+    country_daily_mean_wind, hour_sin, hour_cos, day_sin, day_cos, wind_kph_lag_1d, wind_kph_lag_2d,
+    uv_index_lag_1d, uv_index_lag_2d, cloud_cover_lag_1d, cloud_cover_lag_2d,
+    temperature_celsius_lag_1d, temperature_celsius_lag_2d, wind_kph_roll_mean_3d, wind_kph_roll_std_3d,
+    temperature_celsius_roll_mean_3d, temperature_celsius_roll_std_3d
+FROM featured WHERE COLUMNS(*) IS NOT NULL

@@ -52,7 +52,12 @@ texts AS (
     )) AS filled
     FROM counted_texts
 )
-SELECT *
+SELECT
+    feed_id, country, location_name, latitude, longitude, timezone, last_updated, temperature_celsius,
+    condition_text, wind_kph, wind_degree, wind_direction, pressure_mb, precip_mm, humidity, cloud,
+    feels_like_celsius, visibility_km, uv_index, gust_kph, aq_co, aq_o3, aq_no2, aq_so2, aq_pm2_5,
+    aq_pm10, aq_us_epa_index, aq_gb_defra_index, sunrise, sunset, moonrise, moonset, moon_phase,
+    moon_illumination
 FROM (SELECT feed_id, country, location_name, last_updated FROM current_messages)
 JOIN (PIVOT numbers ON column_name IN (
     'latitude', 'longitude', 'temperature_celsius', 'wind_kph', 'wind_degree', 'pressure_mb',

@@ -15,11 +15,17 @@ days AS (
     WHERE NOT isnan(predicted_wind_power_proxy) AND NOT isnan(predicted_solar_power_proxy)
         AND country IS NOT NULL AND last_updated IS NOT NULL
     GROUP BY model_name, country, obs_date
+),
+result AS (
+    SELECT * RENAME (wind AS predicted_wind, solar AS predicted_solar),
+        (
+            coalesce((wind - min(wind) OVER own) / nullif(max(wind) OVER own - min(wind) OVER own, 0), 0)
+            + coalesce((solar - min(solar) OVER own) / nullif(max(solar) OVER own - min(solar) OVER own, 0), 0)
+        ) / 2 AS overall_potential
+    FROM days
+    WINDOW own AS (PARTITION BY model_name)
 )
-SELECT * RENAME (wind AS predicted_wind, solar AS predicted_solar),
-    (
-        coalesce((wind - min(wind) OVER own) / nullif(max(wind) OVER own - min(wind) OVER own, 0), 0)
-        + coalesce((solar - min(solar) OVER own) / nullif(max(solar) OVER own - min(solar) OVER own, 0), 0)
-    ) / 2 AS overall_potential
-FROM days
-WINDOW own AS (PARTITION BY model_name)
+SELECT
+    model_name, country, obs_date, readings, predicted_wind, predicted_solar, overall_potential,
+    mean_temperature_celsius, mean_wind_kph, mean_uv_index, mean_cloud
+FROM result

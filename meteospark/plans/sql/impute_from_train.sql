@@ -34,7 +34,15 @@ filled_texts AS (
     SELECT split, row_id, column_name, coalesce(value, most_frequent) AS category
     FROM texts LEFT JOIN modes USING (column_name)
 )
-SELECT *
+SELECT
+    split, row_id, country, location_name, latitude, longitude, timezone, datetime, temperature_celsius,
+    condition_text, wind_degree, wind_direction, pressure_mb, precip_mm, humidity, feels_like_celsius,
+    visibility_km, gust_kph, aq_co, aq_o3, aq_no2, aq_so2, aq_pm2_5, aq_pm10, aq_us_epa_index,
+    aq_gb_defra_index, sunrise, sunset, moonrise, moonset, moon_phase, moon_illumination,
+    country_daily_mean_temp, hour_sin, hour_cos, day_sin, day_cos, wind_kph_lag_1d, wind_kph_lag_2d,
+    uv_index_lag_1d, uv_index_lag_2d, cloud_cover_lag_1d, cloud_cover_lag_2d,
+    temperature_celsius_lag_1d, temperature_celsius_lag_2d, temperature_celsius_roll_mean_3d,
+    temperature_celsius_roll_std_3d
 FROM (SELECT split, row_id, datetime FROM sides)
 JOIN (PIVOT filled_numbers ON column_name IN (
     'latitude', 'longitude', 'temperature_celsius', 'wind_degree', 'pressure_mb', 'precip_mm',

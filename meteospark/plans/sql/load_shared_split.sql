@@ -13,4 +13,13 @@ without_nan AS (
         ))::VARCHAR, 'nan')::DOUBLE
     FROM paired
 )
-SELECT * FROM without_nan
+SELECT
+    split, row_id, country, location_name, latitude, longitude, timezone, datetime, temperature_celsius,
+    condition_text, wind_degree, wind_direction, pressure_mb, precip_mm, humidity, feels_like_celsius,
+    visibility_km, gust_kph, aq_co, aq_o3, aq_no2, aq_so2, aq_pm2_5, aq_pm10, aq_us_epa_index,
+    aq_gb_defra_index, sunrise, sunset, moonrise, moonset, moon_phase, moon_illumination,
+    country_daily_mean_temp, hour_sin, hour_cos, day_sin, day_cos, wind_kph_lag_1d, wind_kph_lag_2d,
+    uv_index_lag_1d, uv_index_lag_2d, cloud_cover_lag_1d, cloud_cover_lag_2d,
+    temperature_celsius_lag_1d, temperature_celsius_lag_2d, temperature_celsius_roll_mean_3d,
+    temperature_celsius_roll_std_3d, wind_power_proxy, solar_power_proxy
+FROM without_nan

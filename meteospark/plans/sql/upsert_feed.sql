@@ -40,10 +40,19 @@ archived AS (
     SELECT * FROM readings
     WHERE country IS NOT NULL AND location_name IS NOT NULL AND last_updated IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY country, location_name, last_updated ORDER BY obs_id DESC) = 1
+),
+result AS (
+    SELECT m.* EXCLUDE (feed_id, received_at), feed_id AS source_id,
+        if(obs_id IS NULL, 'inserted', 'updated') AS outcome
+    FROM current_messages m LEFT JOIN archived USING (country, location_name, last_updated)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (obs_id), obs_id AS source_id, 'kept' AS outcome
+    FROM archived ANTI JOIN current_messages USING (country, location_name, last_updated)
 )
-SELECT m.* EXCLUDE (feed_id, received_at), feed_id AS source_id,
-    if(obs_id IS NULL, 'inserted', 'updated') AS outcome
-FROM current_messages m LEFT JOIN archived USING (country, location_name, last_updated)
-UNION ALL BY NAME
-SELECT * EXCLUDE (obs_id), obs_id AS source_id, 'kept' AS outcome
-FROM archived ANTI JOIN current_messages USING (country, location_name, last_updated)
+SELECT
+    country, location_name, latitude, longitude, timezone, last_updated, temperature_celsius,
+    condition_text, wind_kph, wind_degree, wind_direction, pressure_mb, precip_mm, humidity, cloud,
+    feels_like_celsius, visibility_km, uv_index, gust_kph, aq_co, aq_o3, aq_no2, aq_so2, aq_pm2_5,
+    aq_pm10, aq_us_epa_index, aq_gb_defra_index, sunrise, sunset, moonrise, moonset, moon_phase,
+    moon_illumination, source_id, outcome
+FROM result

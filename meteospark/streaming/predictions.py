@@ -7,6 +7,7 @@ from meteospark.execution import run_concurrently
 from meteospark.functions.power import TARGETS
 from meteospark.functions.values import all_present
 from meteospark.models.linear import LinearModel
+from meteospark.models.storage import load_model, save_model
 from meteospark.operators import scoring
 from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.output import OutputFolder
@@ -29,11 +30,11 @@ def stream_score(
     table = KeyedTable(spark, output.path("predicted_potential"), ["country", "obs_date"])
 
     def train(folder: OutputFolder) -> None:
-        LinearModel.fit(read_training_rows(spark, data_dir)).save(spark, folder.root)
+        save_model(spark, LinearModel.fit(read_training_rows(spark, data_dir)), folder.root)
 
     model, arriving = run_concurrently(
         spark,
-        lambda: LinearModel.load(spark, output.run_stage("model", train).folder.root),
+        lambda: load_model(spark, output.run_stage("model", train).folder.root),
         lambda: stream_table(spark, data_dir, X_TEST, output, batches),
     )
     scored = model.predict(arriving).select("row_id", "country", "datetime", *(t.predicted for t in TARGETS))

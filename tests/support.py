@@ -55,10 +55,10 @@ def _same(actual: object, expected: object, tolerance: float) -> bool:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
-    """Both hold the same columns and rows, in any order; floats may differ by ``tolerance``."""
+    """Both have the same columns, and the same rows in any order; floats may differ by ``tolerance``."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     names = actual.column_names
-    assert sorted(names) == sorted(expected.column_names), f"columns differ: {set(names) ^ set(expected.column_names)}"
+    assert names == expected.column_names, f"the columns {names} instead of {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     sides = (sorted(zip(*(table[name].to_pylist() for name in names)), key=_sort_key) for table in (actual, expected))
     for got, wanted in zip(*sides):

@@ -7,11 +7,16 @@ from numpy.testing import assert_allclose
 
 from meteospark import settings
 from meteospark.errors import DataQualityError, MissingInputError, SchemaError
+from meteospark.execution import materialize
+from meteospark.functions.power import LABELS
+from meteospark.models.encoded_linear import fit_encoded
+from meteospark.models.selection import EncodedRows, select_features
 from meteospark.plans import linear_models
 from meteospark.plans.evaluation import compare_models
 from meteospark.plans.preparation import select_features_f_test
 from meteospark.plans.training import train_linear_regression
 from meteospark.sources.schemas import X_TRAIN, Y_TRAIN
+from meteospark.sources.shared_split import read_training_rows
 from tests import brute_force
 from tests.brute_force import TARGET_NAMES, NumericFit
 from tests.support import spark_settings, write_table
@@ -127,14 +132,22 @@ def test_encoded_regression_equals_a_dense_fit_and_is_saved(spark, odd_dir, out)
     assert sorted(pd.read_parquet(out / "unpaired_rows.parquet").lacks) == ["labels"] * 2 + ["predictors"] * 4
 
 
-def test_indicators_beyond_the_vector_limit_are_backfitted_to_the_same_model(spark, odd_dir):
-    with spark_settings(spark, {settings.MAX_VECTOR_FEATURES.key: 14}):
-        result = train_linear_regression(spark, odd_dir).toPandas().sort_values("row_id")
-    # Collinear indicators leave the prediction for an unseen location open.
-    known = (brute_force.pairs(odd_dir, "test").location_name != "New mast").to_numpy()
-    for target in TARGET_NAMES:
-        predicted = result[f"predicted_{target}_power_proxy"].to_numpy()
-        assert_allclose(predicted[known], dense_predictions(odd_dir, target)[known], rtol=0.02, atol=0.02)
+def test_indicators_beyond_the_vector_limit_are_backfitted_to_the_same_model(spark, odd_dir, caplog):
+    columns = ["row_id", "gust_kph", "humidity", "location_name", "condition_text", *LABELS]
+    train = read_training_rows(spark, odd_dir).select(columns)
+    encoded = EncodedRows.learn(train)
+    selected = materialize(select_features(encoded, percent=70))
+
+    def fitted_values() -> pd.DataFrame:
+        model, _ = fit_encoded(encoded, selected)
+        return model.predict(train).toPandas().sort_values("row_id").filter(like="predicted_")
+
+    in_vector = fitted_values()
+    limits = {settings.MAX_VECTOR_FEATURES.key: 0, settings.MAX_BROADCAST_BYTES.key: 250}
+    with spark_settings(spark, limits), caplog.at_level("INFO", "meteospark.models"):
+        in_tables = fitted_values()
+    assert "sweep 2 of backfitting" in caplog.text
+    assert_allclose(in_tables, in_vector, rtol=2e-3, atol=2e-3)
 
 
 def test_with_every_feature_kept_those_without_variation_get_no_weight(spark, odd_dir, out):

@@ -13,7 +13,8 @@ from pyspark.ml import PipelineModel
 from meteospark.errors import DataQualityError, MissingInputError, SchemaError
 from meteospark.functions.power import SOLAR, TARGETS, WIND
 from meteospark.models import tree_shap, tuning
-from meteospark.models.families import load_model
+from meteospark.models.families import TreeModels
+from meteospark.models.storage import load_model, save_model
 from meteospark.models.trees import BoostingSettings, ForestSettings, TrainingSet, TreeSettings
 from meteospark.plans import model_choice, training
 from meteospark.plans.linear_models import score_with_saved_model
@@ -169,7 +170,7 @@ def test_early_stopping_returns_the_curves_and_saves_the_best_round(spark, odd_d
 
 
 def test_a_saved_tree_names_the_predictors_that_new_rows_lack(spark, odd_dir, odd_training, out):
-    odd_training.fit(WIND, TreeSettings(1, 1)).save(str(out))
+    save_model(spark, TreeModels([odd_training.fit(WIND, TreeSettings(1, 1))]), str(out))
     with pytest.raises(SchemaError, match="humidity"):
         load_model(spark, str(out)).predict(read_table(spark, odd_dir, X_TEST).drop("humidity"))
 
