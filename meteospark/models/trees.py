@@ -35,6 +35,9 @@ TOP_FEATURES = 10
 _SMALLEST_PARTITION_ROWS = 8_000
 _LARGEST_PARTITION_ROWS = 1_000_000
 
+# From this size on, remembering each row's node costs less than walking the trees again at every level.
+_LARGE_TREE_LEAVES = 10_000
+
 _HISTOGRAM_BUDGET = 2**18
 _FILLED = "_filled_"
 
@@ -69,7 +72,6 @@ class TreeSettings:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_samples_leaf,
             maxBins=_split_candidates(self.max_depth),
-            cacheNodeIds=self.max_depth > 10,
             seed=SEED,
         )
 
@@ -94,7 +96,6 @@ class ForestSettings:
             minInstancesPerNode=self.min_samples_leaf,
             featureSubsetStrategy=self.max_features,
             maxBins=_split_candidates(self.max_depth, self.n_estimators),
-            cacheNodeIds=True,
             seed=SEED,
         )
 
@@ -135,6 +136,7 @@ class TrainingSet:
     """Stored rows of ``features`` and labels, in a fixed order, so that a seed gives the same trees."""
 
     vectors: DataFrame
+    row_count: int
     predictors: list[str]
     preparation: PipelineModel
 
@@ -152,7 +154,7 @@ class TrainingSet:
         )
         ordered = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
         vectors = materialize(preparation.transform(ordered).select("features", *LABELS))
-        return cls(vectors, predictors, preparation)
+        return cls(vectors, count, predictors, preparation)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Give other rows the same ``features``."""
@@ -161,7 +163,9 @@ class TrainingSet:
     def fit(self, target: Target, settings: Settings) -> "TreeModel":
         started = time.perf_counter()
         label = target.flattened() if settings.flattens else F.col(target.label)
-        regressor = settings.estimator().fit(self.vectors.select("features", label.alias("label")))
+        grows_large = min(self.row_count, 2**settings.max_depth) >= _LARGE_TREE_LEAVES
+        estimator = settings.estimator().setCacheNodeIds(grows_large)
+        regressor = estimator.fit(self.vectors.select("features", label.alias("label")))
         seconds = time.perf_counter() - started
         return TreeModel(target, settings, self.predictors, self.preparation, regressor, seconds)
 
