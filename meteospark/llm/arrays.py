@@ -33,13 +33,29 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
-def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which elements of ``wanted`` are among the sorted ``keys``, and their places there."""
-    if not len(keys):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    found = np.flatnonzero(keys[places] == wanted)
-    return found, places[found]
+def spread_rows(values: np.ndarray, sizes: np.ndarray, width: int, indents: np.ndarray | int = 0) -> np.ndarray:
+    """The segments as the rows of a matrix, each after its indent and padded with zeros."""
+    matrix = np.zeros(len(sizes) * width, values.dtype)
+    matrix[ranges(np.arange(len(sizes)) * width + indents, sizes)] = values
+    return matrix.reshape(len(sizes), width)
+
+
+class HashIndex:
+    """Finds hashes among sorted, distinct ``keys``. A table of leading bits rules out most absent ones at once."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = min(len(keys).bit_length() + 6, 26)
+        self._keys = keys
+        self._shift = np.uint64(64 - bits)
+        self._leading = np.zeros(1 << bits, bool)
+        self._leading[keys >> self._shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``hashes`` are keys, and the places of those among the keys."""
+        possible = np.flatnonzero(self._leading[(hashes >> self._shift).view(np.int64)])
+        places = np.minimum(np.searchsorted(self._keys, hashes[possible]), len(self._keys) - 1)
+        found = self._keys[places] == hashes[possible]
+        return possible[found], places[found]
 
 
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

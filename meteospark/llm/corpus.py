@@ -4,10 +4,15 @@ A null text is an empty text. Operators select the columns that they need before
 columns may have any name. Where results are keyed by an id, ``unique_rows`` decides what a document is.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from meteospark.execution import materialize_as_table
+from meteospark.functions.values import quoted
+from meteospark.operators.lookups import broadcast_if_small
 from meteospark.sources.schemas import ID, TEXT, Table
 
 DOCUMENTS = Table("documents", {"doc_id": ID, "text": TEXT})
@@ -33,6 +38,26 @@ def unique_texts(docs: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with their columns in order."""
-    ids = unwanted.select("doc_id").alias("unwanted")
-    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("unwanted.doc_id"), "left_anti")
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``."""
+    return _join_decisions(docs, unwanted.select("doc_id").distinct(), "left_anti")
+
+
+def with_new_text(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace the text of each document that has a row in ``edits`` with ``rewrite(text, that row as a struct)``.
+
+    If there is a column ``n_chars``, it follows the new text.
+    """
+    joined = _join_decisions(docs, edits.select("doc_id", F.struct("*").alias("edit")), "left")
+    columns = {name: F.col(f"docs.{quoted(name)}") for name in docs.columns}
+    edit = F.col("decisions.edit")
+    text = rewrite(columns["text"], edit)
+    for name, new in {"text": text, "n_chars": F.length(text)}.items():
+        if name in columns:
+            columns[name] = F.when(edit.isNull(), columns[name]).otherwise(new.cast(docs.schema[name].dataType))
+    return joined.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Texts stay where they are if the decisions measure small enough to be broadcast."""
+    stored = broadcast_if_small(materialize_as_table(decisions)).alias("decisions")
+    return docs.alias("docs").join(stored, F.col("docs.doc_id") == F.col("decisions.doc_id"), how)

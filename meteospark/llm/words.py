@@ -57,29 +57,32 @@ def hash_ngrams(tokens: np.ndarray, size: int) -> np.ndarray:
     return hash_rows(np.lib.stride_tricks.sliding_window_view(padded, size)[:-1])
 
 
+def spaced_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with a space after each, and the bounds of the texts among them."""
+    return from_binary(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " "), np.uint8)
+
+
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``.
-
-    In ``data`` each text starts at its entry of ``text_bounds`` and is followed by one space.
-    """
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""
 
     data: bytes
-    text_bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def split(cls, texts: pa.Array | pa.ChunkedArray, byte_classes: bytes = AT_WHITESPACE) -> "Words":
-        spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
-        content, text_bounds = from_binary(spaced, np.uint8)
+        return cls.split_bytes(*spaced_bytes(texts), byte_classes)
+
+    @classmethod
+    def split_bytes(cls, content: np.ndarray, text_bounds: np.ndarray, byte_classes: bytes) -> "Words":
         data = content.tobytes() + b" " * 8
         classes = np.frombuffer(b"\0" + data.translate(byte_classes), np.uint8)
         edges = np.flatnonzero(classes[1:] != classes[:-1])
         opening = np.flatnonzero(classes[1:][edges] != 0)
         starts = edges[opening]
-        return cls(data, text_bounds, starts, edges[1:][opening], np.searchsorted(starts, text_bounds))
+        return cls(data, starts, edges[1:][opening], np.searchsorted(starts, text_bounds))
 
     @cached_property
     def counts(self) -> np.ndarray:
