@@ -9,15 +9,26 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meteospark import settings
 from meteospark.catalog import result_sql
 from meteospark.sources.schemas import Table
 
+# With these, small tables take the ways that are meant for hot groups and large lookups.
+AS_IF_LARGE = {
+    settings.MAX_GROUP_ROWS.key: 12,
+    settings.MAX_BROADCAST_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def sample_folder(scale: str) -> str:
     """The folder with the sample tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -4,16 +4,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from meteospark import settings
 from meteospark.catalog import jobs, result_sql
-from tests.support import assert_matches_sql, spark_settings
-
-# With these, small tables take the ways that are meant for hot groups and large lookups.
-AS_IF_LARGE = {
-    settings.MAX_GROUP_ROWS.key: 12,
-    settings.MAX_BROADCAST_BYTES.key: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+from tests.support import AS_IF_LARGE, assert_matches_sql, spark_settings
 
 
 def compare_selected_jobs(request, spark, folder: str) -> dict[str, Future]:
