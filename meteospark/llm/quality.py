@@ -46,7 +46,7 @@ def _shapes(words: Words) -> np.ndarray:
     """What each word looks like: its kind of initial, its length, and whether it echoes one of the two before."""
     echoes = np.zeros(len(words.starts), bool)
     for lag in (1, 2):
-        echoes[lag:] |= words.hashes[lag:] == words.hashes[:-lag]
+        echoes[lag:] |= (words.hashes[lag:] == words.hashes[:-lag]) & (words.remaining[:-lag] > lag)
     initials = _INITIALS[np.frombuffer(words.data, np.uint8)[words.starts]]
     return scramble((np.minimum(words.ends - words.starts, _LONG_WORD) << 4 | initials << 1 | echoes).view(np.uint64))
 
