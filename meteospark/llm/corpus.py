@@ -39,7 +39,8 @@ def unique_texts(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``."""
-    return _join_decisions(docs, unwanted.select("doc_id").distinct(), "left_anti")
+    ids = _stored(unwanted.select("doc_id").distinct())
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def with_new_text(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
@@ -47,9 +48,9 @@ def with_new_text(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column,
 
     If there is a column ``n_chars``, it follows the new text.
     """
-    joined = _join_decisions(docs, edits.select("doc_id", F.struct("*").alias("edit")), "left")
-    columns = {name: F.col(f"docs.{quoted(name)}") for name in docs.columns}
-    edit = F.col("decisions.edit")
+    stored = _stored(edits.select("doc_id", F.struct("*").alias("edit")))
+    joined, edit = docs.join(stored, docs["doc_id"] == stored["doc_id"], "left"), stored["edit"]
+    columns = {name: docs[quoted(name)] for name in docs.columns}
     text = rewrite(columns["text"], edit)
     for name, new in {"text": text, "n_chars": F.length(text)}.items():
         if name in columns:
@@ -57,7 +58,6 @@ def with_new_text(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column,
     return joined.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Texts stay where they are if the decisions measure small enough to be broadcast."""
-    stored = broadcast_if_small(materialize_as_table(decisions)).alias("decisions")
-    return docs.alias("docs").join(stored, F.col("docs.doc_id") == F.col("decisions.doc_id"), how)
+def _stored(decisions: DataFrame) -> DataFrame:
+    """Texts stay where they are if the decisions about them measure small enough to be broadcast."""
+    return broadcast_if_small(materialize_as_table(decisions))
