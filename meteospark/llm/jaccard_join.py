@@ -1,11 +1,13 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-gram sets, by prefix trees.
 
 1. The sets are put in one global order, rarest shingle first, and equal sets are reduced to one representative.
-2. Similar sets share a token of their prefixes. Each such token is led by the smallest document that has it there,
-   and all tokens of one leader form a group, so a set is moved once per group instead of once per token.
-3. A large group is cut into blocks. A task puts one block in a ``PrefixTree`` and sends another down it. A pair
-   counts only in the group of the first token that it shares, and so exactly once.
-4. Tasks report, for each set, its number of links and one edge of a spanning forest. Pairs are never listed.
+2. ``set_groups`` brings together, in blocks of bounded size, the sets that may be similar.
+3. A task puts one block in a ``PrefixTree`` and sends another down it. For each set it reports the number of links
+   and one edge of a spanning forest. Pairs are never listed.
+
+Words lie between ASCII white space, with A to Z lower-cased. A document's set holds its distinct shingles, or its
+whole sequence of words if that is shorter. Documents link when their similarity reaches the minimum, copies included.
+A null or wordless text has an empty set and no links. Null and repeated ids follow ``unique_rows``.
 """
 
 from dataclasses import dataclass
@@ -22,8 +24,9 @@ from meteospark.llm.components import connected_components
 from meteospark.llm.corpus import unique_rows, unique_texts, without_documents
 from meteospark.llm.overlap import as_fraction
 from meteospark.llm.prefix_tree import PrefixTree, Probes
+from meteospark.llm.set_groups import Blocking, group_members, pivot_cells, remaining_cells, settle
 from meteospark.llm.shingle_order import ordered_sets
-from meteospark.operators.lookups import GROUP_ROWS, Lookup, salted_join
+from meteospark.operators.lookups import Lookup
 
 # The most cells in the table that says which probe has which token.
 _PROBE_CELLS = 32 << 20
@@ -31,87 +34,82 @@ _PROBE_CELLS = 32 << 20
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """A block holds about ``block_sets`` sets, or fewer if they have more than ``block_tokens`` together."""
-
     shingle_words: int = 5
     min_similarity: float = 0.8
-    block_sets: int = 250
-    block_tokens: int = 500_000
+    blocking: Blocking = Blocking()
+
+
+def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """For each ``doc_id``, its ``n_shingles`` and as ``component_id`` the smallest id reachable by links.
+
+    A large family of near copies is first joined with its most typical members, which usually connects it in
+    linear time. Only the pairs that could still connect something are then compared, so the result is exact.
+    """
+    sets = _Sets(docs, settings)
+    cells, rest = pivot_cells(sets.members, settings.blocking)
+    components = _components(sets.join(cells, once=False))
+    if rest is not None:
+        cells = remaining_cells(settle(rest, components, sets.threshold), settings.blocking)
+        components = _components(sets.join(cells, once=True).drop("links").union(components))
+    return sets.per_document(components).select("doc_id", "n_shingles", "component_id")
 
 
 def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """For each document ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """The result of ``near_duplicates``, and ``n_links``, with how many other documents each one links.
 
-    Words lie between ASCII white space, with A to Z lower-cased. A document's set holds its distinct shingles, or
-    its whole sequence of words if that is shorter. Documents link when their similarity reaches the minimum, copies
-    included, and ``component_id`` is the smallest id reachable by links. A null or wordless text has an empty set
-    and no links. Null and repeated ids follow ``unique_rows``.
+    Every link between different sets is verified, so the work grows with the number of those.
     """
-    threshold = as_fraction(settings.min_similarity)
-    sets = materialize_as_table(ordered_sets(unique_texts(docs), settings.shingle_words, threshold))
-    sets = _with_representatives(sets)
-    distinct = sets.where("doc_id = set_id AND prefix IS NOT NULL")
-
-    members = _in_blocks(_group_members(distinct), settings)
-    cells = members.join(distinct.select("set_id", "copies", "tokens"), "set_id")
-    cells = cells.withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
-    cells = cells.withColumns({"tree": F.least("block", "other"), "probing": F.greatest("block", "other")})
-    found = cells.groupBy("leader", "tree", "probing").applyInArrow(
-        lambda cell: _join_cell(cell, threshold), "set_id long, root_id long, links long"
-    )
-    found = materialize_as_table(found)
-
-    components = connected_components(found.select("set_id", "root_id")).withColumnRenamed("doc_id", "set_id")
-    linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
-    documents = sets.select("doc_id", "n_shingles", "set_id", "copies")
-    return Lookup(linked, ["set_id"], materialize_as_table).join_to(documents).selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component_id, set_id) AS component_id",
-        "copies - 1 + coalesce(links, 0) AS n_links",
-    )
+    sets = _Sets(docs, settings)
+    cells = remaining_cells(sets.members.withColumn("settled", F.lit(False)), settings.blocking)
+    found = materialize_as_table(sets.join(cells, once=True))
+    linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(_components(found), "set_id", "left")
+    n_links = F.expr("copies - 1 + coalesce(links, 0) AS n_links")
+    return sets.per_document(linked).select("doc_id", "n_shingles", "component_id", n_links)
 
 
 def remove_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The ``unique_rows`` of ``docs`` that have the smallest id of their component in ``jaccard_join``."""
-    return without_documents(unique_rows(docs), jaccard_join(docs, settings).where("doc_id != component_id"))
+    """The ``unique_rows`` of ``docs`` that have the smallest id of their component."""
+    return without_documents(unique_rows(docs), near_duplicates(docs, settings).where("doc_id != component_id"))
+
 
+class _Sets:
+    """The stored sets. ``set_id`` is the smallest document with a non-empty set, and ``copies`` how many have it."""
 
-def _with_representatives(sets: DataFrame) -> DataFrame:
-    """Add ``set_id``, the smallest document with the same non-empty set, and ``copies``, how many there are."""
-    equal = sets.where("n_shingles > 0").groupBy("digest")
-    repeated = equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).where("copies > 1")
-    joined = Lookup(repeated, ["digest"], materialize_as_table).join_to(sets)
-    return joined.withColumns({"set_id": F.coalesce("set_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))})
+    def __init__(self, docs: DataFrame, settings: JoinSettings):
+        self.threshold = as_fraction(settings.min_similarity)
+        sets = materialize_as_table(ordered_sets(unique_texts(docs), settings.shingle_words, self.threshold))
+        equal = sets.where("n_shingles > 0").groupBy("digest")
+        repeated = equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).where("copies > 1")
+        defaults = {"set_id": F.coalesce("set_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
+        self._all = Lookup(repeated, ["digest"], materialize_as_table).join_to(sets).withColumns(defaults)
+        self._distinct = self._all.where("doc_id = set_id AND prefix IS NOT NULL")
+        self.members = group_members(self._distinct)
 
+    def join(self, cells: DataFrame, once: bool) -> DataFrame:
+        """With ``once``, a pair counts only in the group of the first token that it shares."""
+        threshold, cell = self.threshold, ["leader", "tree", "probing"]
+        rows = cells.select(*cell, "block", "set_id", "n_shingles", "entries")
+        filled = rows.join(self._distinct.select("set_id", "copies", "tokens"), "set_id").groupBy(cell)
+        return filled.applyInArrow(lambda one: _join_cell(one, threshold, once), "set_id long, root_id long, links long")
 
-def _group_members(sets: DataFrame) -> DataFrame:
-    """One row for each ``leader`` and set of its group, with the prefix tokens, ``entries``, that put it there."""
-    postings = sets.select("set_id", "n_shingles", F.explode("prefix").alias("token"))
-    tokens = postings.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias(GROUP_ROWS))
-    tokens = materialize_as_table(tokens.where(F.col(GROUP_ROWS) > 1))
-    led = salted_join(postings, tokens.drop(GROUP_ROWS), ["token"], sizes=tokens.drop("leader"))
-    return materialize_as_table(
-        led.groupBy("leader", "set_id", "n_shingles").agg(F.collect_list("token").alias("entries"))
-    )
+    def per_document(self, per_set: DataFrame) -> DataFrame:
+        documents = self._all.select("doc_id", "n_shingles", "set_id", "copies")
+        joined = Lookup(per_set, ["set_id"], materialize_as_table).join_to(documents)
+        return joined.withColumn("component_id", F.coalesce("component_id", "set_id"))
 
 
-def _in_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add the number of ``blocks`` of each member's group, and its own ``block``."""
-    needed = F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("n_shingles") / settings.block_tokens))
-    large = members.groupBy("leader").agg(needed.alias("blocks")).where("blocks > 1")
-    sized = Lookup(large, ["leader"], materialize_as_table).join_to(members).fillna({"blocks": 1})
-    return sized.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("set_id", "root_id")).withColumnRenamed("doc_id", "set_id")
 
 
-def _join_cell(cell: pa.Table, threshold: Fraction) -> pa.Table:
+def _join_cell(cell: pa.Table, threshold: Fraction, once: bool) -> pa.Table:
     """Join two blocks of a group, or one with itself. A link to a set counts once for each of its copies."""
     ids, sizes, copies, block = (cell[name].to_numpy() for name in ("set_id", "n_shingles", "copies", "block"))
     stored, probing = (np.flatnonzero(block == cell[side][0].as_py()) for side in ("tree", "probing"))
     tokens, bounds = from_binary(cell["tokens"], np.uint64)
     universe, numbers = np.unique(tokens, return_inverse=True)
     sets = np.split(numbers, bounds[1:-1])
-    may_open = np.zeros(len(universe), bool)
+    may_open = np.full(len(universe), not once)
     may_open[np.searchsorted(universe, cell["entries"].combine_chunks().flatten().to_numpy().view(np.uint64))] = True
 
     roots, links = ids.copy(), np.zeros_like(ids)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meteospark.execution import materialize_as_table
 from meteospark.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, unique_texts
 from meteospark.llm.decontamination import find_contamination
-from meteospark.llm.jaccard_join import JoinSettings, jaccard_join
+from meteospark.llm.jaccard_join import JoinSettings, near_duplicates
 from meteospark.llm.labelled import is_held_out
 from meteospark.llm.packing import PackingSettings, cut_documents, pack_pieces
 from meteospark.llm.quality import QualityModel, fit_quality
@@ -80,7 +80,7 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked where 4-word shingles have a Jaccard similarity of 0.85."""
-    return jaccard_join(read_table(spark, data_dir, DOCUMENTS), JoinSettings(shingle_words=4, min_similarity=0.85))
+    return near_duplicates(read_table(spark, data_dir, DOCUMENTS), JoinSettings(shingle_words=4, min_similarity=0.85))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

@@ -29,11 +29,12 @@ _HALF, _BYTE, _TOP_BYTE = np.array([32, 8, 56], np.uint64)
 
 
 def ordered_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """For each document ``doc_id``, ``n_shingles``, a ``digest`` of its set, ``tokens`` and ``prefix``.
+    """For each ``doc_id``: ``n_shingles``, ``n_own``, the set's ``digest``, ``tokens``, ``prefix``, ``typicality``.
 
     A token is a shingle's frequency level followed by its hash, so tokens sort in the global order. ``tokens``
-    leaves out the shingles that no other document has. Two sets that reach the ``threshold`` share a token of
-    their prefixes. Both columns are null for a document with too many shingles of its own to reach it at all.
+    leaves out the ``n_own`` shingles that no other document has. Two sets that reach the ``threshold`` share a
+    token of their prefixes; both columns are null for a document with too many own shingles to reach it at all.
+    ``typicality`` is the mean level, which in a family of near copies is highest for the least changed ones.
     """
     size = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0] or 0
     parts = max(math.ceil(size / _CHUNK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
@@ -44,7 +45,7 @@ def ordered_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> D
     levels = counts.groupBy("bucket").applyInArrow(_add_up, "chunk long, bucket long, levels binary")
     return chunks.cogroup(levels.groupBy("chunk")).applyInArrow(
         lambda docs, replies: steps.order(docs, replies),
-        "doc_id long, n_shingles long, digest binary, tokens binary, prefix array<long>",
+        "doc_id long, n_shingles long, n_own long, digest binary, tokens binary, prefix array<long>, typicality double",
     )
 
 
@@ -95,15 +96,18 @@ class _Steps:
             {
                 "doc_id": docs["doc_id"],
                 "n_shingles": sizes,
+                "n_own": own,
                 "digest": pa.array(digests, pa.binary()),
                 "tokens": pa.array(shared, pa.binary()),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                "typicality": np.diff(bounds_of(levels)[bounds]) / np.maximum(sizes, 1),
             }
         )
 
     def _sets(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.ascii_lower(docs["text"])
-        shingles, bounds = zip(*(Words.split(texts[rows]).shingle_sets(self.shingle_words) for rows in text_slices(texts)))
+        slices = (Words.split(texts[rows]).shingle_sets(self.shingle_words) for rows in text_slices(texts))
+        shingles, bounds = zip(*slices)
         return np.concatenate(shingles), bounds_of(np.concatenate(list(map(np.diff, bounds))))
 
     def _keys(self, shingles: np.ndarray) -> np.ndarray:

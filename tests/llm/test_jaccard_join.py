@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meteospark.execution import small_table
+from meteospark.llm import jaccard_join as join_module
 from meteospark.llm.components import connected_components
-from meteospark.llm.jaccard_join import JoinSettings, jaccard_join, remove_near_duplicates
+from meteospark.llm.jaccard_join import JoinSettings, jaccard_join, near_duplicates, remove_near_duplicates
 from meteospark.llm.prefix_tree import PrefixTree, Probes
+from meteospark.llm.set_groups import Blocking, remaining_cells
 from tests.llm.corpora import Document, documents, edited, odd_documents, prose, shingles, texts_by_id, unique, words_of
 from tests.support import AS_IF_LARGE, spark_settings
 
@@ -66,19 +68,35 @@ def test_the_join_equals_brute_force_on_families_and_odd_rows(spark):
 def test_a_hot_family_cut_into_blocks_loses_and_doubles_no_link(spark):
     rows = families(random.Random(5))
     with spark_settings(spark, AS_IF_LARGE):
-        result = jaccard_join(documents(spark, rows), JoinSettings(block_sets=4)).collect()
+        result = jaccard_join(documents(spark, rows), JoinSettings(blocking=Blocking(4))).collect()
     assert sorted(map(tuple, result)) == join_by_brute_force(rows, 5, Fraction(4, 5))
 
 
 def test_removal_keeps_the_smallest_id_of_each_component(spark):
     rows = families(random.Random(6))
-    kept = texts_by_id(remove_near_duplicates(documents(spark, rows), JoinSettings(block_sets=4)))
+    kept = texts_by_id(remove_near_duplicates(documents(spark, rows), JoinSettings(blocking=Blocking(2, pivots=1))))
     assert set(kept) == {component for _, _, component, _ in join_by_brute_force(rows, 5, Fraction(4, 5))}
 
 
+def test_a_large_family_is_connected_without_comparing_its_blocks_with_each_other(spark, monkeypatch):
+    """Every copy is similar to the original, which has the largest id, but hardly any two copies are."""
+    rng, compared = random.Random(18), []
+    original = prose(rng, 100)
+    rows = list(enumerate([*(edited(rng, original, 2) for _ in range(3_000)), original]))
+
+    def count_cells(*arguments):
+        cells = remaining_cells(*arguments)
+        compared.append(cells.count())
+        return cells
+
+    monkeypatch.setattr(join_module, "remaining_cells", count_cells)
+    assert {row.component_id for row in near_duplicates(documents(spark, rows)).collect()} == {0}
+    assert compared == [0]
+
+
 def test_a_pair_right_on_the_threshold_links(spark):
     rows = [(size, " ".join(f"{name}{n}" for n in range(size))) for name, size in zip("aabb", (17, 20, 33, 39))]
-    result = jaccard_join(documents(spark, rows), JoinSettings(1, 0.85)).select("doc_id", "component_id")
+    result = near_duplicates(documents(spark, rows), JoinSettings(1, 0.85)).select("doc_id", "component_id")
     assert dict(result.collect()) == {17: 17, 20: 17, 33: 33, 39: 39}
 
 
