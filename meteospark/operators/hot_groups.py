@@ -27,13 +27,16 @@ class Groups:
     hot_rows: int = 0
 
     def hot_pieces(self, order: Sequence[Column | str]) -> DataFrame:
-        """The hot rows with a ``PIECE`` number that never falls along ``order`` within a group.
+        return cut_into_pieces(self.hot, self.keys, order, self.hot_rows)
 
-        Spark draws the borders from a sample, so the result is stored: all readers see the same pieces.
-        """
-        pieces = piece_count(self.hot.sparkSession, self.hot_rows)
-        ranged = self.hot.repartitionByRange(pieces, *self.keys, *order)
-        return materialize(ranged.withColumn(PIECE, F.spark_partition_id()))
+
+def cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Give ``count`` rows a ``PIECE`` number that never falls along ``order`` within a group.
+
+    Spark draws the borders from a sample, so the result is stored: all readers see the same pieces.
+    """
+    ranged = rows.repartitionByRange(piece_count(rows.sparkSession, count), *keys, *order)
+    return materialize(ranged.withColumn(PIECE, F.spark_partition_id()))
 
 
 def piece_count(spark: SparkSession, rows: int) -> int:

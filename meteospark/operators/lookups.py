@@ -8,9 +8,9 @@ which the rows of each hot group are dealt out to several tasks, and its figures
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
@@ -117,7 +117,7 @@ class Lookup:
         self._sizes = stored.select(*keys, GROUP_ROWS) if GROUP_ROWS in stored.columns else None
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows``, on the left, to the figures: ``left``, ``inner`` or ``left_semi``."""
+        """Join ``rows``, on the left, to the figures: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self._is_small:
             return rows.join(F.broadcast(self.figures), self.keys, how)
         return salted_join(rows, self.figures, self.keys, how, self._sizes)
@@ -133,3 +133,13 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_other_{index}" for index, key in enumerate(keys)}
     equal = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+
+
+def covering_ranges(rows: DataFrame, id_column: str, count: int = 32) -> Column:
+    """A condition that holds for all ids of ``rows``, as at most ``count`` ranges, by which a scan can skip data."""
+    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.expr(f"(CAST({quoted(id_column)} AS DECIMAL(20)) - {lowest}) div {(highest - lowest) // count + 1}")
+    ranges = rows.where(all_present(id_column)).groupBy(stretch).agg(F.min(id_column), F.max(id_column)).collect()
+    return reduce(or_, (F.col(id_column).between(low, high) for _, low, high in ranges))

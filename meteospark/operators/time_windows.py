@@ -1,8 +1,8 @@
 """Features that look back a span of clock time in a series.
 
 Rows of a series with the same time get the same features. A hot series is therefore first reduced to
-one row per instant, worked on in blocks of time, and joined back to its rows. A task then sees the
-instants of two blocks: at most 172,800 for blocks of a day and times given to the second.
+one row per instant. The instants are cut into pieces of bounded size, each piece gets one row that sums
+up what it needs of the others, and the results are joined back to the rows.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from meteospark.execution import materialize
 from meteospark.functions.times import MICROS_PER_HOUR, clock_micros
-from meteospark.operators.hot_groups import separate_hot_groups
+from meteospark.operators.hot_groups import PIECE, cut_into_pieces, separate_hot_groups
 from meteospark.operators.lookups import GROUP_ROWS, attach
 
 _INSTANT = "_instant"
 _BLOCK = "_block"
 
+# The two parts of a trailing span: whether its items are of the block itself, and the order in which it grows.
+_SIDES = {"start": (True, F.asc_nulls_first), "end": (False, F.desc_nulls_first)}
+
 
 def _block_of(span: int) -> Column:
     return F.expr(f"({_INSTANT} - pmod({_INSTANT}, {span}L)) div {span}L")
@@ -35,49 +38,48 @@ def with_time_lags(
 
     Among rows with equal times, the highest ``tie_break`` that has a value wins.
     """
-    names = {(name, lag): f"{name}_lag_{lag}h" for name in columns for lag in hours}
-
-    def latest_value(name: str, recency: Column) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), recency))
-
-    def lags(partition: Sequence[str], recency: Column) -> dict[str, Column]:
-        series = Window.partitionBy(*partition).orderBy(_INSTANT)
-        known = {lag: series.rangeBetween(Window.unboundedPreceding, -lag * MICROS_PER_HOUR) for lag in hours}
-        return {alias: latest_value(name, recency).over(known[lag]) for (name, lag), alias in names.items()}
-
     groups = separate_hot_groups(rows.withColumn(_INSTANT, clock_micros(F.col(time))), keys)
-    result = groups.ordinary.withColumns(lags(keys, F.struct(_INSTANT, tie_break)))
+    series, recency = Window.partitionBy(*keys).orderBy(_INSTANT), F.struct(_INSTANT, tie_break)
+    known = {lag: series.rangeBetween(Window.unboundedPreceding, -lag * MICROS_PER_HOUR) for lag in hours}
+    result = groups.ordinary.withColumns(
+        {f"{name}_lag_{lag}h": _latest_value(name, recency).over(known[lag]) for name in columns for lag in hours}
+    )
     if groups.hot is not None:
-        span = max(hours) * MICROS_PER_HOUR
-        instants = materialize(
-            groups.hot.groupBy(*keys, _INSTANT)
-            .agg(
-                F.count("*").alias(GROUP_ROWS), *(latest_value(name, F.col(tie_break)).alias(name) for name in columns)
-            )
-            .withColumn(_BLOCK, _block_of(span))
-        )
-        block_ends = instants.groupBy(*keys, _BLOCK).agg(
-            *(latest_value(name, F.col(_INSTANT)).alias(name) for name in columns)
-        )
-        # Each block sees its own instants, those of the block before, and one row for all older ones.
-        older = Window.partitionBy(*keys).orderBy(_BLOCK).rangeBetween(Window.unboundedPreceding, -2)
-        history = block_ends.select(
-            *keys,
-            _BLOCK,
-            ((F.col(_BLOCK) - 1) * span - 1).alias(_INSTANT),
-            *(F.last(name, ignorenulls=True).over(older).alias(name) for name in columns),
-        )
-        looked_up = (
-            instants.unionByName(instants.withColumn(_BLOCK, F.col(_BLOCK) + 1))
-            .unionByName(history, allowMissingColumns=True)
-            .withColumns(lags([*keys, _BLOCK], F.col(_INSTANT)))
-            .where(F.col(_BLOCK) == _block_of(span))
-            .select(*keys, _INSTANT, GROUP_ROWS, *names.values())
-        )
+        latest = (_latest_value(name, F.col(tie_break)).alias(name) for name in columns)
+        instants = materialize(groups.hot.groupBy(*keys, _INSTANT).agg(F.count("*").alias(GROUP_ROWS), *latest))
+        looked_up = _lags_in_pieces(instants, keys, columns, hours)
         result = result.unionByName(attach(groups.hot, looked_up, [*keys, _INSTANT]))
     return result.drop(_INSTANT)
 
 
+def _latest_value(name: str, recency: Column) -> Column:
+    return F.max_by(name, F.when(F.col(name).isNotNull(), recency))
+
+
+def _lags_in_pieces(
+    instants: DataFrame, keys: Sequence[str], columns: Sequence[str], hours: Sequence[int]
+) -> DataFrame:
+    """Put a probe for each instant and lag among the instants, at the time that it asks about, and fill it forward."""
+    is_probe = F.col("_lag").isNotNull()
+    events = instants.withColumn("_lag", F.explode(F.lit([None, *hours]))).withColumns(
+        {
+            "_at": F.expr(f"{_INSTANT} - coalesce(_lag, 0) * {MICROS_PER_HOUR}L"),
+            **{name: F.when(~is_probe, F.col(name)) for name in columns},
+        }
+    )
+    pieces = cut_into_pieces(events, keys, ["_at"], instants.count() * (len(hours) + 1))
+    ends = pieces.groupBy(*keys, PIECE).agg(*(_latest_value(name, F.col("_at")).alias(name) for name in columns))
+
+    def filled(frame: WindowSpec) -> dict[str, Column]:
+        return {name: F.last(name, ignorenulls=True).over(frame) for name in columns}
+
+    earlier_pieces = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    with_history = pieces.unionByName(ends.withColumns(filled(earlier_pieces)), allowMissingColumns=True)
+    probes = with_history.withColumns(filled(Window.partitionBy(*keys, PIECE).orderBy("_at"))).where(is_probe)
+    answers = {f"{name}_lag_{lag}h": F.when(F.col("_lag") == lag, F.col(name)) for name in columns for lag in hours}
+    return probes.groupBy(*keys, _INSTANT, GROUP_ROWS).agg(*(F.max(one).alias(name) for name, one in answers.items()))
+
+
 def with_trailing_stats(
     rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], hours: int
 ) -> DataFrame:
@@ -102,7 +104,9 @@ def with_trailing_stats(
                 for name, alias in zip(columns, moments)
             ),
         )
-        figures = _trailing(instants, keys, columns, hours).drop(*moments).withColumnRenamed("_rows", GROUP_ROWS)
+        instants = materialize(instants)
+        figures = _trailing(instants, keys, columns, hours, hot_items=instants.count())
+        figures = figures.drop(*moments).withColumnRenamed("_rows", GROUP_ROWS)
         result = result.unionByName(attach(groups.hot, figures, [*keys, _INSTANT]))
     return result.drop(_INSTANT)
 
@@ -112,30 +116,51 @@ def _moments(count: Column, mean: Column, squares: Column) -> Column:
     return F.struct(count.alias("n"), mean.alias("mean"), squares.alias("squares"))
 
 
-def _trailing(items: DataFrame, keys: Sequence[str], columns: Sequence[str], hours: int) -> DataFrame:
+def _trailing(
+    items: DataFrame, keys: Sequence[str], columns: Sequence[str], hours: int, hot_items: int | None = None
+) -> DataFrame:
     """Pool the moments of all items in each item's trailing span.
 
     Spark recomputes a sliding frame for every row, which is quadratic in dense series. With time cut
     into blocks as long as the span, a span is the end of one block plus the start of the next: two
-    frames that only grow, and cost one step per row.
+    frames that only grow, and cost one step per row. Given the number of ``hot_items``, blocks are cut further.
     """
     span = hours * MICROS_PER_HOUR
-    block = Window.partitionBy(*keys, _BLOCK)
-    frames = {
-        "start": (F.col("_own"), block.orderBy(F.asc("_offset"))),
-        "end": (~F.col("_own"), block.orderBy(F.desc("_offset"))),
-    }
     doubled = items.withColumn("_own", F.explode(F.lit([True, False]))).withColumns(
         {_BLOCK: _block_of(span) + (~F.col("_own")).cast("long"), "_offset": F.pmod(_INSTANT, F.lit(span))}
     )
-    for side, (member, frame) in frames.items():
-        doubled = _pool_frame(doubled, side, member, frame, columns)
+    partition = [*keys, _BLOCK]
+    if hot_items is not None:
+        pieces = cut_into_pieces(doubled, partition, ["_offset"], 2 * hot_items)
+        doubled = _with_other_pieces(pieces, partition, columns)
+        partition.append(PIECE)
+    for side, (is_own, direction) in _SIDES.items():
+        frame = Window.partitionBy(*partition).orderBy(direction("_offset"))
+        doubled = _pool_frame(doubled, side, F.col("_own") == is_own, frame, columns)
 
     figures = [F.expr("_start_rows + coalesce(_end_rows, 0)").alias("window_rows")]
     for name in columns:
         mean, deviation = _pool_pair(f"_start_{name}", f"_end_{name}")
         figures += [mean.alias(f"{name}_roll_mean_{hours}h"), deviation.alias(f"{name}_roll_std_{hours}h")]
-    return doubled.where("_own").select(*items.columns, *figures)
+    return doubled.where(f"_own AND {_INSTANT} IS NOT NULL").select(*items.columns, *figures)
+
+
+def _with_other_pieces(pieces: DataFrame, block: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Give each piece, for each side, one item that pools the pieces before it. Having no offset, it comes first."""
+
+    def pooled(items: DataFrame, side: str, frame: WindowSpec) -> DataFrame:
+        is_own = F.lit(_SIDES[side][0])
+        moments = (F.col(f"_{side}_{name}").alias(f"_moments_{name}") for name in columns)
+        sums = _pool_frame(items, side, F.col("_own") == is_own, frame, columns)
+        return sums.select(*block, PIECE, is_own.alias("_own"), F.col(f"_{side}_rows").alias("_rows"), *moments)
+
+    result = pieces
+    for side, (_, direction) in _SIDES.items():
+        totals = pooled(pieces, side, Window.partitionBy(*block, PIECE)).dropDuplicates([*block, PIECE])
+        in_order = Window.partitionBy(*block).orderBy(direction(PIECE))
+        handed_on = pooled(totals, side, in_order).withColumn(PIECE, F.lead(PIECE).over(in_order))
+        result = result.unionByName(handed_on.where(F.col(PIECE).isNotNull()), allowMissingColumns=True)
+    return result
 
 
 def _pool_frame(
@@ -146,7 +171,7 @@ def _pool_frame(
     Distances are taken from the frame's first value, so that sums of squares do not cancel.
     """
     own = {name: F.when(member, F.col(f"_moments_{name}")) for name in columns}
-    pivots = {f"_pivot_{name}": F.first(own[name].mean, ignorenulls=True).over(frame) for name in columns}
+    pivots = {f"_pivot_{name}": F.first(F.when(one.n > 0, one.mean), True).over(frame) for name, one in own.items()}
     sums = {f"_{side}_rows": F.sum(F.when(member, F.col("_rows"))).over(frame)}
     pooled = {}
     for name in columns:

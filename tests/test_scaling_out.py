@@ -5,15 +5,18 @@ import io
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark import settings
 from meteospark.errors import ConfigurationError
 from meteospark.execution import shared_folder
-from meteospark.operators import lookups
-from meteospark.operators.lookups import attach
+from meteospark.operators import lookups, time_windows
+from meteospark.operators.hot_groups import PIECE, cut_into_pieces
+from meteospark.operators.lookups import attach, covering_ranges
 from meteospark.operators.ordering import BEFORE, POSITION, TOTAL, evenly_spaced_sample, number_rows, with_running_total
 from meteospark.operators.row_windows import with_row_features
 from meteospark.operators.time_windows import with_time_lags, with_trailing_stats
@@ -96,6 +99,42 @@ def test_a_dense_series_gets_exact_time_features_across_blocks(skewed):
     assert pooled.x_roll_std_2h.tolist() == pytest.approx([(363 * 364 / 12) ** 0.5] * len(pooled))
 
 
+def test_a_burst_of_distinct_instants_is_cut_by_rows(monkeypatch, spark, skewed):
+    """60,000 instants in one minute, and more exactly an hour later, whose spans end inside that minute."""
+    sizes = []
+
+    def cut_and_measure(*arguments) -> DataFrame:
+        pieces = cut_into_pieces(*arguments)
+        sizes.append(pieces.groupBy(PIECE).count().agg(F.max("count")).first()[0])
+        return pieces
+
+    monkeypatch.setattr(time_windows, "cut_into_pieces", cut_and_measure)
+    hour = 3_600_000_000
+    series = spark.range(60_500).selectExpr(
+        "id AS row_id",
+        "'Hub' AS place",
+        f"if(id < 60000, id * 1000, {hour} + (id - 60000) * 119500) AS micros",
+        "TIMESTAMP_NTZ'2024-01-01 00:59:30' + make_dt_interval(0, 0, 0, micros * 0.000001) AS time",
+        "if(id % 7000 < 2000, NULL, 1e6 + sin(id)) AS x",
+    )
+    lagged = with_time_lags(series, ["place"], "time", "row_id", ["x"], [1]).toPandas().sort_values("row_id")
+    pooled = with_trailing_stats(series, ["place"], "time", ["x"], 1).toPandas().sort_values("row_id")
+    assert len(sizes) == 2 and max(sizes) <= LIMIT
+
+    for row in [*range(0, 60_000, 997), *range(60_000, 60_500, 7)]:
+        start = lagged.micros.iloc[row] - hour
+        known, span = lagged.x[lagged.micros <= start].dropna(), lagged.x[lagged.micros.between(start, start + hour)]
+        assert_allclose(lagged.x_lag_1h.iloc[row], known.iloc[-1] if len(known) else np.nan, rtol=1e-15)
+        figures = pooled[["window_rows", "x_roll_mean_1h", "x_roll_std_1h"]].iloc[row]
+        assert_allclose(figures, [len(span), span.mean(), np.nan_to_num(span.std())], rtol=1e-9)
+
+
+def test_one_very_late_id_does_not_widen_the_ranges_that_a_batch_reads(spark):
+    batch = spark.range(99_000, 99_100).union(spark.range(5, 6))
+    assert spark.range(100_000).where(covering_ranges(batch, "id")).count() == 101
+    assert spark.range(10).where(covering_ranges(batch.limit(0), "id")).isEmpty()
+
+
 def test_an_evenly_spaced_sample_has_exactly_its_size(spark):
     rows = spark.range(1, 41).selectExpr("id AS total", "explode(sequence(1, id)) AS item")
     sample = evenly_spaced_sample(rows, ["total"], ["item"], 7).toPandas()
