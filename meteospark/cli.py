@@ -43,12 +43,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    job = jobs()[arguments.job]
+    job, output = jobs()[arguments.job], OutputFolder.for_job(spark, arguments.out_dir, arguments.job)
     keywords = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "out_dir" in inspect.signature(job).parameters:
         keywords["out_dir"] = arguments.out_dir
     result = job(spark, arguments.data_dir, **keywords)
-    return result if arguments.no_result else OutputFolder(spark, arguments.out_dir).write_table("result", result)
+    return result if arguments.no_result else output.write_table("result", result)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -23,3 +23,11 @@ class ForeignFolderError(MeteosparkError, FileExistsError):
 
 class ConfigurationError(MeteosparkError, RuntimeError):
     """The Spark session lacks a setting that the job needs."""
+
+
+class ChangedInputError(MeteosparkError, RuntimeError):
+    """Files that a stream has already taken in were changed or removed, so it cannot tell which rows are new."""
+
+
+class ConvergenceError(MeteosparkError, ArithmeticError):
+    """An iterative fit did not reach its tolerance."""

@@ -4,7 +4,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -40,6 +40,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, Any]) -> SparkSession:
+    """A session like ``spark`` but for ``conf``, so that other users of ``spark`` never see those settings."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **conf}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, for results that are read repeatedly."""
     shared_folder(frame.sparkSession)
@@ -47,7 +57,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, for results that feed back into themselves in a loop.
+    """Like ``materialize``, for results that are read by column or feed back into themselves in a loop.
 
     A checkpoint keeps the planner's size estimate, which every join multiplies, until after some twenty
     steps planning takes longer than the work. A written table starts again from its true size.

@@ -1,14 +1,14 @@
 """Which rows of the feature table a batch of new readings changes.
 
 A new reading changes its own row, the lags of the next two readings of its location, and the baseline
-of all readings of its country at the same time. None of those lies before the earliest new reading, so
-of the history before that only each location's last two readings are needed.
+of all readings of its country at the same time. So only the locations of those readings are worked on, each from
+its own earliest such time, and of its history before that only the last two readings are needed.
 """
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from meteospark.execution import materialize, run_concurrently
+from meteospark.execution import materialize
 from meteospark.functions.values import null_count
 from meteospark.operators.features import (
     LOOKBACK,
@@ -19,12 +19,24 @@ from meteospark.operators.features import (
     with_feature_names,
     with_row_local_features,
 )
-from meteospark.operators.lookups import Lookup
+from meteospark.operators.lookups import GROUP_ROWS, attach
 from meteospark.operators.ordering import last_rows
 from meteospark.operators.row_windows import with_row_features
 from meteospark.sources.schemas import FEATURE_COLUMNS, LAGGED
 
 _ORDER = ["datetime", "obs_id"]
+_INSTANT = ["country", "datetime"]
+
+
+def affected_series(named: DataFrame) -> DataFrame:
+    """The series with a reading that is ``_new``, or ``_rebased`` by sharing country and time with a new one.
+
+    ``_recent`` marks the readings from the first of those on, whose features may change.
+    """
+    instants = named.where("_new").select(*_INSTANT, F.lit(True).alias("_rebased")).distinct()
+    marked = attach(in_series(named), instants, _INSTANT)
+    starts = marked.where("_new OR _rebased").groupBy(*SERIES_KEY).agg(F.min("datetime").alias("_from"))
+    return attach(marked, starts, SERIES_KEY, "inner").withColumn("_recent", F.col("datetime") >= F.col("_from"))
 
 
 def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
@@ -34,23 +46,15 @@ def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
     ``remove`` for an earlier reading whose lags now have a gap.
     """
     named = with_feature_names(readings.withColumns({"_new": is_new, "_gaps": null_count(readings.columns)}))
-    earliest = named.where(is_new).agg(F.min("datetime").cast("string")).first()[0]
-    is_recent = F.col("datetime") >= F.lit(earliest).cast("timestamp_ntz")
+    affected = affected_series(named)
 
     def features(window: WindowSpec) -> dict[str, Column]:
         return series_features(window) | {"_near_new": F.max("_new").over(window.rowsBetween(-LOOKBACK, 0))}
 
-    def recent_series() -> DataFrame:
-        history = in_series(named).where(~is_recent).select(*SERIES_KEY, *_ORDER, *LAGGED, "_new")
-        lead_in = materialize(last_rows(history, SERIES_KEY, _ORDER, LOOKBACK))
-        rows = in_series(named).where(is_recent).unionByName(lead_in, allowMissingColumns=True)
-        return with_row_features(rows, SERIES_KEY, _ORDER, LOOKBACK, features)
-
-    def recent_baselines() -> Lookup:
-        figures = country_baselines(named.where(is_recent), "datetime", F.max("_new").alias("_rebased"))
-        return Lookup(figures, ["country", "datetime"])
-
-    series, baselines = run_concurrently(readings.sparkSession, recent_series, recent_baselines)
+    history = affected.where("NOT _recent").select(*SERIES_KEY, *_ORDER, *LAGGED, "_new")
+    lead_in = materialize(last_rows(history, SERIES_KEY, _ORDER, LOOKBACK))
+    rows = affected.where("_recent").unionByName(lead_in, allowMissingColumns=True)
+    series = with_row_features(rows, SERIES_KEY, _ORDER, LOOKBACK, features)
     lag_gaps = null_count(name for name in series.columns if "_lag_" in name)
     series, complete = series.withColumn("_complete", F.col("_gaps") + lag_gaps == 0), F.col("_complete")
     change = (
@@ -58,5 +62,7 @@ def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
         .when(F.col("_near_new"), F.when(complete, "upsert").otherwise("remove"))
         .when(F.col("_rebased") & complete, "upsert")
     )
-    changed = baselines.join_to(series).withColumn("change", change).where("change IS NOT NULL")
-    return with_row_local_features(changed).selectExpr("obs_id", *FEATURE_COLUMNS, "change")
+    changed = materialize(series.withColumn("change", change).where("change IS NOT NULL"))
+    simultaneous = attach(named, changed.select(*_INSTANT).distinct(), _INSTANT, "left_semi")
+    based = attach(changed, country_baselines(simultaneous, "datetime").drop(GROUP_ROWS), _INSTANT)
+    return with_row_local_features(based).selectExpr("obs_id", *FEATURE_COLUMNS, "change")

@@ -18,7 +18,13 @@ TARGET_FIELDS = {
 }
 PARAMETER_OBJECTS = ("best_params", "best_parameters")
 
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+# JSON allows a key to be repeated, and the last value counts. Spark needs this setting to accept that.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# To be read as written, a number is turned into a string that starts with a character which no text uses.
+_MARK = "﷐"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_MARKED_NUMBER = f'^{_MARK}|"{_MARK}([^"]*)"'
 
 
 def _json_type(document: Column, path: str) -> Column:
@@ -36,20 +42,25 @@ def _parameters(as_text: Column, path: str) -> Column:
     given = F.coalesce(
         *(F.try_variant_get(as_text, f"{path}.{name}", "map<string,string>") for name in PARAMETER_OBJECTS)
     )
-    entries = F.transform(
-        F.map_entries(given),
-        lambda entry: F.array(F.regexp_replace(entry.key, "(?s)^.*__", ""), F.coalesce(entry.value, F.lit("null"))),
-    )
+
+    def name_and_value(entry: Column) -> Column:
+        value = F.coalesce(F.regexp_replace(entry.value, _MARKED_NUMBER, "$1"), F.lit("null"))
+        return F.array(F.regexp_replace(entry.key, "(?s)^.*__", ""), value)
+
+    entries = F.transform(F.map_entries(given), name_and_value)
     return F.array_join(F.transform(F.sort_array(entries), lambda entry: F.array_join(entry, "=")), ",")
 
 
 def parse_records(files: DataFrame) -> DataFrame:
-    """Add ``model_type``, the row counts and the array ``targets``, or the ``reason`` why a body has none."""
+    """Add ``model_type``, the row counts and the array ``targets``, or the ``reason`` why a body has none.
+
+    The session needs the ``PARSER_SETTINGS``.
+    """
     # Spark's parser stops after the first JSON value. A marker that the body cannot hold is put behind
     # it, and only if that is reached was the whole body one value.
     marker = F.md5("body")
     wrapped = F.concat(F.lit("["), "body", F.lit(',"'), marker, F.lit('"]'))
-    numbers_as_written = F.regexp_replace("body", _STRING_OR_NUMBER, '"$1$2"')
+    numbers_as_written = F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_MARK}$2"')
     parsed = files.withColumns({"_json": F.try_parse_json(wrapped), "_text": F.try_parse_json(numbers_as_written)})
 
     document = F.col("_json")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.execution import run_concurrently
+from meteospark.execution import materialize, run_concurrently
 from meteospark.operators import scoring, serving
 from meteospark.plans.evaluation import read_log_and_readings
 from meteospark.sources.output import OutputFolder
@@ -17,7 +17,7 @@ def dashboard_daily_potential(
     readings that the archive lacks as ``orphan_predictions``.
     """
     log, readings = read_log_and_readings(spark, data_dir)
-    matched = scoring.newest_predictions(log).join(readings, "obs_id")
+    matched = materialize(scoring.newest_predictions(log)).join(readings, "obs_id")
     performance = scoring.error_metrics(scoring.by_target(matched, ["model_name"]), ["model_name", "target"])
     output = OutputFolder.for_job(spark, out_dir, "dashboard_daily_potential")
     potential, *_ = run_concurrently(

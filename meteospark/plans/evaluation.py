@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.execution import materialize, run_concurrently
+from meteospark.execution import materialize, run_concurrently, session_with
 from meteospark.functions.power import TARGETS
 from meteospark.functions.values import all_present
 from meteospark.operators import run_records, scoring
@@ -72,6 +72,7 @@ def best_model_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``metrics_files``, or without one the records of the runs in the folder's subfolders."""
+    spark = session_with(spark, run_records.PARSER_SETTINGS)
     if locate(spark, data_dir, METRICS_FILES) is None and (runs := find_runs(spark, data_dir)):
         records = read_runs(spark, runs)
     else:

@@ -10,7 +10,7 @@ from meteospark.operators.features import HOUR_LAGS, LOOKBACK, SERIES_KEY
 from meteospark.operators.row_windows import with_row_features
 from meteospark.operators.time_windows import with_time_lags, with_trailing_stats
 from meteospark.sources import files
-from meteospark.sources.keyed_table import KeyedTable
+from meteospark.sources.keyed_table import KeyedTable, by_id_range
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import LAGGED, SMOOTHED, WEATHER_FEATURES, WEATHER_OBS
 from meteospark.sources.tables import read_table
@@ -99,7 +99,7 @@ def refresh_features(
     """
     archive = read_table(spark, data_dir, WEATHER_OBS)
     output = OutputFolder.for_job(spark, out_dir, "refresh_features")
-    table = KeyedTable(spark, output.path(WEATHER_FEATURES.name), ["obs_id"])
+    table = KeyedTable(spark, output.path(WEATHER_FEATURES.name), ["obs_id"], partition=by_id_range("obs_id"))
     ends = _batch_ends(archive, output.path("batches"), batches)
 
     for number, end in enumerate(ends):

@@ -10,7 +10,7 @@ from meteospark.operators.lookups import broadcast_if_small
 from meteospark.operators.ordering import latest_per_key
 from meteospark.sources import files
 from meteospark.sources.csv_files import read_csv, read_lines
-from meteospark.sources.keyed_table import KeyedTable
+from meteospark.sources.keyed_table import KeyedTable, by_month
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import CSV_LINES, READING_KEY, WEATHER_COLUMNS, WEATHER_FEED, WEATHER_OBS
 from meteospark.sources.tables import find_tables, locate, read_table
@@ -61,23 +61,36 @@ def export_weather_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_csv(spark, path, WEATHER_OBS)
 
 
+def _merge_observations(archive: KeyedTable, observations: DataFrame) -> None:
+    """Add new and corrected observations. One that the feed has inserted keeps its values, but counts as updated."""
+    rows = latest_per_key(identified(observations), READING_KEY, "obs_id")
+    columns = [*WEATHER_COLUMNS, "obs_id AS source_id", "'kept' AS outcome"]
+    if archive.version is None:
+        archive.upsert(rows.selectExpr(*columns))
+        return
+    key, stored = list(READING_KEY), archive.read()
+    matched = rows.join(stored.select(*key, "source_id", "outcome"), key, "left")
+    newer = matched.where("outcome IS NULL OR outcome = 'kept' AND obs_id > source_id").selectExpr(*columns)
+    confirmed = stored.where("outcome = 'inserted'").join(observations, key, "left_semi")
+    archive.upsert(newer.unionByName(confirmed.withColumn("outcome", F.lit("updated"))))
+
+
 def upsert_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new and corrected feed messages into the stored archive, one current row per reading.
 
-    The first run stores ``weather_obs`` as the keyed table ``archive``. Every run then writes only the
-    readings for which the feed has something newer. ``outcome`` says where each row comes from:
-    ``kept`` from the archive, ``updated`` by the feed or ``inserted`` by it.
+    The first run stores ``weather_obs`` as the keyed table ``archive``. Every run then writes only the readings
+    for which the feed, or a changed ``weather_obs``, has something newer. ``outcome`` says where each row comes
+    from: ``kept`` from the archive, ``updated`` by the feed or ``inserted`` by it.
     """
-    find_tables(spark, data_dir, WEATHER_OBS, WEATHER_FEED)
+    observations_path, _ = find_tables(spark, data_dir, WEATHER_OBS, WEATHER_FEED)
     observations = read_table(spark, data_dir, WEATHER_OBS, spread=True)
     feed = read_table(spark, data_dir, WEATHER_FEED)
     output = OutputFolder.for_job(spark, out_dir, "upsert_feed")
-    archive = KeyedTable(spark, output.path("archive"), READING_KEY)
+    archive = KeyedTable(spark, output.path("archive"), READING_KEY, partition=by_month("last_updated"))
 
     def store_archive() -> None:
-        if archive.version is None:
-            rows = latest_per_key(identified(observations), READING_KEY, "obs_id")
-            archive.upsert(rows.selectExpr(*WEATHER_COLUMNS, "obs_id AS source_id", "'kept' AS outcome"))
+        inputs = files.fingerprint(spark, observations_path)
+        output.run_stage("observations", lambda _: _merge_observations(archive, observations), inputs=inputs)
 
     messages, *_ = run_concurrently(
         spark,

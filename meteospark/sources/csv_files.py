@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from meteospark.execution import materialize
@@ -20,6 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_STRICT = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -43,23 +45,36 @@ def _with_place_in_file(scanned: DataFrame) -> DataFrame:
     return materialize(scanned.withColumns(place))
 
 
+def _layout(spark: SparkSession, path: str, table: Table) -> tuple[StructType, list[str]]:
+    """The files' columns with their declared types, and the table's names for them."""
+    headers = spark.read.options(**_STRICT).csv(path).columns
+    own_names = {header: name for name, header in AIR_QUALITY_HEADERS.items()}
+    names = [own_names.get(header, header) for header in headers]
+    fields = [StructField(header, table.columns.get(name, TEXT)) for header, name in zip(headers, names)]
+    return StructType(fields), names
+
+
+def stream_csv(spark: SparkSession, reader: DataStreamReader, path: str, table: Table) -> DataFrame:
+    """Stream CSV files as ``read_csv`` reads them, but without numbering their rows."""
+    schema, names = _layout(spark, path, table)
+    return reader.schema(schema).options(**_STRICT).csv(path).toDF(*names)
+
+
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read CSV files that share one header, with the types that ``table`` declares.
 
     Columns come in the files' order, under the table's names; undeclared ones are text. A file with
     another header, or a field that does not fit its type, stops the read. Files without the table's
     id get their row positions as ids, so predictors and labels kept in two files pair up by order.
+    Unless some line ends inside quotes, a large file is read by many tasks.
     """
-    options = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    headers = spark.read.options(**options).csv(path).columns
-    own_names = {header: name for name, header in AIR_QUALITY_HEADERS.items()}
-    names = [own_names.get(header, header) for header in headers]
-    schema = StructType([StructField(header, table.columns.get(name, TEXT)) for header, name in zip(headers, names)])
-    rows = spark.read.schema(schema).options(**options).csv(path)
+    schema, names = _layout(spark, path, table)
+    open_lines = spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
+    rows = spark.read.schema(schema).options(**_STRICT).option("multiLine", not open_lines.isEmpty()).csv(path)
     if not table.id_column.endswith("_id") or table.stored_id(names):
         return rows.toDF(*names)
-    numbered, _ = number_rows(_with_place_in_file(rows), ["_file", "_read_order"])
-    return numbered.selectExpr(POSITION, *map(quoted, headers)).toDF(table.id_column, *names)
+    numbered, _ = number_rows(_with_place_in_file(rows), ["_file", "_block", "_read_order"])
+    return numbered.selectExpr(POSITION, *map(quoted, schema.names)).toDF(table.id_column, *names)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

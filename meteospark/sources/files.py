@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -38,6 +38,18 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the files at or under a path whose names match a glob."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(path).select("path", "length", "modificationTime")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file at or under ``path`` is added, removed or rewritten."""
+    count, mixed = list_files(spark, path).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    return f"{count} files, hash {mixed}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -1,13 +1,14 @@
 """A Parquet table with a key, which takes upserts without being rewritten.
 
-Each write is a new folder of changed rows, and counts only once its marker file is there. So a stopped
-write leaves the table as it was, and a batch that is applied twice is skipped. Reading scans the last
-snapshot and the changes since, and drops the rows that a change has replaced. No file is ever deleted
-here; ``superseded`` names what can go. A table has one writer at a time.
+Each write is a new folder of changed rows, and counts only once its marker file is there. So a stopped write
+leaves the table as it was, and a batch that is applied twice is skipped. The marker lists, for each partition, the
+folders that make it up: its first or its last snapshot, and the changes since. Reading drops the rows that a change
+has replaced. Reads by key and snapshots touch only the partitions concerned. No file is ever deleted here;
+``superseded`` names what can go. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +16,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meteospark.errors import MissingInputError
+from meteospark.execution import small_table
 from meteospark.sources import files
 
 _MARKER = "_committed.json"
-_FOLDER = re.compile(r"(\d{12})-(changes|snapshot)")
+_FOLDER = re.compile(r"\d{12}-(changes|snapshot)")
+_PART = "table_part"
+
+
+def by_month(time: str) -> str:
+    """A ``partition`` for tables whose key has a date or a time."""
+    return f"year({time}) * 100 + month({time})"
+
+
+def by_id_range(id_column: str) -> str:
+    """A ``partition`` of about a million consecutive ids."""
+    return f"shiftright({id_column}, 20)"
 
 
 @dataclass(frozen=True)
-class _Layer:
+class _State:
+    """What a marker says. ``parts`` has the folders of each partition, the oldest first."""
+
     version: int
-    is_snapshot: bool
-    path: str
+    schema: dict
+    parts: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per value of ``key``, whose columns must not be null.
 
-    Of two rows with one key the later write wins, unless it is lower in the ``precedence`` columns.
-    After ``max_changes`` writes a new snapshot is made, which keeps reads short.
+    Of two rows with one key the later write wins, unless it is lower in the ``precedence`` columns. ``partition``
+    is an SQL expression over the key, and must be the same for all writes. A partition that has had
+    ``max_changes`` writes gets a new snapshot, which keeps reads short.
     """
 
     spark: SparkSession
@@ -41,12 +57,13 @@ class KeyedTable:
     key: Sequence[str]
     precedence: Sequence[str] = ()
     max_changes: int = 16
+    partition: str | None = None
 
     @property
     def version(self) -> int | None:
         """The version of the last completed write; none before the first."""
-        layers = self._live_layers()
-        return layers[0].version if layers else None
+        state = self._state()
+        return state and state.version
 
     def has(self, version: int) -> bool:
         current = self.version
@@ -61,58 +78,73 @@ class KeyedTable:
 
         Versions must ascend, as the batch ids of a stream do. Without one, the next is taken.
         """
-        layers = self._live_layers()
-        following = layers[0].version + 1 if layers else 0
+        state = self._state()
+        following = state.version + 1 if state else 0
         version = following if version is None else version
         if version < following:
             return
-        self._commit(changes, version, "changes" if layers else "snapshot")
-        if len(layers) >= self.max_changes:
-            self._commit(self.read().withColumn("change", F.lit("insert")), version, "snapshot")
+        state = self._commit(changes, version, "changes" if state else "snapshot", state.parts if state else {})
+        short = {part: folders for part, folders in state.parts.items() if len(folders) <= self.max_changes}
+        if long := [part for part in state.parts if part not in short]:
+            self._commit(self._current(state, long).withColumn("change", F.lit("insert")), version, "snapshot", short)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, only those whose key is among them."""
-        layers, key = self._live_layers(), list(self.key)
-        if not layers:
+        state = self._state()
+        if state is None:
             raise MissingInputError(f"No table is stored at {self.root}")
-        schema = StructType.fromJson(files.read_json(self.spark, files.join_path(layers[-1].path, _MARKER)))
+        parts = list(state.parts)
+        if keys is not None and self.partition:
+            touched = {f"{_PART}={value}" for [value] in keys.selectExpr(self.partition).distinct().collect()}
+            parts = [part for part in parts if part in touched]
+        return self._current(state, parts, keys)
 
-        def scan(parts: list[_Layer]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+    def superseded(self) -> list[str]:
+        """The folders that later snapshots have made unnecessary."""
+        committed, state = list(self._committed()), self._state()
+        needed = {folder for folders in state.parts.values() for folder in folders} if state else set()
+        return [files.join_path(self.root, folder) for folder in reversed(committed[1:]) if folder not in needed]
+
+    def _current(self, state: _State, parts: list[str], keys: DataFrame | None = None) -> DataFrame:
+        key, schema = list(self.key), StructType.fromJson(state.schema)
+
+        def scan(layers: slice) -> DataFrame:
+            paths = [files.join_path(self.root, folder, part) for part in parts for folder in state.parts[part][layers]]
+            rows = self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
             return rows if keys is None else rows.join(keys, key, "left_semi")
 
-        current = scan(layers)
-        if len(layers) > 1:
+        current = scan(slice(None))
+        if any(len(state.parts[part]) > 1 for part in parts):
             rank = F.struct(*self.precedence, "_version")
-            rivals = scan(layers[:-1]).where("change != 'insert'")
+            rivals = scan(slice(1, None)).where("change != 'insert'")
             if self.precedence:
-                rivals = rivals.unionByName(scan(layers[-1:]).join(rivals, key, "left_semi"))
+                rivals = rivals.unionByName(scan(slice(1)).join(rivals, key, "left_semi"))
             winners = rivals.groupBy(*key).agg(F.max(rank).alias("_winner"))
             current = current.join(winners, key, "left").where(F.col("_winner").isNull() | (rank >= F.col("_winner")))
         columns = (name for name in schema.names if name not in ("change", "_version"))
         return current.where("change != 'remove'").selectExpr(*columns)
 
-    def superseded(self) -> list[str]:
-        """The folders that a later snapshot has made unnecessary."""
-        live, layers = self._live_layers(), self._layers()
-        return [layer.path for layer in layers[: layers.index(live[-1])]] if live else []
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = files.join_path(self.root, f"{version:012d}-{kind}")
-        stamped = rows.withColumn("_version", F.lit(version).cast("long"))
-        stamped.write.mode("overwrite").parquet(path)
-        files.publish_json(self.spark, files.join_path(path, _MARKER), stamped.schema.jsonValue())
-
-    def _layers(self) -> list[_Layer]:
-        matches = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.root)))
-        return [_Layer(int(m[1]), m[2] == "snapshot", files.join_path(self.root, m[0])) for m in matches]
-
-    def _live_layers(self) -> list[_Layer]:
-        """The completed folders, from the newest back to the last snapshot."""
-        live = []
-        for layer in reversed(self._layers()):
-            if files.exists(self.spark, files.join_path(layer.path, _MARKER)):
-                live.append(layer)
-                if layer.is_snapshot:
-                    break
-        return live
+    def _commit(self, rows: DataFrame, version: int, kind: str, kept: dict[str, list[str]]) -> _State:
+        """Write a folder, and add it to the ``kept`` folders of the partitions that it has rows for."""
+        folder = f"{version:012d}-{kind}"
+        path, stamped = files.join_path(self.root, folder), rows.withColumn("_version", F.lit(version).cast("long"))
+        if self.partition:
+            parted = stamped.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART)
+            parted.write.parquet(path, mode="overwrite", partitionBy=_PART)
+            written = [name for name in files.list_names(self.spark, path) if name.startswith(_PART)]
+        else:
+            stamped.write.parquet(path, mode="overwrite")
+            written = [""]
+        parts = kept | {part: [*kept.get(part, []), folder] for part in written}
+        state = _State(version, stamped.schema.jsonValue(), parts)
+        files.publish_json(self.spark, files.join_path(path, _MARKER), vars(state))
+        return state
+
+    def _committed(self) -> Iterator[str]:
+        """The names of the completed folders, the newest first."""
+        names = filter(_FOLDER.fullmatch, reversed(files.list_names(self.spark, self.root)))
+        return (name for name in names if files.exists(self.spark, files.join_path(self.root, name, _MARKER)))
+
+    def _state(self) -> _State | None:
+        newest = next(self._committed(), None)
+        return newest and _State(**files.read_json(self.spark, files.join_path(self.root, newest, _MARKER)))

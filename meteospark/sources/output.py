@@ -16,6 +16,8 @@ from meteospark.sources.csv_files import csv_writer
 log = logging.getLogger(__name__)
 
 _OWNED = "_meteospark_output"
+_OWNED_NOTE = "Jobs replace the tables, models and reports in this folder.\n"
+_ATTEMPT = "_last_attempt"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class OutputFolder:
         if not files.exists(spark, folder.path(_OWNED)):
             if files.list_names(spark, folder.root):
                 raise ForeignFolderError(f"{out_dir} is neither empty nor the output folder of an earlier job.")
-            folder.write_text(_OWNED, "Jobs replace the tables, models and reports in this folder.\n")
+            folder.write_text(_OWNED, _OWNED_NOTE)
         log.info("%s writes to %s", job, out_dir)
         return folder
 
@@ -71,11 +73,6 @@ class OutputFolder:
         """Add a micro-batch to a table as a partition of its own, which a replay of it replaces."""
         frame.write.mode("overwrite").parquet(self.path(f"{name}.parquet", f"batch_id={batch_id}"))
 
-    def read_batches(self, name: str, schema: str, before: int) -> DataFrame:
-        """The rows that the micro-batches ``before`` a given one have appended."""
-        rows = self.spark.read.schema(schema).parquet(self.path(f"{name}.parquet"))
-        return rows.where(f"batch_id < {before}").drop("batch_id")
-
     def write_json(self, name: str, document: Any) -> None:
         files.write_json(self.spark, self.path(f"{name}.json"), document)
 
@@ -85,20 +82,26 @@ class OutputFolder:
     def write_text(self, file_name: str, text: str) -> None:
         files.write_text(self.spark, self.path(file_name), text)
 
-    def run_stage(self, name: str, action: Callable[["OutputFolder"], Any], after: "Stage | None" = None) -> "Stage":
-        """Let ``action`` fill the subfolder ``name``, unless an earlier run has finished doing so.
+    def run_stage(
+        self, name: str, action: Callable[["OutputFolder"], Any], after: "Stage | None" = None, inputs: str = ""
+    ) -> "Stage":
+        """Let ``action`` fill the subfolder ``name``, unless the last attempt finished doing so from the same input.
 
-        The mark of a finished stage is set last and names the run of the stage that it came ``after``.
-        So a half-written stage is redone, and so is one whose input has been made anew since.
+        The mark of a finished attempt is set last. It names the run of the stage that it came ``after``, and holds
+        the description of any other ``inputs``. So a half-written stage is redone, and so is one with new input.
         """
-        folder = self.subfolder(name)
-        marker = folder.path(f"_finished_after_{after.run_id if after else 'start'}.json")
-        if files.exists(self.spark, marker):
-            log.info("Keeping the finished stage %s", folder.root)
-        else:
-            action(folder)
-            files.publish_json(self.spark, marker, {"run_id": uuid.uuid4().hex})
-        return Stage(folder, files.read_json(self.spark, marker)["run_id"])
+        folder, made_from = self.subfolder(name), {"after": after and after.run_id, "inputs": inputs}
+        if files.exists(self.spark, folder.path(_ATTEMPT)):
+            last = Stage(folder, files.read_text(self.spark, folder.path(_ATTEMPT)))
+            if files.exists(self.spark, last.marker) and files.read_json(self.spark, last.marker) == made_from:
+                log.info("Keeping the finished stage %s", folder.root)
+                return last
+        stage = Stage(folder, uuid.uuid4().hex)
+        folder.write_text(_ATTEMPT, stage.run_id)
+        folder.write_text(_OWNED, _OWNED_NOTE)
+        action(folder)
+        files.publish_json(self.spark, stage.marker, made_from)
+        return stage
 
     def _existing(self, name: str) -> str:
         if not files.exists(self.spark, self.path(name)):
@@ -112,3 +115,7 @@ class Stage:
 
     folder: OutputFolder
     run_id: str
+
+    @property
+    def marker(self) -> str:
+        return self.folder.path(f"_finished_{self.run_id}.json")

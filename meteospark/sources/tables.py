@@ -4,13 +4,14 @@ import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from meteospark.errors import MissingInputError, SchemaError
 from meteospark.execution import map_concurrently
 from meteospark.functions.values import nan_to_null
 from meteospark.sources import files
-from meteospark.sources.csv_files import read_csv
+from meteospark.sources.csv_files import read_csv, stream_csv
 from meteospark.sources.schemas import Table
 
 _FORMATS = ("parquet", "csv")
@@ -41,14 +42,17 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None
         raise SchemaError(f"{what} lacks the columns: {', '.join(absent)}")
 
 
-def scan(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The columns stored at ``path``, in their order; those that ``table`` declares have its types."""
+def scan(spark: SparkSession, path: str, table: Table, stream: DataStreamReader | None = None) -> DataFrame:
+    """The columns stored at ``path``, in their order; those that ``table`` declares have its types.
+
+    With the reader of a ``stream``, the result is that stream.
+    """
     if path.endswith(".csv"):
-        frame = read_csv(spark, path, table)
+        frame = stream_csv(spark, stream, path, table) if stream else read_csv(spark, path, table)
     else:
         stored = spark.read.parquet(path).schema
         fields = [StructField(field.name, table.columns.get(field.name, field.dataType)) for field in stored]
-        frame = spark.read.schema(StructType(fields)).parquet(path)
+        frame = (stream or spark.read).schema(StructType(fields)).parquet(path)
     stored_id = table.stored_id(frame.columns)
     return frame.withColumnRenamed(stored_id, table.id_column) if stored_id in table.other_ids else frame
 

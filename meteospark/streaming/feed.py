@@ -7,7 +7,7 @@ from meteospark.execution import materialize, run_concurrently
 from meteospark.functions.times import parse_reading_time
 from meteospark.functions.values import all_present
 from meteospark.operators.feed import current_readings, unidentified
-from meteospark.sources.keyed_table import KeyedTable
+from meteospark.sources.keyed_table import KeyedTable, by_id_range, by_month
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import LOCATION_KEY, READING_KEY, WEATHER_FEED
 from meteospark.streaming.runner import BATCHES, run_to_end, stream_table
@@ -23,7 +23,9 @@ def stream_ingest_feed(
     table. Messages that cannot be placed are added to ``rejected_messages`` with the reason.
     """
     output = OutputFolder.for_job(spark, out_dir, "stream_ingest_feed")
-    table = KeyedTable(spark, output.path("current_readings"), READING_KEY, precedence=["feed_id"])
+    table = KeyedTable(
+        spark, output.path("current_readings"), READING_KEY, precedence=["feed_id"], partition=by_month("last_updated")
+    )
 
     def write_batch(messages: DataFrame, batch_id: int) -> None:
         run_concurrently(
@@ -42,10 +44,11 @@ def stream_feed_quality(
     """Keep ``feed_quality``: per day of receipt, the deliveries, the messages, and the faulty ones.
 
     A message counts once however late it is delivered again. The ids seen so far are kept in the
-    table ``seen_messages``, of which a batch reads only its own range of ids.
+    table ``seen_messages``, of which a batch reads only the partitions that its ids fall in.
     """
     output = OutputFolder.for_job(spark, out_dir, "stream_feed_quality")
-    table = KeyedTable(spark, output.path("feed_quality"), ["received_date"])
+    table = KeyedTable(spark, output.path("feed_quality"), ["received_date"], partition=by_month("received_date"))
+    seen = KeyedTable(spark, output.path("seen_messages"), ["feed_id"], partition=by_id_range("feed_id"))
     faults = {
         "missing_names": ~all_present(*LOCATION_KEY),
         "bad_times": parse_reading_time(F.col("last_updated")).isNull(),
@@ -61,16 +64,14 @@ def stream_feed_quality(
             F.col("received_at").cast("date").alias("received_date"),
             *(fault.alias(name) for name, fault in faults.items()),
         ).agg(F.count("*").alias("deliveries"))
-        if table.version is None:
-            messages = messages.withColumn("is_new", F.lit(True))
+        if seen.version is None:
+            messages = messages.withColumn("first_batch", F.lit(batch_id).cast("long"))
         else:
-            lowest, highest = deliveries.agg(F.min("feed_id"), F.max("feed_id")).first()
-            seen = output.read_batches("seen_messages", "feed_id long", before=batch_id)
-            seen = seen.where(F.col("feed_id").between(lowest, highest)).withColumn("is_new", F.lit(False))
-            messages = messages.join(seen, "feed_id", "left").na.fill({"is_new": True})
+            earlier = seen.read(keys=deliveries.select("feed_id"))
+            messages = messages.join(earlier, "feed_id", "left").na.fill({"first_batch": batch_id})
 
-        messages, is_new = materialize(messages), F.col("is_new")
-        output.append_batch("seen_messages", messages.where(is_new).select("feed_id"), batch_id)
+        messages, is_new = materialize(messages), F.col("first_batch") == batch_id
+        seen.apply(messages.where(is_new).selectExpr("feed_id", "first_batch", "'insert' AS change"), batch_id)
         counts = messages.groupBy("received_date").agg(
             F.sum("deliveries").alias("deliveries"),
             F.count_if(is_new).alias("messages"),

@@ -9,7 +9,8 @@ from meteospark.functions.values import all_present
 from meteospark.models.linear import LinearModel
 from meteospark.models.storage import load_model, save_model
 from meteospark.operators import scoring
-from meteospark.sources.keyed_table import KeyedTable
+from meteospark.operators.lookups import covering_ranges
+from meteospark.sources.keyed_table import KeyedTable, by_month
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import PREDICTION_LOG, WEATHER_OBS, X_TEST
 from meteospark.sources.shared_split import read_training_rows
@@ -27,16 +28,14 @@ def stream_score(
     ones. Every row's predictions are added to the table ``predictions`` exactly once.
     """
     output = OutputFolder.for_job(spark, out_dir, "stream_score")
-    table = KeyedTable(spark, output.path("predicted_potential"), ["country", "obs_date"])
+    key = ["country", "obs_date"]
+    table = KeyedTable(spark, output.path("predicted_potential"), key, partition=by_month("obs_date"))
 
     def train(folder: OutputFolder) -> None:
         save_model(spark, LinearModel.fit(read_training_rows(spark, data_dir)), folder.root)
 
-    model, arriving = run_concurrently(
-        spark,
-        lambda: load_model(spark, output.run_stage("model", train).folder.root),
-        lambda: stream_table(spark, data_dir, X_TEST, output, batches),
-    )
+    model = load_model(spark, output.run_stage("model", train).folder.root)
+    arriving = stream_table(spark, data_dir, X_TEST, output, batches, model.predictors)
     scored = model.predict(arriving).select("row_id", "country", "datetime", *(t.predicted for t in TARGETS))
     means = {f"predicted_{t.name}": F.col(f"sum_{t.name}") / F.col("scored_rows") for t in TARGETS}
 
@@ -61,10 +60,11 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Keep ``daily_errors``: each model's MAE, RMSE and bias per target and day of the reading.
 
-    A batch of predictions reads only the part of the archive that its range of ``obs_id`` covers.
+    A batch of predictions reads only the ranges of ``obs_id`` in the archive that it refers to.
     """
     output = OutputFolder.for_job(spark, out_dir, "stream_error_monitor")
-    table = KeyedTable(spark, output.path("daily_errors"), ["model_name", "target", "obs_date"])
+    key = ["model_name", "target", "obs_date"]
+    table = KeyedTable(spark, output.path("daily_errors"), key, partition=by_month("obs_date"))
     readings = scoring.with_actuals(read_table(spark, data_dir, WEATHER_OBS))
     readings = readings.withColumn("obs_date", F.col("last_updated").cast("date"))
     residual, rows = F.col("residual"), F.col("scored_rows")
@@ -75,8 +75,7 @@ def stream_error_monitor(
     }
 
     def write_batch(log: DataFrame, batch_id: int) -> None:
-        lowest, highest = log.agg(F.min("obs_id"), F.max("obs_id")).first()
-        matched = scoring.match_readings(log, readings.where(F.col("obs_id").between(lowest, highest)))
+        matched = scoring.match_readings(log, readings.where(covering_ranges(log, "obs_id")))
         scored = scoring.with_residual(scoring.by_target(matched, ["model_name", "obs_date"]))
         sums = (
             scored.where(all_present("obs_date", "residual"))

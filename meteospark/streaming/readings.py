@@ -7,12 +7,13 @@ from meteospark.functions.power import solar_power, wind_power
 from meteospark.functions.values import all_present
 from meteospark.operators.features import LOOKBACK, SERIES_KEY, in_series, series_features
 from meteospark.operators.ordering import last_rows
-from meteospark.sources.keyed_table import KeyedTable
+from meteospark.sources.keyed_table import KeyedTable, by_month
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import LAGGED, WEATHER_OBS
-from meteospark.streaming.runner import BATCHES, run_to_end, stream_table, update_to_end
+from meteospark.streaming.runner import BATCHES, run_to_end, stateful_session, stream_table, update_to_end
 
 _ORDER = ("datetime", "obs_id")
+_BY_LOCATION = "pmod(xxhash64(location_name), 16)"
 _READINGS = WEATHER_OBS.only(
     "obs_id", "country", "location_name", "last_updated", "temperature_celsius", "wind_kph", "cloud", "uv_index"
 )
@@ -26,9 +27,10 @@ def stream_country_daily_potential(
     The means are Spark's own streaming state, which grows by one entry per country and day.
     """
     output = OutputFolder.for_job(spark, out_dir, "stream_country_daily_potential")
-    table = KeyedTable(spark, output.path("country_daily_potential"), ["country", "obs_date"])
+    key = ["country", "obs_date"]
+    table = KeyedTable(spark, output.path("country_daily_potential"), key, partition=by_month("obs_date"))
     days = (
-        stream_table(spark, data_dir, _READINGS, output, batches)
+        stream_table(stateful_session(spark), data_dir, _READINGS, output, batches)
         .where(all_present("country", "last_updated"))
         .groupBy("country", F.col("last_updated").cast("date").alias("obs_date"))
         .agg(
@@ -66,7 +68,7 @@ def stream_location_features(
     by time. A batch is cut down to three readings per location before it is shuffled.
     """
     output = OutputFolder.for_job(spark, out_dir, "stream_location_features")
-    table = KeyedTable(spark, output.path("location_features"), SERIES_KEY)
+    table = KeyedTable(spark, output.path("location_features"), SERIES_KEY, partition=_BY_LOCATION)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         readings = in_series(batch).select(*SERIES_KEY, *_ORDER, *LAGGED)

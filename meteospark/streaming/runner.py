@@ -1,12 +1,14 @@
 """Reading a table as a stream of files, and running that stream to its current end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meteospark import settings
-from meteospark.functions.values import nan_to_null
+from meteospark.errors import ChangedInputError
+from meteospark.execution import session_with
+from meteospark.functions.values import nan_to_null, quoted
 from meteospark.sources import files
 from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.output import OutputFolder
@@ -16,36 +18,50 @@ from meteospark.sources.tables import find_tables, require_columns, scan
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SOURCE_FILES = "source_files"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, output: OutputFolder, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    output: OutputFolder,
+    batches: int = BATCHES,
+    more_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Stream a table with its declared schema, a backlog being taken in about ``batches`` steps.
+    """Stream a table's files where they lie, a backlog of them being taken in about ``batches`` steps.
 
-    A folder of Parquet files with that schema is streamed where it lies, and may keep growing. Any
-    other table, such as a single file, is first written as such a folder, in order of its ids.
+    A folder may keep growing by new files. Stops if a file of an earlier run has been changed or removed.
     """
     [path] = find_tables(spark, data_dir, table)
-    stored = scan(spark, path, table)
-    require_columns(stored, table.columns, table.name)
-    in_place = path.endswith(".parquet") and files.is_folder(spark, path)
-    if not in_place or table.id_column not in spark.read.parquet(path).columns:
-        path = _cut_into_files(stored, table, output, batches)
+    _require_only_new_files(path, output)
     file_count, _ = files.files_and_bytes(spark, path)
-    files_per_batch = min(max(file_count // batches, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(path))
+    if not files.is_folder(spark, path):
+        # Spark streams only folders and patterns, so a single file is named by a pattern.
+        folder, _, name = path.rpartition("/")
+        path = files.join_path(folder, f"[{name[0]}]{name[1:]}")
+    reader = spark.readStream.option("maxFilesPerTrigger", min(max(file_count // batches, 1), MAX_FILES_PER_BATCH))
+    stream, columns = scan(spark, path, table, reader), dict.fromkeys([*table.columns, *more_columns])
+    require_columns(stream, columns, table.name)
+    return nan_to_null(stream.selectExpr(*map(quoted, columns)))
 
 
-def _cut_into_files(stored: DataFrame, table: Table, output: OutputFolder, parts: int) -> str:
-    """Done once per output folder: new file names would make a resumed stream count rows again."""
-    ordered = stored.selectExpr(*table.columns).repartitionByRange(parts, table.id_column)
-    replay = output.run_stage("replay", lambda folder: folder.write_table(table.name, ordered))
-    return replay.folder.path(f"{table.name}.parquet")
+def _require_only_new_files(path: str, output: OutputFolder) -> None:
+    """Spark knows files by name: it would miss rows added to one, and count those of a rewritten table twice."""
+    seen = KeyedTable(output.spark, output.path(_SOURCE_FILES), ["path"])
+    arrived = files.list_files(output.spark, path)
+    if seen.version is not None:
+        if changed := seen.read().subtract(arrived).first():
+            raise ChangedInputError(f"{changed.path} has changed or gone since it was read. Use a new output folder.")
+        arrived = arrived.subtract(seen.read())
+    seen.upsert(arrived)
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """The session for a streaming aggregate, since Spark keeps one state store per shuffle partition."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": settings.STATE_PARTITIONS.get(spark)})
 
 
 def run_to_end(stream: DataFrame, output: OutputFolder, write_batch: BatchWriter) -> None:
@@ -62,15 +78,7 @@ def update_to_end(aggregate: DataFrame, output: OutputFolder, table: KeyedTable)
             changed.write.format("noop").mode("append").save()
         table.upsert(changed, batch_id)
 
-    # Spark keeps one state store per shuffle partition, and takes their number when the stream starts.
-    conf = output.spark.conf
-    usual = conf.get(_SHUFFLE_PARTITIONS)
-    conf.set(_SHUFFLE_PARTITIONS, settings.STATE_PARTITIONS.get(output.spark))
-    try:
-        query = _writer(aggregate, output, write_batch).outputMode("update").start()
-    finally:
-        conf.set(_SHUFFLE_PARTITIONS, usual)
-    _wait_for(query)
+    _wait_for(_writer(aggregate, output, write_batch).outputMode("update").start())
 
 
 def _writer(stream: DataFrame, output: OutputFolder, write_batch: BatchWriter) -> DataStreamWriter:

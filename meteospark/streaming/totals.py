@@ -1,7 +1,7 @@
 """Running sums that live in the serving table itself.
 
 They need no state store, so keys are never evicted and no row is too late. A batch is aggregated on
-its own, and only the keys that it touches are written.
+its own, and only the keys that it touches are read and written.
 """
 
 from collections.abc import Mapping
@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.execution import materialize
 from meteospark.sources.keyed_table import KeyedTable
 
 
@@ -19,8 +20,9 @@ def add_to_totals(
     if table.has(batch_id):
         return
     if table.version is not None:
+        sums = materialize(sums)
         figures = [name for name in sums.columns if name not in table.key]
-        earlier = table.read().select(*table.key, F.struct(*figures).alias("_earlier"))
+        earlier = table.read(keys=sums.select(*table.key)).select(*table.key, F.struct(*figures).alias("_earlier"))
         sums = sums.join(earlier, list(table.key), "left").selectExpr(
             *table.key, *(f"{name} + coalesce(_earlier.{name}, 0) AS {name}" for name in figures)
         )

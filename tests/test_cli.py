@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
 from meteospark import cli
 from meteospark.catalog import jobs, result_sql
@@ -16,9 +17,10 @@ def test_a_job_that_stops_says_why(spark, data, out, capsys):
     assert "weather_obs" in capsys.readouterr().err
 
 
-def test_a_folder_with_other_files_is_not_written_to(spark, small_dir, data, capsys):
+@pytest.mark.parametrize("job", ["export_weather_csv", "column_profile"])
+def test_a_folder_with_other_files_is_not_written_to(spark, small_dir, data, capsys, job):
     (data / "weather_obs.csv").write_text("someone's own file")
-    assert cli.main(["export_weather_csv", small_dir, str(data)]) == 1
+    assert cli.main([job, small_dir, str(data)]) == 1
     assert "neither empty" in capsys.readouterr().err
     assert (data / "weather_obs.csv").read_text() == "someone's own file"
 

@@ -4,7 +4,8 @@ import pandas as pd
 import pytest
 
 from meteospark.catalog import result_sql
-from meteospark.operators.features import feature_table
+from meteospark.operators.feature_updates import affected_series
+from meteospark.operators.features import feature_table, with_feature_names
 from meteospark.plans.features import refresh_features
 from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.schemas import WEATHER_OBS
@@ -53,6 +54,21 @@ def test_a_refresh_writes_only_the_rows_that_late_readings_change(spark, data, o
     assert changes.groupby("change").obs_id.agg(sorted).to_dict() == expected
 
 
+def test_a_very_late_reading_makes_only_its_own_locations_go_back_that_far(spark, data):
+    farms = {"Late": "A", "Neighbour": "A", "Punctual": "B", "Silent": "C"}
+    rows = [
+        at(10 * hour + place, hour, farm, country=country)
+        for hour in range(20)
+        for place, (farm, country) in enumerate(farms.items())
+    ]
+    write_table(data, WEATHER_OBS, [*rows, at(1000, 2, "Late", country="A"), at(1001, 20, "Punctual", country="B")])
+    named = with_feature_names(read_table(spark, data, WEATHER_OBS)).selectExpr("*", "obs_id >= 1000 AS _new")
+    series = affected_series(named)
+    assert sorted(row.obs_id for row in series.where("_rebased").collect()) == [20, 21, 1000, 1001]
+    recomputed = dict(series.where("_recent").groupBy("location_name").count().collect())
+    assert recomputed == {"Late": 19, "Neighbour": 18, "Punctual": 1}
+
+
 def test_a_stopped_refresh_resumes_with_the_same_batches(spark, monkeypatch, odd_dir, out):
     apply, applied = KeyedTable.apply, []
 

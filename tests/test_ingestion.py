@@ -13,6 +13,8 @@ from meteospark.sources.schemas import (
     WEATHER_COLUMNS,
     WEATHER_FEED,
     WEATHER_OBS,
+    Y_TEST,
+    Y_TRAIN,
     csv_header,
 )
 from meteospark.sources.tables import read_table
@@ -112,6 +114,22 @@ def test_cleaning_reports_every_change(spark, data, out):
     }
 
 
+def test_observations_added_after_the_first_merge_reach_the_archive(spark, odd_dir, data, out):
+    write_table(data, WEATHER_FEED, read_rows(f"{odd_dir}/weather_feed.parquet"))
+    for part in (0, 1):
+        write_table(data, WEATHER_OBS, read_rows(f"{odd_dir}/weather_obs.parquet")[part::2], part=f"part-{part}")
+        assert_matches_sql(ingestion.upsert_feed(spark, data, out), "upsert_feed", data)
+
+
+def test_a_csv_table_without_line_breaks_in_its_fields_is_read_by_many_tasks(spark, data):
+    lines = ["wind_power_proxy,solar_power_proxy", *(f'{number},"0"' for number in range(300))]
+    (data / "y_train.csv").write_text("\n".join(lines))
+    (data / "y_test.csv").write_text("\n".join(f"{number or 'row_id'},{line}" for number, line in enumerate(lines)))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        assert read_table(spark, data, Y_TRAIN).where("row_id = wind_power_proxy").count() == 300
+        assert read_table(spark, data, Y_TEST).selectExpr("spark_partition_id()").distinct().count() > 3
+
+
 def test_strict_parsing_counts_the_unreadable_times(spark, data):
     write_table(data, WEATHER_FEED, [message(1, 0), message(2, 61), message(2, 61), message(3, 0, last_updated="")])
     with pytest.raises(DataQualityError, match="2 unreadable times"):
@@ -126,7 +144,7 @@ def test_fences_are_written(spark, odd_dir, out):
 
 def test_run_records_are_added_once_and_keep_parameters_as_written(spark, data, out):
     def load(*ids: int) -> list:
-        parameters = '{"b": 1e-05, "x__a": 0.10, "c": "7 \\"q\\"", "d": true}'
+        parameters = '{"b": 1e-05, "x__a": 0.10, "c": "7 \\"q\\"", "d": false, "d": true, "e": [64, 3.50, "1"]}'
         body = '{"model_type": "M", "wind_model": {"best_params": ' + parameters + "}}"
         write_table(data, METRICS_FILES, [{"metrics_id": i, "experiment_id": 1, "body": body} for i in ids])
         return load_metrics_files(spark, data, out).collect()
@@ -134,7 +152,7 @@ def test_run_records_are_added_once_and_keep_parameters_as_written(spark, data,
     load(1, 2)
     rows = load(2, 3)
     assert sorted(row.metrics_id for row in rows) == [1, 2, 3]
-    assert rows[0].best_params == 'a=0.10,b=1e-05,c=7 "q",d=true'
+    assert rows[0].best_params == 'a=0.10,b=1e-05,c=7 "q",d=true,e=[64,3.50,"1"]'
 
 
 def test_unreadable_records_are_set_aside(spark, odd_dir, out):

@@ -65,3 +65,15 @@ def test_many_changes_are_folded_into_a_snapshot(spark, rows, out):
         table.upsert(rows(**{key: number}))
     assert content(table) == {"a": 2, "b": 1, "c": 3}
     assert [Path(path).name.lstrip("0") for path in table.superseded()] == ["-snapshot", "1-changes", "2-changes"]
+
+
+def test_reads_by_key_and_snapshots_touch_only_their_own_partitions(spark, rows, out):
+    table = KeyedTable(spark, str(out), ["key"], max_changes=2, partition="ascii(key)")
+    table.upsert(rows())
+    assert content(table) == {}
+    for values in ({"a": 1, "aa": 1, "b": 1}, {"a": 2}, {"a": 3, "c": 3}):
+        table.upsert(rows(**values))
+    assert content(table) == {"a": 3, "aa": 1, "b": 1, "c": 3}
+    assert [path.name for path in out.glob("*3-snapshot/*=*")] == ["table_part=97"]
+    assert {Path(path).parent.name for path in table.read(keys=rows(b=0)).inputFiles()} == {"table_part=98"}
+    assert [Path(path).name.lstrip("0") for path in table.superseded()] == ["-snapshot", "2-changes"]

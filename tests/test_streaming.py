@@ -10,10 +10,15 @@ from numpy.testing import assert_allclose
 from pyspark.errors import StreamingQueryException
 
 from meteospark.catalog import jobs
+from meteospark.errors import ChangedInputError
 from meteospark.sources import files
+from meteospark.sources.csv_files import csv_writer
 from meteospark.sources.schemas import PREDICTION_LOG, WEATHER_FEED, WEATHER_OBS, X_TEST, Table
+from meteospark.sources.tables import read_table
+from meteospark.streaming import runner
 from meteospark.streaming.feed import stream_ingest_feed
 from meteospark.streaming.predictions import stream_score
+from meteospark.streaming.readings import stream_country_daily_potential
 from tests import brute_force
 from tests.support import assert_matches_sql, read_rows, write_table
 
@@ -68,9 +73,38 @@ def test_every_arriving_row_is_scored_exactly_once(spark, monkeypatch, odd_dir,
     assert_allclose(days[["predicted_wind", "predicted_solar"]], expected[["wind", "solar"]].mean(), atol=1e-6)
 
 
-def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, odd_dir, out):
+def test_a_single_file_is_streamed_in_place_and_only_once(spark, odd_dir, out):
     stream_ingest_feed(spark, odd_dir, out)
     assert_matches_sql(stream_ingest_feed(spark, odd_dir, out), "stream_ingest_feed", odd_dir)
-    assert len(list((out / "current_readings").iterdir())) == 3
+    assert len(list((out / "current_readings").iterdir())) == 1
     reasons = set(pd.read_parquet(out / "rejected_messages.parquet").reason)
     assert reasons == {"missing_country", "missing_location", "missing_time", "unreadable_time"}
+
+
+def test_a_csv_folder_may_grow_and_the_callers_session_keeps_its_settings(spark, monkeypatch, odd_dir, data, out):
+    archive = read_table(spark, odd_dir, WEATHER_OBS).where("country != '' AND last_updated IS NOT NULL")
+    make_writer, partitions = runner._writer, []
+
+    def note_partitions(stream, *others):
+        partitions.append([one.conf.get("spark.sql.shuffle.partitions") for one in (spark, stream.sparkSession)])
+        return make_writer(stream, *others)
+
+    monkeypatch.setattr(runner, "_writer", note_partitions)
+    for part in (0, 1):
+        csv_writer(archive.where(f"pmod(obs_id, 2) = {part}")).mode("append").save(str(data / "weather_obs.csv"))
+        days = stream_country_daily_potential(spark, data, out).toPandas()
+        assert days.readings.sum() == archive.where(f"pmod(obs_id, 2) <= {part}").count()
+    assert partitions == [["8", "4"]] * 2
+
+
+def test_a_split_may_grow_but_a_rewritten_one_stops_the_stream(spark, odd_dir, data, out):
+    shutil.copytree(odd_dir, data, dirs_exist_ok=True, ignore=shutil.ignore_patterns("x_test.*"))
+    rows, path = read_table(spark, odd_dir, X_TEST).withColumnRenamed("row_id", "obs_id"), str(data / "x_test.parquet")
+    for part in (0, 1):
+        rows.where(f"pmod(hash(obs_id), 2) = {part}").write.parquet(path, mode="append")
+        stream_score(spark, data, out)
+    assert sorted(pd.read_parquet(out / "predictions.parquet").row_id) == sorted(rows.toPandas().obs_id)
+
+    rows.write.parquet(path, mode="overwrite")
+    with pytest.raises(ChangedInputError, match="x_test.parquet"):
+        stream_score(spark, data, out)
