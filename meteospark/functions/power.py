@@ -1,5 +1,6 @@
 """The two quantities that the models predict: wind and solar power potential."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,6 +17,21 @@ def solar_power(uv_index: str = "uv_index", cloud_percent: str = "cloud") -> Col
     return F.col(uv_index) * (1 - F.col(cloud_percent) / 100)
 
 
+@dataclass(frozen=True)
+class Transform:
+    """A change of scale for labels before a fit, and the way back for the model's output."""
+
+    name: str
+    forward: Callable[[Column], Column]
+    inverse: Callable[[Column], Column]
+
+
+IDENTITY = Transform("identity", lambda label: label, lambda output: output)
+CUBE_ROOT = Transform("cube_root", F.cbrt, lambda output: F.pow(output, 3))
+ASINH = Transform("asinh", F.asinh, F.sinh)
+TRANSFORMS = (IDENTITY, CUBE_ROOT, ASINH)
+
+
 @dataclass(frozen=True)
 class Target:
     """A quantity to predict. A ``cubic`` one has a long tail that its cube root does not have."""
@@ -32,13 +48,13 @@ class Target:
     def predicted(self) -> str:
         return f"predicted_{self.label}"
 
+    @property
+    def transform(self) -> Transform:
+        return CUBE_ROOT if self.cubic else IDENTITY
+
     def flattened(self) -> Column:
         """The label on the scale without the long tail."""
-        return F.cbrt(self.label) if self.cubic else F.col(self.label)
-
-    def restored(self, flattened: Column) -> Column:
-        """A value of that scale, back on the label's own."""
-        return F.pow(flattened, 3) if self.cubic else flattened
+        return self.transform.forward(F.col(self.label))
 
 
 WIND = Target("wind", "wind_power_proxy", cubic=True)

@@ -19,6 +19,11 @@ def double_literal(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def filled_number(name: str, fill: float) -> str:
+    """SQL for a numeric or boolean column as a double, with ``fill`` in place of null and NaN."""
+    return f"coalesce(nanvl(CAST({quoted(name)} AS DOUBLE), NULL), {double_literal(fill)})"
+
+
 def name_at(names: Sequence[str], index: str) -> Column:
     """The entry of ``names`` at the position, from 0, that the column ``index`` holds."""
     return F.lit(list(names))[F.col(index)].cast("string")
@@ -34,6 +39,12 @@ def text_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
 
 
+def booleans_as_numbers(frame: DataFrame) -> DataFrame:
+    """Turn true into 1.0 and false into 0.0."""
+    booleans = (name for name, kind in frame.dtypes if kind == "boolean")
+    return frame.withColumns({name: F.col(quoted(name)).cast("double") for name in booleans})
+
+
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Leave null as the only kind of missing number, which Spark's aggregates skip."""
     return frame.selectExpr(

@@ -5,18 +5,17 @@ are solved from that. Unlike Spark ML's solver, this gives the least-norm weight
 collinear, as a country's mean temperature is with that of its only station.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.errors import DataQualityError
+from meteospark.errors import ConfigurationError, DataQualityError
 from meteospark.execution import small_table
-from meteospark.functions.power import LABELS, TARGETS, Target
-from meteospark.functions.values import double_literal, quoted
+from meteospark.functions.power import TARGETS, TRANSFORMS, Target, Transform
+from meteospark.functions.values import double_literal, filled_number
 from meteospark.operators.correlation import pair_moments
 from meteospark.operators.imputation import FillValues, fill_with, learn_fill_values
 from meteospark.sources import files
@@ -81,7 +80,8 @@ class Covariances:
 class LinearModel:
     """Per target name: a baseline, plus a weight on each predictor's distance from its training mean.
 
-    Wind is modelled on its cube root. The fill values belong to the model, so it scores rows with gaps.
+    Each target is modelled on the scale of its transform. The fill values belong to the model, so it scores
+    rows with gaps.
     """
 
     fill_values: FillValues
@@ -89,21 +89,42 @@ class LinearModel:
     deviations: dict[str, float]
     baselines: dict[str, float]
     weights: dict[str, dict[str, float]]
+    transforms: dict[str, Transform]
 
     @classmethod
-    def fit(cls, rows: DataFrame, predictors: Sequence[str] | None = None) -> "LinearModel":
-        """Fit on rows with both labels; by default on all numeric predictors that are not redundant."""
+    def fit(
+        cls, rows: DataFrame, predictors: Sequence[str] | None = None, transform: Transform | None = None
+    ) -> "LinearModel":
+        """Fit on rows with both labels.
+
+        The default predictors are all numeric and boolean ones that are not redundant. Without a ``transform``,
+        wind is fitted on its cube root and solar as it is.
+        """
+        return cls.fit_each(rows, [{target: transform or target.transform for target in TARGETS}], predictors)[0]
+
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, variants: Sequence[Mapping[Target, Transform]], predictors: Sequence[str] | None = None
+    ) -> list["LinearModel"]:
+        """Fit one model for each choice of transforms, all from the same scan."""
         if predictors is None:
             predictors = [name for name in numeric_predictors(rows) if name not in REDUNDANT]
         fill_values = learn_fill_values(rows, predictors)
-        figures = Covariances.of(with_flattened_labels(fill_with(rows, fill_values)), [*predictors, *LABELS])
-        return cls(
-            fill_values,
-            means={name: figures.mean(name) for name in predictors},
-            deviations={name: figures.deviation(name) for name in predictors},
-            baselines={target.name: figures.mean(target.label) for target in TARGETS},
-            weights={target.name: figures.regress(target.label, predictors) for target in TARGETS},
-        )
+        pairs = dict.fromkeys(pair for variant in variants for pair in variant.items())
+        labels = {pair: f"_label_{index}" for index, pair in enumerate(pairs)}
+        transformed = {label: transform.forward(F.col(target.label)) for (target, transform), label in labels.items()}
+        figures = Covariances.of(fill_with(rows, fill_values).withColumns(transformed), [*predictors, *transformed])
+        return [
+            cls(
+                fill_values,
+                means={name: figures.mean(name) for name in predictors},
+                deviations={name: figures.deviation(name) for name in predictors},
+                baselines={t.name: figures.mean(labels[t, variant[t]]) for t in variant},
+                weights={t.name: figures.regress(labels[t, variant[t]], predictors) for t in variant},
+                transforms={t.name: variant[t] for t in variant},
+            )
+            for variant in variants
+        ]
 
     @property
     def predictors(self) -> list[str]:
@@ -120,8 +141,19 @@ class LinearModel:
     def _distance(self, name: str) -> str:
         """SQL for how far a predictor, with gaps filled, lies from its training mean."""
         mean = self.means[name]
-        filled = f"coalesce(nanvl({quoted(name)}, NULL), {double_literal(self.fill_values.get(name, mean))})"
-        return f"({filled} - {double_literal(mean)})"
+        return f"({filled_number(name, self.fill_values.get(name, mean))} - {double_literal(mean)})"
+
+    def effects(self, target: Target) -> dict[str, Column]:
+        """Each predictor's Shapley value: what it adds to the baseline, on the fitted scale."""
+        weights = self.weights[target.name]
+        return {
+            name: F.expr(f"{double_literal(weights[name])} * {self._distance(name)}" if name in weights else "0D")
+            for name in self.predictors
+        }
+
+    def potential(self, target: Target, output: Column) -> Column:
+        """An output back on the label's scale, and never below 0."""
+        return F.greatest(self.transforms[target.name].inverse(output), F.lit(0.0))
 
     def output(self, target: Target) -> Column:
         """The model's value on the scale on which it was fitted."""
@@ -131,7 +163,7 @@ class LinearModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the predicted potential, never below 0. Stops, naming them, if predictors are absent."""
         require_columns(rows, self.predictors, "The table to score")
-        return rows.withColumns({t.predicted: t.restored(F.greatest(self.output(t), F.lit(0.0))) for t in self.targets})
+        return rows.withColumns({t.predicted: self.potential(t, self.output(t)) for t in self.targets})
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The intercept and the weights per standard deviation of the uncentred predictors."""
@@ -143,28 +175,24 @@ class LinearModel:
         schema = "target string, feature string, coefficient double, absolute_coefficient double"
         return small_table(spark, rows, schema)
 
-    def shap_values(self, rows: DataFrame) -> DataFrame:
-        """Per ``row_id`` and ``target``: ``base_value`` and, under each predictor's name, its Shapley value.
-
-        They are on the fitted scale, on which they add up to the model's output.
-        """
+    def shap_values(self, rows: DataFrame, target: Target) -> DataFrame:
+        """``row_id``, ``base_value``, ``model_output`` and, under each predictor's name, its Shapley value."""
         require_columns(rows, self.predictors, "The table to explain")
-
-        def of_target(target: str) -> DataFrame:
-            effects = (
-                f"{double_literal(self.weights[target].get(name, 0.0))} * {self._distance(name)} AS {quoted(name)}"
-                for name in self.predictors
-            )
-            base = f"{double_literal(self.baselines[target])} AS base_value"
-            return rows.selectExpr("row_id", f"'{target}' AS target", base, *effects)
-
-        return reduce(DataFrame.union, map(of_target, self.weights))
+        return rows.select(
+            "row_id",
+            F.lit(self.baselines[target.name]).alias("base_value"),
+            self.output(target).alias("model_output"),
+            *(effect.alias(name) for name, effect in self.effects(target).items()),
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        transforms = {target.name: "cube_root" if target.cubic else "none" for target in self.targets}
-        document = {"target_transforms": transforms, "model": asdict(self)}
-        files.write_json(spark, files.join_path(folder, _MODEL_FILE), document)
+        names = {target: transform.name for target, transform in self.transforms.items()}
+        files.write_json(spark, files.join_path(folder, _MODEL_FILE), vars(self) | {"transforms": names})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
-        return cls(**files.read_json(spark, files.join_path(folder, _MODEL_FILE))["model"])
+    def load(cls, spark: SparkSession, folder: str, known: Sequence[Transform] = TRANSFORMS) -> "LinearModel":
+        """Transforms are saved by name, so a model fitted under the caller's own needs it among the ``known``."""
+        saved, by_name = files.read_json(spark, files.join_path(folder, _MODEL_FILE)), {t.name: t for t in known}
+        if unknown := sorted(set(saved["transforms"].values()) - set(by_name)):
+            raise ConfigurationError(f"The model in {folder} needs the transforms: {', '.join(unknown)}")
+        return cls(**saved | {"transforms": {target: by_name[name] for target, name in saved["transforms"].items()}})

@@ -1,9 +1,13 @@
-"""Regression trees, random forests and gradient-boosted trees, on Spark ML."""
+"""Regression trees, random forests and gradient-boosted trees, on Spark ML.
+
+All that shapes a model is in its settings. Their positional fields are those that a search varies. ``max_bins``,
+the most ranges into which a predictor is cut to find splits, is the same for all candidates of a family.
+"""
 
 import math
 import time
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, fields, replace
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
@@ -20,48 +24,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.errors import DataQualityError
-from meteospark.execution import materialize, run_concurrently, small_table
+from meteospark.execution import materialize, small_table
 from meteospark.functions.power import LABELS, Target
-from meteospark.functions.values import double_literal, quoted
+from meteospark.functions.values import filled_number, quoted
 from meteospark.operators.imputation import FillValues, learn_fill_values
 from meteospark.sources.files import join_path
 from meteospark.sources.shared_split import numeric_predictors
+from meteospark.sources.tables import require_columns
 
 SEED = 42
 DEEPEST = 30
 TOP_FEATURES = 10
 
-# Every level of a tree is one Spark job, so small inputs are kept in few partitions.
-_SMALLEST_PARTITION_ROWS = 8_000
+_SMALLEST_PARTITION_ROWS = 2_000
 _LARGEST_PARTITION_ROWS = 1_000_000
 
 # From this size on, remembering each row's node costs less than walking the trees again at every level.
 _LARGE_TREE_LEAVES = 10_000
 
-_HISTOGRAM_BUDGET = 2**18
 _FILLED = "_filled_"
 
-# Boosting is sized for this many rounds whatever their number, so that a short run starts like a long one.
-_USUAL_ROUNDS = 100
-
 Regressor = DecisionTreeRegressionModel | RandomForestRegressionModel | GBTRegressionModel
 
 
-def _split_candidates(max_depth: int, trees: int = 1) -> int:
-    """How many thresholds to try per predictor.
-
-    Spark's default of 32 blurs the long tail of wind. But every node shuffles one histogram per
-    predictor, so only models with few nodes can afford finer ones.
-    """
-    return max(32, min(256, _HISTOGRAM_BUDGET // (trees * 2**max_depth)))
-
-
 @dataclass(frozen=True)
 class TreeSettings:
     """One regression tree. A depth of ``DEEPEST``, Spark's maximum, stands for no limit."""
 
-    max_depth: int = 8
+    max_depth: int = 10
     min_samples_leaf: int = 10
+    max_bins: int = field(default=64, kw_only=True)
 
     family: ClassVar[str] = "tree"
     flattens: ClassVar[bool] = False
@@ -71,7 +63,7 @@ class TreeSettings:
         return DecisionTreeRegressor(
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_samples_leaf,
-            maxBins=_split_candidates(self.max_depth),
+            maxBins=self.max_bins,
             seed=SEED,
         )
 
@@ -80,10 +72,11 @@ class TreeSettings:
 class ForestSettings:
     """A random forest, fitted to the cube root of wind. ``max_features`` is a Spark ML subset strategy."""
 
-    n_estimators: int = 20
-    max_depth: int = 8
-    min_samples_leaf: int = 5
-    max_features: str = "0.5"
+    n_estimators: int = 30
+    max_depth: int = 10
+    min_samples_leaf: int = 4
+    max_features: str = "sqrt"
+    max_bins: int = field(default=32, kw_only=True)
 
     family: ClassVar[str] = "forest"
     flattens: ClassVar[bool] = True
@@ -95,7 +88,7 @@ class ForestSettings:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_samples_leaf,
             featureSubsetStrategy=self.max_features,
-            maxBins=_split_candidates(self.max_depth, self.n_estimators),
+            maxBins=self.max_bins,
             seed=SEED,
         )
 
@@ -104,17 +97,16 @@ class ForestSettings:
 class BoostingSettings:
     """Gradient-boosted trees on squared error. Spark ML starts from a whole first tree, not the mean."""
 
-    learning_rate: float = 0.3
-    max_depth: int = 5
-    n_estimators: int = 12
+    learning_rate: float = 0.1
+    max_depth: int = 3
+    n_estimators: int = 100
+    min_samples_leaf: int = field(default=1, kw_only=True)
+    max_bins: int = field(default=64, kw_only=True)
 
     family: ClassVar[str] = "boosted"
     flattens: ClassVar[bool] = False
     clips: ClassVar[bool] = False
 
-    # Spark ML does not shrink leaf values, so a least leaf size keeps deep trees from fitting noise.
-    min_samples_leaf: ClassVar[int] = 10
-
     def estimator(self) -> GBTRegressor:
         # Spark fits each tree to twice the residual, so half the step gives the usual learning rate.
         return GBTRegressor(
@@ -122,18 +114,33 @@ class BoostingSettings:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate / 2,
             minInstancesPerNode=self.min_samples_leaf,
-            maxBins=_split_candidates(self.max_depth, _USUAL_ROUNDS),
-            checkpointInterval=5,
+            maxBins=self.max_bins,
             seed=SEED,
         )
 
 
 Settings = TreeSettings | ForestSettings | BoostingSettings
+SETTINGS_BY_FAMILY = {kind.family: kind for kind in (BoostingSettings, ForestSettings, TreeSettings)}
+
+
+def searched_values(settings: Settings) -> dict[str, int | float | str]:
+    return {one.name: getattr(settings, one.name) for one in fields(settings) if not one.kw_only}
+
+
+def lay_out(rows: DataFrame, count: int) -> DataFrame:
+    """The ids, numeric predictors and labels of ``count`` rows, in partitions that depend on nothing else.
+
+    Spark seeds bagging per partition, so only then does a seed give the same trees on every cluster. Every level of
+    a tree is one job over all partitions, so their number grows with the root of the rows until they are full.
+    """
+    partitions = math.ceil(max(math.sqrt(count / _SMALLEST_PARTITION_ROWS), count / _LARGEST_PARTITION_ROWS))
+    numbers = rows.selectExpr("row_id", *map(quoted, numeric_predictors(rows)), *LABELS)
+    return numbers.repartition(partitions, F.xxhash64("row_id")).sortWithinPartitions("row_id")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of ``features`` and labels, in a fixed order, so that a seed gives the same trees."""
+    """Rows of ``features`` and labels in a fixed layout. Gaps are filled with the rows' own medians."""
 
     vectors: DataFrame
     row_count: int
@@ -142,19 +149,17 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TrainingSet":
-        """Fill gaps with the rows' own medians, and assemble the numeric predictors."""
-        spark, predictors = rows.sparkSession, numeric_predictors(rows)
-        fill_values, count = run_concurrently(spark, lambda: learn_fill_values(rows, predictors), rows.count)
+        count = rows.count()
         if count == 0:
             raise DataQualityError("There are no rows to train on.")
-        preparation = _preparation(predictors, fill_values)
-        partitions = max(
-            min(math.ceil(count / _SMALLEST_PARTITION_ROWS), spark.sparkContext.defaultParallelism),
-            math.ceil(count / _LARGEST_PARTITION_ROWS),
-        )
-        ordered = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-        vectors = materialize(preparation.transform(ordered).select("features", *LABELS))
-        return cls(vectors, count, predictors, preparation)
+        return cls.of_stored(materialize(lay_out(rows, count)), count)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, count: int) -> "TrainingSet":
+        """For a stored result of ``lay_out``, or a filter of one. Nothing is stored again."""
+        predictors = numeric_predictors(rows)
+        preparation = _preparation(predictors, learn_fill_values(rows, predictors))
+        return cls(preparation.transform(rows).select("features", *LABELS), count, predictors, preparation)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Give other rows the same ``features``."""
@@ -173,8 +178,7 @@ class TrainingSet:
 def _preparation(predictors: Sequence[str], fill_values: FillValues) -> PipelineModel:
     inputs = [_FILLED + name for name in predictors]
     filled = ", ".join(
-        f"coalesce(nanvl({quoted(name)}, NULL), {double_literal(fill_values.get(name, 0.0))}) AS {alias}"
-        for name, alias in zip(predictors, inputs)
+        f"{filled_number(name, fill_values.get(name, 0.0))} AS {alias}" for name, alias in zip(predictors, inputs)
     )
     return PipelineModel(
         [
@@ -184,11 +188,6 @@ def _preparation(predictors: Sequence[str], fill_values: FillValues) -> Pipeline
     )
 
 
-def pipeline_predictors(pipeline: PipelineModel) -> list[str]:
-    """The columns that a saved ``TreeModel.pipeline`` reads."""
-    return [name.removeprefix(_FILLED) for name in pipeline.stages[1].getInputCols()]
-
-
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted tree, forest or boosted model of one target, with its preprocessing."""
@@ -198,7 +197,13 @@ class TreeModel:
     predictors: list[str]
     preparation: PipelineModel
     regressor: Regressor
-    seconds: float
+    seconds: float | None = None
+
+    @classmethod
+    def load(cls, folder: str, target: Target, settings: Settings) -> "TreeModel":
+        fill, assemble, regressor, _ = PipelineModel.load(join_path(folder, target.name)).stages
+        predictors = [name.removeprefix(_FILLED) for name in assemble.getInputCols()]
+        return cls(target, settings, predictors, PipelineModel([fill, assemble]), regressor)
 
     def _on_label_scale(self, output: str) -> str:
         return f"pow({output}, 3)" if self.settings.flattens and self.target.cubic else output
@@ -211,6 +216,8 @@ class TreeModel:
         return PipelineModel([*self.preparation.stages, self.regressor, SQLTransformer(statement=finish)])
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the predicted potential. Stops, naming them, if predictors are absent."""
+        require_columns(rows, self.predictors, "The table to score")
         return self.pipeline().transform(rows)
 
     def predict_prepared(self, prepared: DataFrame, alias: str) -> tuple[DataFrame, Column]:

@@ -12,7 +12,7 @@ from meteospark.functions.times import HOURS_PER_DAY, clock_hours, cyclic_time,
 from meteospark.functions.values import all_present
 from meteospark.operators.lookups import GROUP_ROWS, Lookup, attach
 from meteospark.operators.row_windows import lag_features, rolling_features, with_row_features
-from meteospark.sources.schemas import FEATURE_COLUMNS, FEATURE_RENAMES, LAGGED, SMOOTHED
+from meteospark.sources.schemas import FEATURE_COLUMNS, FEATURE_RENAMES, LAGGED, READING_KEY, SMOOTHED
 
 SERIES_KEY = ("location_name",)
 ROW_LAGS = (1, 2)
@@ -20,6 +20,9 @@ ROLLING_ROWS = 3
 LOOKBACK = max(*ROW_LAGS, ROLLING_ROWS - 1)
 HOUR_LAGS = (1, 6, 24)
 
+# The first and the last clock hour of daytime.
+DAYTIME = (6, 17)
+
 
 def with_feature_names(readings: DataFrame) -> DataFrame:
     return readings.withColumnsRenamed(FEATURE_RENAMES)
@@ -84,6 +87,28 @@ def feature_table(
     return with_row_local_features(baselines.join_to(complete, "inner")).selectExpr(id_column, *FEATURE_COLUMNS)
 
 
+def predictors_after(archive: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The features of every cleaned feed reading, with the archive as its history. Gaps stay as nulls.
+
+    A cleaned reading replaces the archived ones with its key, and follows any others of its time and series.
+    """
+    history = attach(archive, cleaned.select(*READING_KEY), READING_KEY, "left_anti")
+    history = with_feature_names(history).select("obs_id", "country", *SERIES_KEY, "datetime", *LAGGED)
+    rows = with_feature_names(cleaned).unionByName(history, allowMissingColumns=True)
+    order = ["datetime", "feed_id", "obs_id"]
+    series, baselines = run_concurrently(
+        archive.sparkSession,
+        lambda: with_row_features(in_series(rows), SERIES_KEY, order, LOOKBACK, series_features),
+        lambda: Lookup(country_baselines(rows, "datetime"), ["country", "datetime"]),
+    )
+    return baselines.join_to(series.where("feed_id IS NOT NULL")).withColumns(cyclic_time(F.col("datetime")))
+
+
+def with_weather_flags(rows: DataFrame) -> DataFrame:
+    """Add the booleans ``is_raining``, null where precipitation is, and ``is_daytime``."""
+    return rows.withColumns({"is_raining": F.col("precip_mm") > 0, "is_daytime": F.hour("datetime").between(*DAYTIME)})
+
+
 def with_day_baselines(readings: DataFrame) -> DataFrame:
     """Add ``obs_date`` and the country's figures for that day; null for rows without country or time."""
     dated = readings.withColumn("obs_date", F.col("last_updated").cast("date"))

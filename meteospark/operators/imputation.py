@@ -46,7 +46,10 @@ def fill_with(rows: DataFrame, values: FillValues) -> DataFrame:
     The JVM does not compile methods beyond a certain length, which wide tables reach quickly.
     """
     numbers = {name: value for name, value in values.items() if not isinstance(value, str)}
-    filled = {name: F.expr(f"coalesce({quoted(name)}, {double_literal(value)})") for name, value in numbers.items()}
+    filled = {
+        name: F.expr(f"coalesce(CAST({quoted(name)} AS DOUBLE), {double_literal(value)})")
+        for name, value in numbers.items()
+    }
     return rows.withColumns(filled).na.fill({name: value for name, value in values.items() if name not in numbers})
 
 

@@ -1,28 +1,34 @@
 """The whole way from the raw feed to the selected models and their dashboard table, as one job."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.execution import map_concurrently, run_concurrently
 from meteospark.functions.power import TARGETS
 from meteospark.models import families
-from meteospark.models.families import FAMILIES, LINEAR
+from meteospark.models.families import DEFAULT_SETTINGS, FAMILIES
 from meteospark.models.linear import LinearModel
 from meteospark.models.storage import save_model
+from meteospark.models.trees import Settings
 from meteospark.operators.serving import daily_potential
 from meteospark.plans.cleaning import clean_weather
 from meteospark.plans.features import build_features
 from meteospark.plans.model_choice import comparison_table
 from meteospark.plans.splitting import split_train_test
+from meteospark.plans.training import TUNERS
 from meteospark.plans.training_run import METRICS, TrainingRun
+from meteospark.sources.files import fingerprint
 from meteospark.sources.output import OutputFolder, Stage
-from meteospark.sources.schemas import WEATHER_CLEAN
-from meteospark.sources.tables import read_table
+from meteospark.sources.schemas import MEASURE_LIMITS, WEATHER_CLEAN, WEATHER_FEED
+from meteospark.sources.tables import find_tables, read_table
 
 
-def _train_family(run: TrainingRun, family: str, folder: OutputFolder) -> None:
+def _train_family(run: TrainingRun, family: str, folder: OutputFolder, settings: Settings | None) -> None:
     spark = folder.spark
-    model = LinearModel.fit(run.train) if family == LINEAR else families.fit_tree_families(run.train, [family])[family]
+    model = families.fit_tree_families(run.train, [settings])[family] if settings else LinearModel.fit(run.train)
     predictions, _ = run_concurrently(
         spark,
         lambda: folder.write_table("predictions", families.prediction_table(model, run.test)),
@@ -32,12 +38,17 @@ def _train_family(run: TrainingRun, family: str, folder: OutputFolder) -> None:
     folder.write_json("metrics", run.record(family, {t: {name: metrics[t][name] for name in METRICS} for t in TARGETS}))
 
 
-def _train_and_compare(split: Stage, folder: OutputFolder) -> None:
+def _train_and_compare(split: Stage, folder: OutputFolder, settings: Sequence[Settings], tune: bool) -> None:
     """Every family is a stage of its own, so a stop costs only the unfinished ones."""
     run = TrainingRun.start(folder.spark, split.folder.root, folder.root, "forecast_end_to_end")
+    by_family = {one.family: one for one in (*DEFAULT_SETTINGS, *settings)}
 
     def metrics_of(family: str) -> dict:
-        stage = folder.run_stage(family, lambda own: _train_family(run, family, own), after=split)
+        if tune:
+            stage = folder.run_stage(family, lambda own: TUNERS[family](replace(run, output=own)), split, "tuned")
+        else:
+            chosen = by_family.get(family)
+            stage = folder.run_stage(family, lambda own: _train_family(run, family, own, chosen), split, repr(chosen))
         record = stage.folder.read_json("metrics")
         return {target: record[f"{target.name}_model"] for target in TARGETS}
 
@@ -55,17 +66,27 @@ def _build_dashboard(clean: OutputFolder, models: OutputFolder, folder: OutputFo
     folder.write_table("daily_potential", daily_potential(rows.withColumn("model_name", F.lit(name))))
 
 
-def forecast_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    settings: Sequence[Settings] = DEFAULT_SETTINGS,
+    tune: bool = False,
+) -> DataFrame:
     """Clean the feed, build features, split, train all four families, and serve the best ones.
 
     The stages write to ``clean``, ``features``, ``split``, ``models`` and ``dashboard``. Run again with
-    the same ``out_dir``, the job keeps the finished stages and redoes the others. Returns the test
-    errors of all eight models.
+    the same ``out_dir``, the job keeps the finished stages whose input files and settings are the same, and redoes
+    the others. With ``tune``, every family is searched as in its ``train_`` job instead of taking ``settings``.
+    Returns the test errors of all eight models.
     """
+    inputs = [fingerprint(spark, path) for path in find_tables(spark, data_dir, WEATHER_FEED, MEASURE_LIMITS)]
     output = OutputFolder.for_job(spark, out_dir, "forecast_end_to_end")
-    clean = output.run_stage("clean", lambda own: clean_weather(spark, data_dir, own.root))
+    clean = output.run_stage("clean", lambda own: clean_weather(spark, data_dir, own.root), inputs=repr(inputs))
     features = output.run_stage("features", lambda own: build_features(spark, clean.folder.root, own.root), clean)
     split = output.run_stage("split", lambda own: split_train_test(spark, features.folder.root, own.root), features)
-    models = output.run_stage("models", lambda own: _train_and_compare(split, own), split)
+    choices = "tuned" if tune else repr(list(settings))
+    models = output.run_stage("models", lambda own: _train_and_compare(split, own, settings, tune), split, choices)
     output.run_stage("dashboard", lambda own: _build_dashboard(clean.folder, models.folder, own), models)
     return models.folder.read_table("model_comparison").drop("baseline_mae")

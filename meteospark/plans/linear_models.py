@@ -1,20 +1,38 @@
 """Jobs on the least-squares models of the numeric predictors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
 
-from meteospark.execution import map_concurrently, materialize, small_table
-from meteospark.functions.power import TARGETS
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from meteospark.execution import map_concurrently, materialize, run_concurrently, small_table
+from meteospark.functions.power import LABELS, TARGETS, TRANSFORMS, Transform
+from meteospark.functions.values import null_count
 from meteospark.models.families import prediction_metrics, prediction_table
-from meteospark.models.linear import LinearModel
+from meteospark.models.linear import REDUNDANT, LinearModel
 from meteospark.models.storage import load_model, save_model
 from meteospark.models.tree_shap import summarize_shap
+from meteospark.operators import features, scoring
 from meteospark.operators.folds import Fold, cut_expanding
 from meteospark.operators.ordering import POSITION, number_rows
 from meteospark.operators.quantiles import stack_values, with_column_name
+from meteospark.plans.cleaning import clean_weather
 from meteospark.sources.output import OutputFolder
-from meteospark.sources.schemas import X_TEST, X_TRAIN, Y_TRAIN
-from meteospark.sources.shared_split import read_split_tables, read_training_rows, text_predictors
-from meteospark.sources.tables import find_tables
+from meteospark.sources.schemas import (
+    MEASURE_LIMITS,
+    NUMBER,
+    PREDICTOR_COLUMNS,
+    WEATHER_FEED,
+    WEATHER_OBS,
+    X_TEST,
+    X_TRAIN,
+    Y_TRAIN,
+)
+from meteospark.sources.shared_split import SharedSplit, read_split_tables, read_training_rows, text_predictors
+from meteospark.sources.tables import find_tables, read_table
+
+_PREDICTORS = [name for name, kind in PREDICTOR_COLUMNS.items() if kind == NUMBER and name not in REDUNDANT]
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +59,61 @@ def score_with_saved_model(
     return output.write_table("predictions", scored.select("row_id", "datetime", *predicted))
 
 
+def score_new_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Predict both potentials for every reading of the raw feed, with lags that reach back into the archive.
+
+    The feed is cleaned into the subfolder ``clean``, which also has its rejected messages. Without ``model_dir``,
+    linear models are first trained on the archive's feature table and saved as ``model``. ``predictions`` is
+    replaced on every run, and ``filled_predictors`` says how many predictors took the median of training.
+    """
+    find_tables(spark, data_dir, WEATHER_OBS, WEATHER_FEED, MEASURE_LIMITS)
+    archive = read_table(spark, data_dir, WEATHER_OBS)
+    output = OutputFolder.for_job(spark, out_dir, "score_new_readings")
+
+    def train() -> str:
+        rows = materialize(features.feature_table(archive).select(*_PREDICTORS, *LABELS))
+        save_model(spark, LinearModel.fit(rows), output.path("model"))
+        return output.path("model")
+
+    saved, rows = run_concurrently(
+        spark,
+        lambda: model_dir or train(),
+        lambda: features.predictors_after(archive, clean_weather(spark, data_dir, output.path("clean"))),
+    )
+    scored = load_model(spark, saved).predict(rows.withColumn("filled_predictors", null_count(_PREDICTORS)))
+    columns = ["feed_id", "country", "location_name", "datetime", "filled_predictors", *(t.predicted for t in TARGETS)]
+    return output.write_table("predictions", scored.select(columns))
+
+
+def compare_target_transforms(
+    spark: SparkSession, data_dir: str, *, transforms: Sequence[Transform] = TRANSFORMS
+) -> DataFrame:
+    """Fit linear models under each of the ``transforms`` of the labels, and mark the one with the lowest test RMSE.
+
+    The predictors are the split's numeric and boolean ones, and whether it is raining and daytime. All models are
+    fitted from one scan of train and scored in one scan of test.
+    """
+    split = SharedSplit.read(spark, data_dir)
+    train, test = (features.with_weather_flags(side.paired()) for side in (split.train, split.test))
+    models = LinearModel.fit_each(train, [dict.fromkeys(TARGETS, transform) for transform in transforms])
+    outcomes = {
+        f"_outcome_{index}_{target.name}": F.struct(
+            F.lit(target.name).alias("target"),
+            F.lit(model.transforms[target.name].name).alias("transform_name"),
+            F.col(target.label).alias("actual"),
+            model.potential(target, model.output(target)).alias("predicted"),
+        )
+        for index, model in enumerate(models)
+        for target in TARGETS
+    }
+    scored = test.withColumns(outcomes).select(F.inline(F.array(*outcomes)))
+    metrics = scoring.error_metrics(scored, ["target", "transform_name"])
+    place = F.row_number().over(Window.partitionBy("target").orderBy("rmse", "transform_name"))
+    return metrics.withColumnRenamed("scored_rows", "testing_rows").withColumn("is_best", place == 1)
+
+
 def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the linear models on a growing past and score the next quarter of the rows, three times.
 
@@ -71,6 +144,7 @@ def linear_shap_values(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = LinearModel.fit(read_training_rows(spark, data_dir))
     [rows] = read_split_tables(spark, data_dir, X_TEST)
     output = OutputFolder.for_job(spark, out_dir, "linear_shap_values")
-    values = stack_values(output.write_table("shap_values", model.shap_values(rows)), model.predictors, ["target"])
+    wide = reduce(DataFrame.union, (model.shap_values(rows, t).withColumn("target", F.lit(t.name)) for t in TARGETS))
+    values = stack_values(output.write_table("shap_values", wide), model.predictors, ["target"])
     summary = summarize_shap(values.withColumnRenamed("value", "shap_value"), ["target", "column_index"])
     return with_column_name(summary, model.predictors).withColumnRenamed("column_name", "feature")

@@ -23,9 +23,6 @@ MAX_GROUP_ROWS = Setting("spark.meteospark.maxGroupRows", 200_000)
 # A lookup table that measures more is joined by a shuffle instead of being broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.meteospark.maxBroadcastBytes", 64 * 1024 * 1024)
 
-# Indicator weights beyond this number stay in a table instead of a Spark ML coefficient vector.
-MAX_VECTOR_FEATURES = Setting("spark.meteospark.maxVectorFeatures", 200_000)
-
 # How many independent Spark actions, such as model fits, are submitted at a time.
 PARALLEL_ACTIONS = Setting("spark.meteospark.parallelActions", 8)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteospark.errors import DataQualityError
 from meteospark.execution import map_concurrently
 from meteospark.functions.power import LABELS
-from meteospark.functions.values import null_count, numeric_columns, quoted, text_columns
+from meteospark.functions.values import booleans_as_numbers, null_count, numeric_columns, quoted, text_columns
 from meteospark.operators.splitting import label_sides
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import X_TEST, X_TRAIN, Y_TEST, Y_TRAIN, Table
@@ -21,19 +21,19 @@ FAULTS = ("x_unpaired", "y_unpaired", "x_missing_cells", "x_incomplete_rows", "y
 
 
 def read_split_tables(spark: SparkSession, data_dir: str, *tables: Table, spread: bool = False) -> list[DataFrame]:
-    """Read split tables with the columns they have. Stops, naming them all, if any table is absent."""
+    """Read split tables with the columns they have, booleans as numbers. Stops, naming all that are absent."""
 
     def read(table: Table) -> DataFrame:
         frame = read_as_stored(spark, data_dir, table, spread)
         require_columns(frame, ["row_id"], table.name)
-        return frame
+        return booleans_as_numbers(frame)
 
     find_tables(spark, data_dir, *tables)
     return map_concurrently(spark, read, tables)
 
 
 def numeric_predictors(rows: DataFrame) -> list[str]:
-    return [name for name in numeric_columns(rows) if name not in LABELS]
+    return [name for name in numeric_columns(rows, booleans=True) if name not in LABELS]
 
 
 def text_predictors(rows: DataFrame) -> list[str]:

@@ -1,18 +1,23 @@
 import json
+import shutil
 
 import pandas as pd
 import pytest
 
 from meteospark.errors import MissingInputError
+from meteospark.models.trees import BoostingSettings, ForestSettings, TreeSettings
 from meteospark.plans import forecast
 from meteospark.plans.dashboard import dashboard_daily_potential
+from meteospark.sources.output import OutputFolder
+from meteospark.sources.schemas import WEATHER_FEED
+from tests.support import read_rows, write_table
 
 
 def test_a_stopped_run_keeps_finished_stages_and_redoes_the_half_written_one(spark, monkeypatch, odd_dir, out):
     train_family, trained = forecast._train_family, []
 
-    def stop_after_writing_the_first_tree(run, family, folder):
-        train_family(run, family, folder)
+    def stop_after_writing_the_first_tree(run, family, *others):
+        train_family(run, family, *others)
         trained.append(family)
         if family == "tree" and trained.count("tree") == 1:
             raise OSError("stopped")
@@ -34,6 +39,23 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_half_written_one(spa
     assert pd.read_parquet(out / "dashboard" / "daily_potential.parquet").readings.sum() == metadata["testing_rows"]
 
 
+def test_a_grown_feed_gives_new_models(spark, odd_dir, data, out):
+    shutil.copy(f"{odd_dir}/measure_limits.parquet", data)
+    messages, sizes = read_rows(f"{odd_dir}/weather_feed.parquet"), []
+    small = [TreeSettings(1), ForestSettings(2, 1), BoostingSettings(0.1, 1, 2)]
+    for part in (0, 1):
+        write_table(data, WEATHER_FEED, messages[part::2], part=f"part-{part}")
+        sizes.append(forecast.forecast_end_to_end(spark, data, out, settings=small).first().training_rows)
+    assert sizes[0] < sizes[1] == json.loads((out / "models" / "tree" / "metrics.json").read_text())["training_rows"]
+
+
+def test_a_stage_is_kept_only_for_the_input_of_its_last_run(spark, out):
+    output, done = OutputFolder.for_job(spark, out, "stages"), []
+    for inputs in "aabba":
+        output.run_stage("stage", lambda _, inputs=inputs: done.append(inputs), inputs=inputs)
+    assert done == ["a", "b", "a"]
+
+
 def test_the_first_stage_names_its_absent_input(spark, data, out):
     with pytest.raises(MissingInputError, match="weather_feed"):
         forecast.forecast_end_to_end(spark, data, out)

@@ -1,25 +1,28 @@
 import json
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
-from meteospark import settings
-from meteospark.errors import DataQualityError, MissingInputError, SchemaError
-from meteospark.execution import materialize
-from meteospark.functions.power import LABELS
+from meteospark.catalog import result_sql
+from meteospark.errors import ConfigurationError, ConvergenceError, DataQualityError, MissingInputError, SchemaError
+from meteospark.execution import materialize, small_table
+from meteospark.functions.power import LABELS, Transform
+from meteospark.models import conjugate_gradients
 from meteospark.models.encoded_linear import fit_encoded
+from meteospark.models.linear import LinearModel
 from meteospark.models.selection import EncodedRows, select_features
 from meteospark.plans import linear_models
 from meteospark.plans.evaluation import compare_models
 from meteospark.plans.preparation import select_features_f_test
 from meteospark.plans.training import train_linear_regression
-from meteospark.sources.schemas import X_TRAIN, Y_TRAIN
-from meteospark.sources.shared_split import read_training_rows
+from meteospark.sources.schemas import WEATHER_OBS, X_TRAIN, Y_TRAIN
 from tests import brute_force
 from tests.brute_force import TARGET_NAMES, NumericFit
-from tests.support import spark_settings, write_table
+from tests.support import run_sql, write_table
 
 
 @pytest.fixture(params=["odd_dir", "small_dir"])
@@ -132,22 +135,97 @@ def test_encoded_regression_equals_a_dense_fit_and_is_saved(spark, odd_dir, out)
     assert sorted(pd.read_parquet(out / "unpaired_rows.parquet").lacks) == ["labels"] * 2 + ["predictors"] * 4
 
 
-def test_indicators_beyond_the_vector_limit_are_backfitted_to_the_same_model(spark, odd_dir, caplog):
-    columns = ["row_id", "gust_kph", "humidity", "location_name", "condition_text", *LABELS]
-    train = read_training_rows(spark, odd_dir).select(columns)
+def test_more_than_4096_features_get_the_exact_least_squares_fit(spark):
+    rng, places = np.random.default_rng(5), np.repeat(np.arange(4_200), 20)
+    gusts, rainy = rng.random(len(places)) * 30 + places % 7, rng.random(len(places)) < 0.1 + places % 3 / 4
+    label = 50 + 0.5 * gusts - 3 * rainy + 5 * np.sin(places) + rng.normal(size=len(places))
+    rows = pd.DataFrame({"row_id": np.arange(len(places)), "gust_kph": gusts, LABELS[0]: label**3, LABELS[1]: label})
+    texts = {"location_name": places, "country": places % 2, "condition_text": rainy}
+    train = materialize(spark.createDataFrame(rows.assign(**{name: one.astype(str) for name, one in texts.items()})))
+
     encoded = EncodedRows.learn(train)
-    selected = materialize(select_features(encoded, percent=70))
-
-    def fitted_values() -> pd.DataFrame:
-        model, _ = fit_encoded(encoded, selected)
-        return model.predict(train).toPandas().sort_values("row_id").filter(like="predicted_")
-
-    in_vector = fitted_values()
-    limits = {settings.MAX_VECTOR_FEATURES.key: 0, settings.MAX_BROADCAST_BYTES.key: 250}
-    with spark_settings(spark, limits), caplog.at_level("INFO", "meteospark.models"):
-        in_tables = fitted_values()
-    assert "sweep 2 of backfitting" in caplog.text
-    assert_allclose(in_tables, in_vector, rtol=2e-3, atol=2e-3)
+    model, _ = fit_encoded(encoded, materialize(select_features(encoded, percent=100)))
+    fitted = model.predict(train).orderBy("row_id").toPandas()
+
+    # With a free weight per location, the residuals are those of the distances from each location's means.
+    columns = pd.DataFrame({"gusts": gusts, "rainy": rainy.astype(float), "label": label})
+    *x, y = (columns - columns.groupby(places).transform("mean")).to_numpy().T
+    expected = label - y + np.transpose(x) @ np.linalg.lstsq(np.transpose(x), y)[0]
+    assert_allclose(fitted.predicted_solar_power_proxy, expected, rtol=0, atol=1e-6)
+    assert_allclose(np.cbrt(fitted.predicted_wind_power_proxy), expected, rtol=0, atol=1e-6)
+
+
+def test_the_solver_stops_rather_than_return_an_unfinished_fit(spark, monkeypatch):
+    monkeypatch.setattr(conjugate_gradients, "DENSE_UNKNOWNS", 1)
+    monkeypatch.setattr(conjugate_gradients, "MAX_STEPS", 2)
+    entries = [(a, b, 1 / (1 + abs(ord(a) - ord(b)))) for a in "abcd" for b in "abcd"]
+    matrix = small_table(spark, entries, "unknown string, other string, entry double")
+    right_side = small_table(spark, zip("abcd", (1.0, 5.0, 2.0, 0.0)), "unknown string, value double")
+    with pytest.raises(ConvergenceError, match="2 steps"):
+        conjugate_gradients.solve(matrix, right_side)
+
+
+def test_transforms_are_compared_on_numeric_and_boolean_predictors(spark, odd_dir):
+    def predictors(rows: pd.DataFrame) -> pd.DataFrame:
+        rain, day = (rows.precip_mm > 0).where(rows.precip_mm.notna()), rows.datetime.dt.hour.between(6, 17)
+        return rows[brute_force.LINEAR_PREDICTORS].assign(rain=rain, day=day).astype(float)
+
+    train, test = brute_force.pairs(odd_dir, "train"), brute_force.pairs(odd_dir, "test")
+    medians = predictors(train).dropna(axis=1, how="all").median()
+    x, x_test = (predictors(rows).fillna(medians).fillna(0.0) for rows in (train, test))
+    pairs = {"identity": (np.array, np.array), "cube_root": (np.cbrt, lambda y: y**3), "asinh": (np.arcsinh, np.sinh)}
+
+    result = linear_models.compare_target_transforms(spark, odd_dir).toPandas()
+    assert len(result) == 6
+    assert (result.is_best == (result.rmse == result.groupby("target").rmse.transform("min"))).all()
+    for row in result.itertuples():
+        (forward, inverse), label = pairs[row.transform_name], f"{row.target}_power_proxy"
+        y = forward(train[label])
+        errors = test[label] - np.maximum(inverse((x_test - x.mean()) @ brute_force.least_norm(x, y) + y.mean()), 0)
+        expected = (len(test), errors.abs().mean(), (errors**2).mean() ** 0.5)
+        assert (row.testing_rows, row.mae, row.rmse) == pytest.approx(expected)
+
+
+def test_a_model_is_fitted_and_saved_under_the_callers_own_transform(spark, out):
+    logarithm = Transform("log", F.log, F.exp)
+    rows = spark.range(8).selectExpr("id AS row_id", "id < 3 AS flag", *(f"if(id < 3, 20D, 5D) AS {y}" for y in LABELS))
+    LinearModel.fit(rows, transform=logarithm).save(spark, str(out))
+    with pytest.raises(ConfigurationError, match="log"):
+        LinearModel.load(spark, str(out))
+    model = LinearModel.load(spark, str(out), [logarithm])
+    assert model.weights["wind"] == {"flag": pytest.approx(np.log(4))}
+    assert_allclose(model.predict(rows).toPandas().predicted_solar_power_proxy, [20] * 3 + [5] * 5)
+
+
+def test_new_readings_are_scored_with_lags_from_the_archive(spark, odd_dir, data, out):
+    new = run_sql(odd_dir, result_sql()["clean_weather"]).to_pandas()
+    history = brute_force.table(odd_dir, "weather_obs").merge(
+        new[["country", "location_name", "last_updated"]], how="left", indicator="source"
+    )
+    rows = pd.concat([history[history.source == "left_only"], new], ignore_index=True)
+    rows = rows.rename(columns={"last_updated": "datetime", "cloud": "cloud_cover"}).dropna(subset="datetime")
+    rows = rows.sort_values(["datetime", "feed_id", "obs_id"], na_position="first")
+    series = rows.groupby("location_name")
+    derived = {name: series[name[:-7]].shift(int(name[-2])) for name in brute_force.NUMERIC if "_lag_" in name}
+    derived["country_daily_mean_temp"] = rows.groupby(["country", "datetime"]).temperature_celsius.transform("mean")
+    spread = series.temperature_celsius.transform(lambda values: values.rolling(3, min_periods=1).std())
+    derived["temperature_celsius_roll_std_3d"] = spread.fillna(0.0)
+    for unit, turns in {"hour": rows.datetime.dt.hour / 24, "day": rows.datetime.dt.dayofyear / 365.25}.items():
+        derived |= {f"{unit}_sin": np.sin(2 * np.pi * turns), f"{unit}_cos": np.cos(2 * np.pi * turns)}
+    rows = rows.assign(**derived).dropna(subset="feed_id").sort_values("feed_id")
+
+    result = linear_models.score_new_readings(spark, odd_dir, out).orderBy("feed_id").toPandas()
+    train = run_sql(odd_dir, result_sql()["build_features"]).to_pandas()
+    assert result.feed_id.tolist() == rows.feed_id.tolist()
+    assert result.filled_predictors.tolist() == rows[brute_force.LINEAR_PREDICTORS].isna().sum(axis=1).tolist()
+    for target in TARGET_NAMES:
+        assert_allclose(result[f"predicted_{target}_power_proxy"], NumericFit(train, target).predict(rows), atol=1e-5)
+
+    shutil.copytree(odd_dir, data, dirs_exist_ok=True)
+    write_table(data, WEATHER_OBS, [])
+    assert linear_models.score_new_readings(spark, data, out, model_dir=str(out / "model")).count() == len(result)
+    with pytest.raises(DataQualityError, match="no rows"):
+        linear_models.score_new_readings(spark, data, out)
 
 
 def test_with_every_feature_kept_those_without_variation_get_no_weight(spark, odd_dir, out):

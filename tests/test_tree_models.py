@@ -1,6 +1,7 @@
 import json
 import math
 import shutil
+import weakref
 from functools import partial
 from itertools import combinations, product
 
@@ -8,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 
 from meteospark.errors import DataQualityError, MissingInputError, SchemaError
@@ -16,12 +18,14 @@ from meteospark.models import tree_shap, tuning
 from meteospark.models.families import TreeModels
 from meteospark.models.storage import load_model, save_model
 from meteospark.models.trees import BoostingSettings, ForestSettings, TrainingSet, TreeSettings
-from meteospark.plans import model_choice, training
+from meteospark.plans import explanation, model_choice, training
 from meteospark.plans.linear_models import score_with_saved_model
+from meteospark.settings import PARALLEL_ACTIONS
 from meteospark.sources.schemas import X_TEST
 from meteospark.sources.shared_split import read_training_rows
 from meteospark.sources.tables import read_table
 from tests import brute_force
+from tests.support import spark_settings
 
 
 @pytest.fixture(scope="module")
@@ -111,10 +115,39 @@ def test_tree_search_scores_are_means_over_contiguous_folds(spark, odd_dir):
         runs = np.array_split(brute_force.pairs(odd_dir, "train")[target.label].to_numpy(), 5)
         errors = [np.abs(run - np.concatenate(runs[:i] + runs[i + 1 :]).mean()).mean() for i, run in enumerate(runs)]
         assert result.cv_mae[target.name, 0] == pytest.approx(np.mean(errors))
+        assert result.cv_mae[target.name, 10] == pytest.approx(result.cv_mae[target.name, 30])
         assert result.is_best[target.name].sum() == 1
         assert result.is_best[target.name].idxmax() == result.cv_mae[target.name].idxmin()
 
 
+def test_a_search_holds_only_the_models_that_it_is_working_on(spark, monkeypatch, odd_dir):
+    fit, models, alive = TrainingSet.fit, [], []
+
+    def fit_and_count(training_set, target, settings):
+        model = fit(training_set, target, settings)
+        models.append(weakref.ref(model.regressor))
+        alive.append(sum(reference() is not None for reference in models))
+        return model
+
+    monkeypatch.setattr(TrainingSet, "fit", fit_and_count)
+    with spark_settings(spark, {PARALLEL_ACTIONS.key: 3}):
+        training.tree_grid_search(spark, odd_dir, grid=[TreeSettings(1, 1)])
+    assert len(alive) == 10 and max(alive) <= 3
+
+
+def test_a_seed_gives_the_same_forest_on_any_number_of_cores(spark, monkeypatch):
+    def predictions(cores: int) -> np.ndarray:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(20_000, numPartitions=cores).selectExpr(
+            "id AS row_id", "sin(id) AS x", "id % 3 = 0 AS flag", *(f"sin(id) + id % 3 AS {t.label}" for t in TARGETS)
+        )
+        model = TrainingSet.of(rows).fit(SOLAR, ForestSettings(3, 3, 1, "all"))
+        assert model.predictors == ["x", "flag"] and model.regressor.featureImportances[1] > 0
+        return model.predict(rows).orderBy("row_id").toPandas()[SOLAR.predicted]
+
+    assert_allclose(predictions(2), predictions(4))
+
+
 def test_forest_search_draws_the_same_five_settings_for_both_targets(spark, odd_dir):
     grid = [ForestSettings(*values, "sqrt") for values in product((2, 3), (1, 2), (1, 2))]
     result = training.forest_random_search(spark, odd_dir, grid=grid).toPandas()
@@ -235,7 +268,7 @@ def test_shapley_values_are_exact_and_add_up_to_the_prediction(spark, odd_dir, o
 
 
 def test_the_explanation_ranks_the_true_causes_first(spark, odd_dir, out):
-    ranking = model_choice.explain_tree_ensemble(spark, odd_dir, out).toPandas()
+    ranking = explanation.explain_tree_ensemble(spark, odd_dir, out).toPandas()
     leaders = ranking[ranking.importance_rank == 1]
     assert dict(zip(leaders.target, leaders.feature)) == {"wind": "gust_kph", "solar": "humidity"}
     assert len(pd.read_parquet(out / "shap_values.parquet")) == len(ranking) * len(brute_force.pairs(odd_dir, "test"))
