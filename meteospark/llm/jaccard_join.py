@@ -28,6 +28,8 @@ from meteospark.llm.set_groups import Blocking, group_members, pivot_cells, rema
 from meteospark.llm.shingle_order import ordered_sets
 from meteospark.operators.lookups import Lookup
 
+_FOUND = "set_id long, root_id long, links long"
+
 # The most cells in the table that says which probe has which token.
 _PROBE_CELLS = 32 << 20
 
@@ -90,7 +92,7 @@ class _Sets:
         threshold, cell = self.threshold, ["leader", "tree", "probing"]
         rows = cells.select(*cell, "block", "set_id", "n_shingles", "entries")
         filled = rows.join(self._distinct.select("set_id", "copies", "tokens"), "set_id").groupBy(cell)
-        return filled.applyInArrow(lambda one: _join_cell(one, threshold, once), "set_id long, root_id long, links long")
+        return filled.applyInArrow(lambda one: _join_cell(one, threshold, once), _FOUND)
 
     def per_document(self, per_set: DataFrame) -> DataFrame:
         documents = self._all.select("doc_id", "n_shingles", "set_id", "copies")

@@ -79,7 +79,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     later = repeated_spans(docs, settings).where("NOT is_first")
     resumes = F.lag("end_word", default=0).over(Window.partitionBy("doc_id").orderBy("start_word"))
     gaps = later.select("doc_id", "end_word", F.struct(resumes.alias("start"), "start_word").alias("gap"))
-    edits = gaps.groupBy("doc_id").agg(F.sort_array(F.collect_list("gap")).alias("kept"), F.max("end_word").alias("tail"))
+    edits = gaps.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("gap")).alias("kept"), F.max("end_word").alias("tail")
+    )
 
     def shortened(text: Column, edit: Column) -> Column:
         def kept_text(words: Column) -> Column:

@@ -62,7 +62,8 @@ def strong_spans(text: str) -> list[str]:
 
 def test_the_report_equals_a_plain_regular_expression_scan(spark, data):
     rng = random.Random(9)
-    pieces = ["token", "API_Key", "paſſword", "=", " : ", '"', " ", "\n\n", "😀", "é", "abc", HEX, HEX[1:], ACCESS[:19], "Z"]
+    pieces = ["token", "API_Key", "paſſword", "=", " : ", '"', " ", "\n\n", "😀", "é", "abc"]
+    pieces += [HEX, HEX[1:], ACCESS[:19], "Z"]
     rows = [(number, "".join(rng.choices(pieces, k=40))) for number in range(200)]
     rows += [(200, "token=token : abcdefg"), (201, f"user=ann secret='{HEX}' " * 3_000), *odd_documents()]
     write_table(data, DOCUMENTS, ({"doc_id": doc_id, "text": text} for doc_id, text in rows))

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from meteospark.execution import small_table
 from meteospark.llm import token_counts
-from meteospark.llm.shared_files import create_file, list_files
+from meteospark.llm.shared_files import create_file
 from meteospark.llm.token_counts import document_lengths, file_totals
+from meteospark.sources.files import list_files
 
 END = 7
 
@@ -26,7 +27,7 @@ def test_documents_are_stitched_across_blocks_and_segments(spark, monkeypatch, d
         ]
     (data / "notes.txt").write_text("no tokens")
 
-    files = list_files(spark, str(data), "*.bin")
+    files = list_files(spark, str(data), "*.bin").select("path", "length")
     files = files.union(files).union(small_table(spark, [(None, 8), ("unsized", None)], "path string, length long"))
     found = document_lengths(files.withColumn("block", F.lit("mine")), END, id_type, block_tokens)
     found = found.withColumn("path", F.substring_index("path", "/", -1))
