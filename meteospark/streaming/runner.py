@@ -18,7 +18,7 @@ from meteospark.sources.tables import find_tables, require_columns, scan
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_SOURCE_FILES = "source_files"
+_SOURCE_FILES = "source_files.parquet"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -50,13 +50,13 @@ def stream_table(
 
 def _require_only_new_files(path: str, output: OutputFolder) -> None:
     """Spark knows files by name: it would miss rows added to one, and count those of a rewritten table twice."""
-    seen = KeyedTable(output.spark, output.path(_SOURCE_FILES), ["path"])
-    arrived = files.list_files(output.spark, path)
-    if seen.version is not None:
-        if changed := seen.read().subtract(arrived).first():
+    arrived, record = files.list_files(output.spark, path), output.path(_SOURCE_FILES)
+    if files.exists(output.spark, record):
+        seen = output.spark.read.schema(arrived.schema).parquet(record)
+        if changed := seen.subtract(arrived).first():
             raise ChangedInputError(f"{changed.path} has changed or gone since it was read. Use a new output folder.")
-        arrived = arrived.subtract(seen.read())
-    seen.upsert(arrived)
+        arrived = arrived.subtract(seen)
+    arrived.write.parquet(record, mode="append")
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:
