@@ -36,7 +36,7 @@ SEED = 42
 DEEPEST = 30
 TOP_FEATURES = 10
 
-_SMALLEST_PARTITION_ROWS = 2_000
+_SMALLEST_PARTITION_ROWS = 4_000
 _LARGEST_PARTITION_ROWS = 1_000_000
 
 # From this size on, remembering each row's node costs less than walking the trees again at every level.
@@ -101,7 +101,7 @@ class BoostingSettings:
     max_depth: int = 3
     n_estimators: int = 100
     min_samples_leaf: int = field(default=1, kw_only=True)
-    max_bins: int = field(default=64, kw_only=True)
+    max_bins: int = field(default=32, kw_only=True)
 
     family: ClassVar[str] = "boosted"
     flattens: ClassVar[bool] = False
