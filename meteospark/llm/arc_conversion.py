@@ -51,7 +51,8 @@ def convert_arc(
     one, and on ties, it is the earliest.
 
     Returns each new ``path`` with its ``source``, its records by type, and the ``skipped_bytes`` that belonged to
-    no record. Null paths are ignored, and a file that is named twice is converted once.
+    no record. Null paths are ignored, and a file that is named twice is converted once. A file that cannot be
+    read or decompressed stops the job.
     """
     folder = OutputFolder.for_job(files.sparkSession, out_dir, "convert_arc").root
     tasks = FileTasks(files)

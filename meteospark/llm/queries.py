@@ -15,7 +15,7 @@ from meteospark.llm.suffix_dedup import repeated_spans
 from meteospark.llm.tokens import read_vocabulary
 from meteospark.llm.top_k import quantize, top_inner_products
 from meteospark.llm.toxicity import fit_toxicity
-from meteospark.sources.tables import read_table
+from meteospark.sources.tables import read_as_stored, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
@@ -106,8 +106,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
-    labels = read_table(spark, data_dir, LABELS.only("doc_id", name))
-    return labels.where(~held_out).withColumnRenamed(name, "label")
+    labels = read_as_stored(spark, data_dir, LABELS.only("doc_id"))
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
 
 
 def _as_predictions(scores: DataFrame, held_out: Column) -> DataFrame:
