@@ -29,8 +29,10 @@ def number_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
         .sortWithinPartitions(*order)
         .withColumns({PIECE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes, first_serials = [0] * pieces, [0] * pieces
-    for piece, size, serial in ranged.groupBy(PIECE).agg(F.count("*"), F.min("_serial")).collect():
+    measured = ranged.groupBy(PIECE).agg(F.count("*"), F.min("_serial")).collect()
+    filled = 1 + max((piece for piece, _, _ in measured), default=0)
+    sizes, first_serials = [0] * filled, [0] * filled
+    for piece, size, serial in measured:
         sizes[piece], first_serials[piece] = size, serial
     shifts = (start - serial for start, serial in zip(accumulate(sizes, initial=0), first_serials))
     position = F.expr(f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[{PIECE}]")
