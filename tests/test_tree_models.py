@@ -126,7 +126,7 @@ def test_a_search_holds_only_the_models_that_it_is_working_on(spark, monkeypatch
     def fit_and_count(training_set, target, settings):
         model = fit(training_set, target, settings)
         models.append(weakref.ref(model.regressor))
-        alive.append(sum(reference() is not None for reference in models))
+        alive.append(sum(held() is not None for held in models))
         return model
 
     monkeypatch.setattr(TrainingSet, "fit", fit_and_count)
