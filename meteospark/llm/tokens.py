@@ -17,7 +17,7 @@ from meteospark.llm.arrays import from_binary, to_binary
 ID_TYPE = "<u4"
 
 # Texts are encoded in slices of this size; within one, each distinct word is looked up once.
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 3 << 20
 
 _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 200
@@ -63,6 +63,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by ``end_id``, and the bounds of the texts among them."""
         ids, bounds = self._encode_texts(texts.fill_null(""))
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
