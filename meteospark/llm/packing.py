@@ -102,9 +102,9 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     return Packing(placements, _certificates(packed))
 
 
-def assemble_sequences(pieces: DataFrame, packing: Packing) -> DataFrame:
+def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     """For each ``sequence_id`` its ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it."""
-    placed = pieces.select("doc_id", "piece", "ids").join(packing.placements, ["doc_id", "piece"])
+    placed = pieces.select("doc_id", "piece", "ids").join(placements, ["doc_id", "piece"])
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(in_order.alias("parts")).select(
         "sequence_id",

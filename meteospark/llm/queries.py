@@ -8,7 +8,7 @@ from meteospark.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, uniq
 from meteospark.llm.decontamination import find_contamination
 from meteospark.llm.jaccard_join import JoinSettings, near_duplicates
 from meteospark.llm.labelled import is_held_out
-from meteospark.llm.packing import PackingSettings, cut_documents, pack_pieces
+from meteospark.llm.packing import PackingSettings, assemble_sequences, cut_documents, pack_pieces
 from meteospark.llm.quality import QualityModel, fit_quality
 from meteospark.llm.secret_scan import DETECTORS, find_secrets
 from meteospark.llm.suffix_dedup import repeated_spans
@@ -95,10 +95,18 @@ def learn_quality(docs: DataFrame, data_dir: str) -> QualityModel:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per piece, with its place in its document and in its sequence, and the CRC-32 of its ids."""
-    settings, vocabulary = PackingSettings(), read_vocabulary(TOKENIZER_FILE, tokenizer_dir, by_word=True)
-    pieces = cut_documents(docs, vocabulary, END_OF_DOCUMENT, settings.sequence_tokens)
-    pieces = materialize_as_table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return pieces.join(pack_pieces(pieces, settings).placements, ["doc_id", "piece"])
+    pieces = materialize_as_table(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.join(pack_pieces(pieces).placements, ["doc_id", "piece"])
+
+
+def token_sequences(docs: DataFrame, manifest: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of the sequences that the ``packing_manifest`` of ``docs`` describes, as a trainer reads them."""
+    return assemble_sequences(_pieces(docs, tokenizer_dir), manifest)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    vocabulary = read_vocabulary(TOKENIZER_FILE, tokenizer_dir, by_word=True)
+    return cut_documents(docs, vocabulary, END_OF_DOCUMENT, PackingSettings().sequence_tokens)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def test_assembled_sequences_decode_to_the_documents(spark):
     vocabulary, end_id = read_vocabulary("byte_bpe_50k.json"), 50_256
     rows = [(number, "Grüße, " * number) for number in range(8)]
     pieces = materialize(cut_documents(documents(spark, rows), vocabulary, end_id, 64))
-    sequences = assemble_sequences(pieces, pack_pieces(pieces, PackingSettings(64))).collect()
+    sequences = assemble_sequences(pieces, pack_pieces(pieces, PackingSettings(64)).placements).collect()
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     decoded = [
         (doc_id, tokenizer.decode(ids[:-1].tolist()))
