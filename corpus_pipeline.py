@@ -7,18 +7,21 @@ left out and rows that share one count once; an empty table gives an empty table
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.llm.corpus import BENCHMARK, DOCUMENTS
+from meteospark.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from meteospark.llm.decontamination import remove_contaminated
 from meteospark.llm.jaccard_join import remove_near_duplicates
 from meteospark.llm.quality import keep_quality
-from meteospark.llm.queries import learn_quality, packing_manifest
+from meteospark.llm.queries import TOKENIZER_FILE, learn_quality, packing_manifest, token_sequences
 from meteospark.llm.secret_scan import redact_secrets
+from meteospark.llm.tokens import read_vocabulary
 from meteospark.session import build_session
+from meteospark.sources.files import fingerprint
 from meteospark.sources.output import OutputFolder
-from meteospark.sources.tables import read_as_stored, read_table
+from meteospark.sources.tables import find_tables, read_as_stored, read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,18 +58,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result under its stage's name in ``out_dir``."""
-    output = OutputFolder.for_job(spark, out_dir, "corpus_pipeline")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, *, sequences: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result under its stage's name in ``out_dir``.
+
+    Run again with the same ``out_dir``, it resumes at the first stage that is unfinished or whose input has changed.
+    With ``sequences`` it also writes the table of that name, with the token ids of every sequence.
+    """
+    inputs, output = _stage_inputs(spark, sf_dir), OutputFolder.for_job(spark, out_dir, "corpus_pipeline")
+    progress, finished = output.subfolder("_progress"), None
     docs = read_as_stored(spark, sf_dir, DOCUMENTS, spread=True)
     for name, stage in STAGES:
-        docs = output.write_table(name, stage(spark, docs, sf_dir))
+        finished = progress.run_stage(
+            name, lambda _: output.write_table(name, stage(spark, docs, sf_dir)), finished, inputs.get(name, "")
+        )
+        kept, docs = docs, output.read_table(name)
+    if sequences:
+        output.write_table("sequences", token_sequences(kept, docs))
     return docs
 
 
+def _stage_inputs(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    """Fingerprints of what stages read from outside. Stops, before any work is done, if some of it is absent."""
+    paths = find_tables(spark, sf_dir, DOCUMENTS, LABELS, BENCHMARK)
+    documents, labels, benchmark = (fingerprint(spark, path) for path in paths)
+    tokenizer = hashlib.sha256(read_vocabulary(TOKENIZER_FILE).definition.encode()).hexdigest()
+    return {"filter_quality": f"{documents}; {labels}", "decontaminate": benchmark, "pack_sequences": tokenizer}
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
     parser.add_argument("out_dir", help="the folder to write each stage's result to")
+    parser.add_argument("--sequences", action="store_true", help="also write the token ids of every sequence")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir, arguments.out_dir)
+    run(build_session("corpus pipeline"), arguments.data_dir, arguments.out_dir, sequences=arguments.sequences)
