@@ -1,15 +1,17 @@
 """The junk and the credential in this file are made up for the tests."""
 
 import random
+import zlib
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from meteospark.errors import ConfigurationError
 from meteospark.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
 from tests.llm.corpora import documents, edited, odd_documents, prose, texts_by_id, unique
-from tests.support import write_table
+from tests.support import read_rows, write_table
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data, out):
@@ -45,3 +47,59 @@ def test_without_labels_or_benchmark_every_odd_document_gets_through(spark, data
     packed = corpus_pipeline.run(spark, data, out).toPandas()
     assert texts_by_id(spark.read.parquet(str(out / "redact_credentials.parquet"))) == unique(rows)
     assert set(packed.doc_id) == set(unique(rows))
+
+
+def write_clean_corpus(data) -> None:
+    rng = random.Random(18)
+    write_table(data, DOCUMENTS, ({"doc_id": number, "text": prose(rng, 100 * number)} for number in range(8)))
+    write_table(data, LABELS, [])
+    write_table(data, BENCHMARK, [])
+
+
+def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_has_new_input(spark, data, out, monkeypatch):
+    names, started, broken = [name for name, _ in corpus_pipeline.STAGES], [], {"redact_credentials"}
+
+    def recorded(name: str):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            if name in broken:
+                raise OSError("The cluster is gone.")
+            return docs
+
+        return name, stage
+
+    def rerun() -> list[str]:
+        started.clear()
+        assert corpus_pipeline.run(spark, data, out).count() == 8
+        return started
+
+    write_clean_corpus(data)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(recorded, names)))
+    with pytest.raises(OSError, match="gone"):
+        rerun()
+    broken.clear()
+    assert rerun() == names[3:]
+    assert rerun() == []
+    write_table(data, BENCHMARK, [{"item_id": 1, "text": "a new item"}])
+    assert rerun() == names[2:]
+    write_table(data, LABELS, [{"doc_id": 1, "quality": 1}])
+    assert rerun() == names
+
+
+def test_written_sequences_hold_every_piece_where_the_manifest_says(spark, data, out, monkeypatch):
+    write_clean_corpus(data)
+    shorten = ("shorten", lambda spark, docs, sf_dir: docs.withColumn("text", F.substr("text", F.lit(50))))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [shorten, corpus_pipeline.STAGES[-1]])
+    pieces = corpus_pipeline.run(spark, data, out, sequences=True).collect()
+    ids = {row["sequence_id"]: row["ids"] for row in read_rows(out / "sequences.parquet")}
+    assert len(pieces) > 8 and sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
+def test_an_absent_tokenizer_stops_the_run_before_the_first_stage(spark, data, out, monkeypatch):
+    write_clean_corpus(data)
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ConfigurationError):
+        corpus_pipeline.run(spark, data, out)
+    assert not out.exists()
