@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meteospark.llm.arrays import bounds_of, from_binary, run_bounds, text_slices, to_binary
@@ -24,6 +24,7 @@ from meteospark.llm.words import Words
 
 _CHUNK_BYTES = 6 << 20
 _ROW_BYTES = 64
+_MAX_TASKS = 100_000
 _LEVELS_PER_DOUBLING = 6
 _HALF, _BYTE, _TOP_BYTE = np.array([32, 8, 56], np.uint64)
 
@@ -40,15 +41,24 @@ def ordered_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> D
     parts = max(math.ceil(size / _CHUNK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(shingle_words, threshold, parts)
 
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("chunk")
-    counts = chunks.applyInArrow(lambda docs: steps.count(docs), "chunk long, bucket long, keys binary, counts binary")
-    levels = counts.groupBy("bucket").applyInArrow(_add_up, "chunk long, bucket long, levels binary")
-    return chunks.cogroup(levels.groupBy("chunk")).applyInArrow(
+    chunks = _deal(texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(parts))), "chunk", parts)
+    counts = chunks.applyInArrow(lambda docs: steps.count(docs), "chunk int, bucket long, keys binary, counts binary")
+    levels = _deal(counts, "bucket", parts).applyInArrow(_add_up, "chunk int, bucket int, levels binary")
+    return chunks.cogroup(_deal(levels, "chunk", parts)).applyInArrow(
         lambda docs, replies: steps.order(docs, replies),
         "doc_id long, n_shingles long, n_own long, digest binary, tokens binary, prefix array<long>, typicality double",
     )
 
 
+def _deal(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Give each of the numbered ``groups`` its own task, or all tasks an equal share if they are too many for that.
+
+    Hashing so few keys would leave some tasks empty and give others several times their share.
+    """
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(min(groups, _MAX_TASKS), number).groupBy(number)
+
+
 def _add_up(bucket: pa.Table) -> pa.Table:
     """Answer every key with its frequency level, which is 0 for a shingle of just one document."""
     keys, bounds = from_binary(bucket["keys"], np.uint32)

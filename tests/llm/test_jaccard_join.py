@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meteospark.execution import small_table
 from meteospark.llm import jaccard_join as join_module
@@ -13,6 +14,7 @@ from meteospark.llm.components import connected_components
 from meteospark.llm.jaccard_join import JoinSettings, jaccard_join, near_duplicates, remove_near_duplicates
 from meteospark.llm.prefix_tree import PrefixTree, Probes
 from meteospark.llm.set_groups import Blocking, remaining_cells
+from meteospark.llm.shingle_order import ordered_sets
 from tests.llm.corpora import Document, documents, edited, odd_documents, prose, shingles, texts_by_id, unique, words_of
 from tests.support import AS_IF_LARGE, spark_settings
 
@@ -111,3 +113,11 @@ def test_components_of_long_paths(spark):
     links = [*pairwise(odd), *pairwise(range(0, 60, 2)), (99, 99)]
     result = connected_components(small_table(spark, links, "a long, b long")).collect()
     assert sorted(map(tuple, result)) == [(node, node % 2) for node in range(2, 60)]
+
+
+def test_copies_of_one_text_are_ordered_in_equal_shares_by_all_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(500 * cores).selectExpr("id AS doc_id", "'one and the same text' AS text")
+    sets = ordered_sets(texts, 4, Fraction(4, 5))
+    shares = [count for _, count in sets.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == cores and max(shares) < 1.5 * min(shares)
