@@ -99,7 +99,7 @@ def _match_lengths(detector: Detector) -> Column:
 def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Every match, weak or strong, with its position and the number of its ``scope``."""
     decisive = (detector for detector in detectors if detector.role == SECRET or not detector.weak)
-    suspects = texts.where(reduce(or_, (F.col("text").rlike(detector.pattern) for detector in decisive)))
+    is_suspect = reduce(or_, (F.col("text").rlike(detector.pattern) for detector in decisive))
     scans = [
         F.struct(
             *(F.lit(getattr(detector, name)).alias(name) for name in ("kind", "role", "weak", "min_length")),
@@ -107,7 +107,8 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         )
         for detector in (*detectors, _SCOPE_BREAK)
     ]
-    scanned = suspects.select("doc_id", F.inline(F.array(*scans)))
+    # As a filter, the patterns would be pushed below the shuffle that spreads a table of few files over the cores.
+    scanned = texts.select("doc_id", F.inline(F.when(is_suspect, F.array(*scans))))
     matches = scanned.select("*", F.posexplode("matches").alias("number", "lengths")).drop("matches")
     in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
     placed = (

@@ -8,7 +8,7 @@ import pytest
 
 from meteospark.llm.corpus import DOCUMENTS
 from meteospark.llm.queries import secret_report
-from meteospark.llm.secret_scan import find_secrets, redact_secrets
+from meteospark.llm.secret_scan import DETECTORS, _candidates, find_secrets, redact_secrets
 from tests.llm.corpora import documents, odd_documents, texts_by_id, unique
 from tests.support import write_table
 
@@ -81,3 +81,10 @@ def test_redaction_replaces_overlapping_parts_once_and_leaves_other_texts(spark)
     expected = unique(rows) | {1: '😀 token = "[REDACTED]" and [REDACTED]', 2: "[REDACTED] first"}
     assert texts_by_id(redact_secrets(documents(spark, rows))) == expected
     assert redact_secrets(documents(spark, [])).count() == 0
+
+
+def test_texts_are_spread_over_the_tasks_before_any_pattern_is_tried(spark, capsys):
+    texts = spark.range(10).selectExpr("id AS doc_id", "string(id) AS text").repartition(4)
+    _candidates(texts, DETECTORS).explain()
+    after_spreading, _, before_spreading = capsys.readouterr().out.partition("RoundRobinPartitioning")
+    assert "RLIKE" in after_spreading and "Range" in before_spreading and "RLIKE" not in before_spreading
