@@ -4,10 +4,11 @@ A first pass lists the payload digest of every response. Spark picks one origina
 streams each ARC file into its WARC file, writing the other captures as revisit records. Payloads are never shuffled.
 """
 
+import io
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meteospark.execution import materialize_as_table
 from meteospark.llm.arc import DESCRIPTION_SCHEME, ArcReader, ArcRecord
-from meteospark.llm.shared_files import FileTasks, create_file, open_stream
+from meteospark.llm.shared_files import FileTasks, create_file, met_damage, open_salvaging, open_stream
 from meteospark.llm.warc import encode_record, labelled_digest, split_http
 from meteospark.operators.lookups import GROUP_ROWS, Lookup
 from meteospark.sources.output import OutputFolder
@@ -33,6 +34,8 @@ _CAPTURES = (
 )
 _CAPTURES_PER_BATCH = 2_000
 
+_Opener = Callable[[str], io.BufferedReader]
+
 
 def convert_arc(
     files: DataFrame,
@@ -40,6 +43,7 @@ def convert_arc(
     precedence: Column | None = None,
     min_revisit_bytes: int = 1_000,
     compression_level: int = 1,
+    salvage: bool = False,
 ) -> DataFrame:
     """Write a gzipped WARC file into ``out_dir`` for each ARC file, plain or gzipped, that ``path`` names.
 
@@ -52,25 +56,26 @@ def convert_arc(
 
     Returns each new ``path`` with its ``source``, its records by type, and the ``skipped_bytes`` that belonged to
     no record. Null paths are ignored, and a file that is named twice is converted once. A file that cannot be
-    read or decompressed stops the job.
+    read or decompressed stops the job. With ``salvage``, a gzipped file that is cut short or corrupt is instead
+    converted up to where that shows, and reported as ``damaged``; its last records may then be wrong.
     """
     folder = OutputFolder.for_job(files.sparkSession, out_dir, "convert_arc").root
-    tasks = FileTasks(files)
+    tasks, opener = FileTasks(files), open_salvaging if salvage else open_stream
 
     def list_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for rows in batched(_captures(path, min_revisit_bytes), _CAPTURES_PER_BATCH):
+            for rows in batched(_captures(path, opener, min_revisit_bytes), _CAPTURES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(rows)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, revisits in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path")):
-            yield pa.RecordBatch.from_pylist([_convert_file(path, revisits, folder, compression_level)])
+            yield pa.RecordBatch.from_pylist([_convert_file(path, opener, revisits, folder, compression_level)])
 
     captures = materialize_as_table(tasks.deal(tasks.files).mapInArrow(list_captures, _CAPTURES))
     plan = tasks.files.join(_revisits(captures, F.col("date") if precedence is None else precedence), "path", "left")
     counts = ", ".join(f"{name} long" for name in (*_RECORD_TYPES, "skipped_bytes"))
     in_order = tasks.deal(plan).sortWithinPartitions("path", "number")
-    return materialize_as_table(in_order.mapInArrow(convert, f"path string, source string, {counts}"))
+    return materialize_as_table(in_order.mapInArrow(convert, f"path string, source string, {counts}, damaged boolean"))
 
 
 def _revisits(captures: DataFrame, precedence: Column) -> DataFrame:
@@ -106,8 +111,8 @@ def _warc_headers(record: ArcRecord, path: str, number: int) -> dict[str, str |
     }
 
 
-def _captures(path: str, min_bytes: int) -> Iterator[dict]:
-    with open_stream(path) as stream:
+def _captures(path: str, opener: _Opener, min_bytes: int) -> Iterator[dict]:
+    with opener(path) as stream:
         for number, record in enumerate(ArcReader(stream)):
             http_headers, payload = split_http(record.block)
             if len(payload) < min_bytes or record.truncated:
@@ -125,13 +130,13 @@ def _captures(path: str, min_bytes: int) -> Iterator[dict]:
                 }
 
 
-def _convert_file(source: str, revisits: Iterator[dict], folder: str, compression_level: int) -> dict:
+def _convert_file(source: str, opener: _Opener, revisits: Iterator[dict], folder: str, compression_level: int) -> dict:
     """Convert one file, given its revisits in order, and return its row of the report."""
     stem = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".arc")
     path = f"{folder}/{stem}-{xxhash.xxh3_64_hexdigest(source.encode())}.warc.gz"
     counts = Counter(dict.fromkeys(_RECORD_TYPES, 0))
     revisit = next(revisits, None)
-    with open_stream(source) as stream, create_file(path) as target:
+    with opener(source) as stream, create_file(path) as target:
         reader = ArcReader(stream)
         for number, record in enumerate(reader):
             headers, block = _warc_headers(record, source, number), record.block
@@ -146,4 +151,5 @@ def _convert_file(source: str, revisits: Iterator[dict], folder: str, compressio
                 block, revisit = split_http(block)[0], next(revisits, None)
             target.write(encode_record(headers, block, compression_level))
             counts[headers["WARC-Type"]] += 1
-    return {"path": path, "source": source, **counts, "skipped_bytes": reader.skipped_bytes}
+    faults = {"skipped_bytes": reader.skipped_bytes, "damaged": met_damage(stream)}
+    return {"path": path, "source": source, **counts, **faults}

@@ -1,8 +1,10 @@
 """Binary files that tasks read and write themselves, on a file system that all machines share."""
 
+import gzip
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlsplit
@@ -48,6 +50,40 @@ def open_stream(path: str) -> io.BufferedReader:
     return io.BufferedReader(system.open_input_stream(location), _BUFFER_BYTES)
 
 
+class _UpToDamage(io.RawIOBase):
+    """Gzipped content that ends where it can no longer be decompressed. Errors of the file system still raise."""
+
+    def __init__(self, compressed: pa.NativeFile):
+        self._compressed, self._content = compressed, gzip.GzipFile(fileobj=compressed, mode="rb")
+        self.damaged = False
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return 0 if self.damaged else self._content.readinto1(buffer)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            self.damaged = True
+            return 0
+
+    def close(self) -> None:
+        self._compressed.close()
+        super().close()
+
+
+def open_salvaging(path: str) -> io.BufferedReader:
+    """Like ``open_stream``, but a gzipped file that is cut short or corrupt just ends there; see ``met_damage``."""
+    if not path.endswith(".gz"):
+        return open_stream(path)
+    system, location = _resolve(path)
+    return io.BufferedReader(_UpToDamage(system.open_input_stream(location, compression=None)), _BUFFER_BYTES)
+
+
+def met_damage(stream: io.BufferedReader) -> bool:
+    return getattr(stream.raw, "damaged", False)
+
+
 def read_declared(stream: io.BufferedReader, size: int) -> bytes:
     """Read ``size`` bytes or what is left, without setting aside memory for a size that may be corrupt."""
     parts = []

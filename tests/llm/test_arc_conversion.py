@@ -7,6 +7,7 @@ import io
 import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteospark.execution import small_table
@@ -90,6 +91,29 @@ def test_damage_is_skipped_and_counted_and_a_cut_record_is_marked():
     assert reader.skipped_bytes == len(b"noise\n" + impossible_date)
 
 
+def test_a_damaged_gzip_file_stops_the_job_unless_it_is_to_be_salvaged(spark, data):
+    records = [arc_record(1, f"http://a.example/{number}", "20010203", HTTP + b"x" * 500) for number in range(3)]
+    first, second, third = (gzip.compress(record, compresslevel=0) for record in records)
+    contents = {
+        "whole": first + second + third,
+        "cut": first + second + third[:-100],
+        "corrupt": first + second[:10] + b"\xff" * 20 + third,
+        "foreign": b"no gzip at all",
+    }
+    for name, content in contents.items():
+        (data / f"{name}.arc.gz").write_bytes(content)
+    files = list_files(spark, str(data), "*.arc.gz")
+    with pytest.raises(Exception, match="zlib inflate failed|Truncated compressed stream"):
+        convert_arc(files)
+
+    converted = convert_arc(files, salvage=True)
+    report = {Path(row.source).name.partition(".")[0]: (row.response, row.damaged) for row in converted.collect()}
+    assert report == {"whole": (3, False), "cut": (3, True), "corrupt": (1, True), "foreign": (0, True)}
+    written = read_warc(converted).collect()
+    assert all(record.intact and bool(record.truncated) == (len(record.payload) < 500) for record in written)
+    assert sum(bool(record.truncated) for record in written) == 1
+
+
 def test_the_reader_notices_a_changed_block(spark, data):
     (data / "one.arc").write_bytes(arc_file(1, ("http://a.example/", "20010203040506", HTTP + b"original")))
     converted = Path(convert_arc(list_files(spark, str(data), "*.arc"), data / "warc").first().path)
