@@ -5,6 +5,7 @@ matches wherever they stand. Weak ones match much harmless text, so their candid
 interval join finds a complementary part nearby, in the same scope: a paragraph or a section of a settings file.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,7 +25,7 @@ class Detector:
     """A Java pattern whose leftmost, non-overlapping matches are candidates for one part of a credential.
 
     The part is the pattern's ``group``, which must end where the match ends. Shorter than ``min_length``, it is
-    dropped.
+    dropped. A ``hint`` is a cheaper pattern that is found in every text with a match, so it changes no result.
     """
 
     kind: str
@@ -33,18 +34,28 @@ class Detector:
     group: int = 0
     min_length: int = 1
     weak: bool = False
+    hint: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _BASE64 = "[A-Za-z0-9+/]"
 _MIXED = "".join(f"(?={_BASE64}*[{alphabet}])" for alphabet in ("0-9", "A-Z", "a-z"))
 
+_ASSIGN = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
+_OPAQUE = rf"(?<!{_BASE64})(?={_BASE64}{{20}}){_MIXED}{_BASE64}+={{0,2}}"
+_PASSCODE = rf"""(?i)p(?<![a-z]p)(?:ass(?:word|wd|phrase)?|wd|in){_IS}([^\s"',;]+)"""
+
+# One hint looks back from the rare sign instead of trying each name at every letter. The other covers all of
+# Base64 with a single range of characters.
+_NAMED_VALUE = r"""[:=](?<=(?i:pass|word|wd|phrase|pin|secret|token|key|["'\x20]).)"""
+_LONG_RUN = "[+-z]{20}"
+
 DETECTORS = (
-    Detector("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6),
-    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
-    Detector("hex", SECRET, r"[0-9a-f]{24,}"),
-    Detector("opaque", SECRET, rf"(?<!{_BASE64})(?={_BASE64}{{20}}){_MIXED}{_BASE64}+={{0,2}}", weak=True),
-    Detector("passcode", SECRET, rf"""(?i)p(?<![a-z]p)(?:ass(?:word|wd|phrase)?|wd|in){_IS}([^\s"',;]+)""", 1, 3, True),
+    Detector("assign", SECRET, _ASSIGN, group=2, min_length=6, hint=_NAMED_VALUE),
+    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", hint=_LONG_RUN),
+    Detector("hex", SECRET, r"[0-9a-f]{24,}", hint=_LONG_RUN),
+    Detector("opaque", SECRET, _OPAQUE, weak=True, hint=_LONG_RUN),
+    Detector("passcode", SECRET, _PASSCODE, group=1, min_length=3, weak=True, hint=_NAMED_VALUE),
     Detector("account", IDENTIFIER, rf"(?i)(?:user(?:_?name)?|login|account|client_?id){_IS}([\w.@-]+)", 1, 2, True),
     Detector("endpoint", ENDPOINT, rf"""(?i)(?:[a-z]://|(?:host|server|endpoint){_IS})([^\s"'<>,;]+)""", 1, 4, True),
 )
@@ -96,10 +107,17 @@ def _match_lengths(detector: Detector) -> Column:
     return F.when(F.rlike("text", pattern), F.arrays_zip(*lengths))
 
 
+def _is_suspect(detectors: Sequence[Detector]) -> Column:
+    """Whether ``text`` has a secret or a strong match. Detectors with one hint share a single pass over most texts."""
+    text, by_hint = F.col("text"), defaultdict(list)
+    for detector in detectors:
+        if detector.role == SECRET or not detector.weak:
+            by_hint[detector.hint].append(text.rlike(detector.pattern))
+    return reduce(or_, (text.rlike(hint) & reduce(or_, matches) for hint, matches in by_hint.items()), F.lit(False))
+
+
 def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Every match, weak or strong, with its position and the number of its ``scope``."""
-    decisive = (detector for detector in detectors if detector.role == SECRET or not detector.weak)
-    is_suspect = reduce(or_, (F.col("text").rlike(detector.pattern) for detector in decisive))
     scans = [
         F.struct(
             *(F.lit(getattr(detector, name)).alias(name) for name in ("kind", "role", "weak", "min_length")),
@@ -108,7 +126,7 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         for detector in (*detectors, _SCOPE_BREAK)
     ]
     # As a filter, the patterns would be pushed below the shuffle that spreads a table of few files over the cores.
-    scanned = texts.select("doc_id", F.inline(F.when(is_suspect, F.array(*scans))))
+    scanned = texts.select("doc_id", F.inline(F.when(_is_suspect(detectors), F.array(*scans))))
     matches = scanned.select("*", F.posexplode("matches").alias("number", "lengths")).drop("matches")
     in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
     placed = (

@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -76,6 +78,17 @@ def test_the_report_equals_a_plain_regular_expression_scan(spark, data):
         assert [span for span in row.spans.split(",") if span.startswith(("assign", "access", "hex"))] == spans
 
 
+def test_hints_lose_no_part_that_is_alone_in_its_text(spark):
+    names = ("password", "PASSWD", "Secret", "token", "apikey", "API_KEY", "pass", "passphrase", "pwd", "PIN")
+    signs = ("=", ":", '":"', "'='", "   = ", '" :')
+    secrets = [f"{name}{sign}madeup" for name, sign in product(names, signs)] + [ACCESS[:20], HEX, OPAQUE[:20]]
+    texts = [layout.format(secret) for secret in secrets for layout in ("{}\nuser=ann", "user=ann é{}")]
+    docs = documents(spark, enumerate(texts))
+    found = sorted(find_secrets(docs).collect())
+    assert {part.doc_id for part in found} == set(range(len(texts)))
+    assert found == sorted(find_secrets(docs, [replace(detector, hint="") for detector in DETECTORS]).collect())
+
+
 def test_redaction_replaces_overlapping_parts_once_and_leaves_other_texts(spark):
     rows = [(1, f'😀 token = "{HEX}" and {ACCESS}'), (2, f"{HEX} first"), (3, "no token here"), *odd_documents()]
     expected = unique(rows) | {1: '😀 token = "[REDACTED]" and [REDACTED]', 2: "[REDACTED] first"}
