@@ -22,7 +22,7 @@ from meteospark.plans.training import train_linear_regression
 from meteospark.sources.schemas import WEATHER_OBS, X_TRAIN, Y_TRAIN
 from tests import brute_force
 from tests.brute_force import TARGET_NAMES, NumericFit
-from tests.support import run_sql, write_table
+from tests.support import AS_IF_LARGE, run_sql, spark_settings, write_table
 
 
 @pytest.fixture(params=["odd_dir", "small_dir"])
@@ -155,6 +155,16 @@ def test_more_than_4096_features_get_the_exact_least_squares_fit(spark):
     assert_allclose(np.cbrt(fitted.predicted_wind_power_proxy), expected, rtol=0, atol=1e-6)
 
 
+def test_the_solver_needs_no_broadcast_of_its_vectors(spark, monkeypatch):
+    monkeypatch.setattr(conjugate_gradients, "DENSE_UNKNOWNS", 1)
+    entries = [("a", "a", 4.0), ("a", "b", 1.0), ("b", "a", 1.0), ("b", "b", 3.0)]
+    matrix = small_table(spark, entries, "unknown string, other string, entry double")
+    right_side = small_table(spark, [("a", 1.0), ("b", 2.0)], "unknown string, value double")
+    with spark_settings(spark, AS_IF_LARGE):
+        solution = dict(conjugate_gradients.solve(matrix, right_side).collect())
+    assert solution == pytest.approx({"a": 1 / 11, "b": 7 / 11})
+
+
 def test_the_solver_stops_rather_than_return_an_unfinished_fit(spark, monkeypatch):
     monkeypatch.setattr(conjugate_gradients, "DENSE_UNKNOWNS", 1)
     monkeypatch.setattr(conjugate_gradients, "MAX_STEPS", 2)
