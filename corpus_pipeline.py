@@ -63,15 +63,20 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, *, sequenc
 
     Run again with the same ``out_dir``, it resumes at the first stage that is unfinished or whose input has changed.
     With ``sequences`` it also writes the table of that name, with the token ids of every sequence.
+    ``report.json`` says how many rows each stage took in and gave out.
     """
     inputs, output = _stage_inputs(spark, sf_dir), OutputFolder.for_job(spark, out_dir, "corpus_pipeline")
     progress, finished = output.subfolder("_progress"), None
     docs = read_as_stored(spark, sf_dir, DOCUMENTS, spread=True)
+    rows, report = docs.count(), {}
     for name, stage in STAGES:
         finished = progress.run_stage(
             name, lambda _: output.write_table(name, stage(spark, docs, sf_dir)), finished, inputs.get(name, "")
         )
         kept, docs = docs, output.read_table(name)
+        rows_in, rows = rows, docs.count()
+        report[name] = {"rows_in": rows_in, "rows_out": rows}
+    output.write_json("report", report)
     if sequences:
         output.write_table("sequences", token_sequences(kept, docs))
     return docs
