@@ -1,5 +1,6 @@
 """The junk and the credential in this file are made up for the tests."""
 
+import json
 import random
 import zlib
 
@@ -37,6 +38,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data, out):
     assert kept[-1].text[103].endswith(" token=[REDACTED]") and (kept[-1].n_chars == kept[-1].text.str.len()).all()
     pd.testing.assert_frame_equal(kept[-1].head(40), kept[0].head(40))
     assert sorted(packed.doc_id) == list(kept[-1].index)
+    report = json.loads((out / "report.json").read_text())
+    assert list(report) == [name for name, _ in corpus_pipeline.STAGES]
+    assert [tuple(rows.values()) for rows in report.values()] == [(64, 44), (44, 42), (42, 41), (41, 41), (41, 41)]
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
