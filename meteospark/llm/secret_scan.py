@@ -70,12 +70,13 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, max
     Positions count code points from 0, and ``end`` is exclusive. A part is ``linked`` if at most ``max_gap``
     characters away in its scope there is a secret or, for a secret, an identifier or an endpoint. Parts of
     different kinds may overlap. Null and empty texts have no parts; null and repeated ids follow ``unique_rows``.
+    ``match_start`` is where the whole match begins, which for an assigned value is at its name.
     """
     parts = materialize_as_table(_candidates(unique_texts(docs), detectors))
     keys = ["doc_id", "kind", "start"]
     linked = _with_complement(parts, max_gap).select(*keys, F.lit(True).alias("linked")).distinct()
     reported = parts.join(linked, keys, "left").fillna({"linked": False}).where("linked OR NOT weak")
-    return reported.select("doc_id", "kind", "role", "start", "end", "linked")
+    return reported.select("doc_id", "kind", "role", "start", "end", "linked", "match_start")
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
@@ -134,10 +135,11 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumn("end", F.sum(F.col("lengths.skipped") + F.col("lengths.matched")).over(in_order))
         .where("lengths.part >= min_length")
         .withColumn("start", F.col("end") - F.col("lengths.part"))
+        .withColumn("match_start", F.col("end") - F.col("lengths.matched"))
     )
     is_break = F.col("role") == _SCOPE_BREAK.role
     scoped = placed.withColumn("scope", F.count_if(is_break).over(Window.partitionBy("doc_id").orderBy("start")))
-    return scoped.where(~is_break).select("doc_id", "scope", "kind", "role", "weak", "start", "end")
+    return scoped.where(~is_break).select("doc_id", "scope", "kind", "role", "weak", "start", "end", "match_start")
 
 
 def _with_complement(parts: DataFrame, max_gap: int) -> DataFrame:

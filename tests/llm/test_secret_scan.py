@@ -54,7 +54,7 @@ def strong_spans(text: str) -> list[str]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(detectors)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -78,6 +78,13 @@ def test_the_report_equals_a_plain_regular_expression_scan(spark, data):
         assert [span for span in row.spans.split(",") if span.startswith(("assign", "access", "hex"))] == spans
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, data):
+    write_table(data, DOCUMENTS, [{"doc_id": 1, "text": f'😀 Token = "{HEX}" secret=short'}])
+    [row] = secret_report(spark, data).collect()
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_hints_lose_no_part_that_is_alone_in_its_text(spark):
     names = ("password", "PASSWD", "Secret", "token", "apikey", "API_KEY", "pass", "passphrase", "pwd", "PIN")
     signs = ("=", ":", '":"', "'='", "   = ", '" :')
