@@ -53,3 +53,13 @@ def test_a_fit_stops_on_a_missing_label(training):
     vectors = training.vectors.selectExpr("row_id", "features", WIND.label, f"nullif(row_id, 7) AS {SOLAR.label}")
     with pytest.raises(DataQualityError, match="label"):
         replace(training, vectors=vectors).fit(SOLAR, TreeSettings(2, 1))
+
+
+def test_an_unlimited_tree_equals_that_of_spark_ml_in_few_passes(training, monkeypatch):
+    levels = calls(monkeypatch, tree_growth, "_next_level")
+    own = training.fit(SOLAR, TreeSettings(30, 20)).regressor
+    plain = DecisionTreeRegressor(labelCol=SOLAR.label, maxDepth=30, minInstancesPerNode=20, maxBins=64)
+    plain = plain.fit(training.vectors)
+    assert len(levels) < plain.depth / 2 and own.numNodes == plain.numNodes
+    assert_allclose(outputs(own, training), outputs(plain, training))
+    assert_allclose(own.featureImportances.toArray(), plain.featureImportances.toArray())
