@@ -63,3 +63,15 @@ def test_an_unlimited_tree_equals_that_of_spark_ml_in_few_passes(training, monke
     assert len(levels) < plain.depth / 2 and own.numNodes == plain.numNodes
     assert_allclose(outputs(own, training), outputs(plain, training))
     assert_allclose(own.featureImportances.toArray(), plain.featureImportances.toArray())
+
+
+def test_a_shallower_tree_scores_as_if_fitted_alone_and_no_tree_is_gathered(training, monkeypatch):
+    parts = [TreeSettings(depth, 5) for depth in (2, 8, 30)]
+    assert {tuning._fit_that_serves(part, [*parts, TreeSettings(30, 1)]) for part in parts} == {parts[-1]}
+    gathered = calls(monkeypatch, tree_growth.Grown, "trees")
+    scored = training.fit(SOLAR, parts[-1]).predict_prepared(training.vectors, parts).toPandas()
+    assert not gathered
+    for index, part in enumerate(parts):
+        alone = training.fit(SOLAR, part).regressor.transform(training.vectors).drop("features").toPandas()
+        expected = alone.sort_values(SOLAR.label).prediction
+        assert_allclose(scored.sort_values(SOLAR.label)[f"prediction_{index}"], expected)
