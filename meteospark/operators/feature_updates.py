@@ -3,9 +3,12 @@
 A new reading changes its own row, the lags of the next two readings of its location, and the baseline
 of all readings of its country at the same time. So only the locations of those readings are worked on, each from
 its own earliest such time, and of its history before that only the last two readings are needed.
+
+Joins and windows carry only the few columns that features are derived from. A whole reading is shuffled once, when it
+meets its features in the task that stores them.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meteospark.execution import materialize
@@ -19,24 +22,45 @@ from meteospark.operators.features import (
     with_feature_names,
     with_row_local_features,
 )
-from meteospark.operators.lookups import GROUP_ROWS, attach
+from meteospark.operators.hot_groups import piece_count
+from meteospark.operators.lookups import attach
 from meteospark.operators.ordering import last_rows
 from meteospark.operators.row_windows import with_row_features
 from meteospark.sources.schemas import FEATURE_COLUMNS, LAGGED
 
 _ORDER = ["datetime", "obs_id"]
 _INSTANT = ["country", "datetime"]
+_DERIVED = [name for name in FEATURE_COLUMNS if any(mark in name for mark in ("_daily_mean_", "_lag_", "_roll_"))]
 
 
 def affected_series(named: DataFrame) -> DataFrame:
     """The series with a reading that is ``_new``, or ``_rebased`` by sharing country and time with a new one.
 
-    ``_recent`` marks the readings from the first of those on, whose features may change.
+    ``_recent`` marks the readings from the first of those on, whose features may change. They get their baselines.
+    """
+    series, instants = in_series(named), named.where("_new").select(*_INSTANT).distinct()
+    touched = series.where("_new").unionByName(attach(series.where("NOT _new"), instants, _INSTANT, "left_semi"))
+    starts = touched.groupBy(*SERIES_KEY).agg(F.min("datetime").alias("_from"))
+    dated = attach(series, starts, SERIES_KEY, "inner").withColumn("_recent", F.col("datetime") >= F.col("_from"))
+    recent = dated.where("_recent")
+    simultaneous = attach(named, recent.select(*_INSTANT).distinct(), _INSTANT, "left_semi")
+    based = attach(recent, country_baselines(simultaneous, "datetime", F.max("_new").alias("_rebased")), _INSTANT)
+    return materialize(based).unionByName(dated.where("NOT _recent"), allowMissingColumns=True)
+
+
+def in_id_order(changes: DataFrame, readings: DataFrame) -> DataFrame:
+    """Whole feature rows in ranges of ``obs_id``, from the derived columns of ``changes`` and their ``readings``.
+
+    A join would scatter the ids by hash, and the rows would need another shuffle before they are stored.
     """
-    instants = named.where("_new").select(*_INSTANT, F.lit(True).alias("_rebased")).distinct()
-    marked = attach(in_series(named), instants, _INSTANT)
-    starts = marked.where("_new OR _rebased").groupBy(*SERIES_KEY).agg(F.min("datetime").alias("_from"))
-    return attach(marked, starts, SERIES_KEY, "inner").withColumn("_recent", F.col("datetime") >= F.col("_from"))
+    named = with_feature_names(readings)
+    both = named.select("obs_id", F.struct(*named.drop("obs_id").columns).alias("reading")).unionByName(
+        changes.select("obs_id", F.struct(*_DERIVED, "change").alias("derived")), allowMissingColumns=True
+    )
+    ranged = both.repartitionByRange(piece_count(readings.sparkSession, readings.count()), "obs_id")
+    met = ranged.withColumn("reading", F.first("reading", ignorenulls=True).over(Window.partitionBy("obs_id")))
+    rows = met.where("derived IS NOT NULL").select("obs_id", "reading.*", "derived.*")
+    return with_row_local_features(rows).selectExpr("obs_id", *FEATURE_COLUMNS, "change")
 
 
 def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
@@ -46,7 +70,7 @@ def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
     ``remove`` for an earlier reading whose lags now have a gap.
     """
     named = with_feature_names(readings.withColumns({"_new": is_new, "_gaps": null_count(readings.columns)}))
-    affected = affected_series(named)
+    affected = affected_series(named.select("country", *SERIES_KEY, *_ORDER, *LAGGED, "_new", "_gaps"))
 
     def features(window: WindowSpec) -> dict[str, Column]:
         return series_features(window) | {"_near_new": F.max("_new").over(window.rowsBetween(-LOOKBACK, 0))}
@@ -62,7 +86,7 @@ def feature_changes(readings: DataFrame, is_new: Column) -> DataFrame:
         .when(F.col("_near_new"), F.when(complete, "upsert").otherwise("remove"))
         .when(F.col("_rebased") & complete, "upsert")
     )
-    changed = materialize(series.withColumn("change", change).where("change IS NOT NULL"))
-    simultaneous = attach(named, changed.select(*_INSTANT).distinct(), _INSTANT, "left_semi")
-    based = attach(changed, country_baselines(simultaneous, "datetime").drop(GROUP_ROWS), _INSTANT)
-    return with_row_local_features(based).selectExpr("obs_id", *FEATURE_COLUMNS, "change")
+    changed = materialize(series.select("obs_id", *_DERIVED, change.alias("change")).where("change IS NOT NULL"))
+    earlier_ids = changed.where("change != 'insert'").select("obs_id").distinct()
+    earlier = attach(readings.where(~is_new), earlier_ids, ["obs_id"], "left_semi")
+    return in_id_order(changed, readings.where(is_new).unionByName(earlier))

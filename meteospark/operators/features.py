@@ -61,6 +61,12 @@ def with_row_local_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(power_labels("cloud_cover") | cyclic_time(F.col("datetime")))
 
 
+def _has_no_gap(named: DataFrame) -> Column:
+    kinds = {name: kind for name, kind in named.dtypes if name in FEATURE_COLUMNS}
+    values = (f"nanvl({name}, NULL)" if kind in ("float", "double") else name for name, kind in kinds.items())
+    return F.expr(" AND ".join(f"{value} IS NOT NULL" for value in values))
+
+
 def feature_table(
     readings: DataFrame,
     id_column: str = "obs_id",
@@ -75,7 +81,9 @@ def feature_table(
     """
     time = F.col("datetime")
     period = {"instant": time, "day": time.cast("date")}[baseline_period]
-    named = with_feature_names(readings).withColumn("_period", period)
+    named = with_feature_names(readings)
+    # Gaps are found before the shuffles, which then need not carry columns that the caller leaves unused.
+    named = named.withColumns({"_period": period, "_gapless": _has_no_gap(named)})
     series, baselines = run_concurrently(
         readings.sparkSession,
         lambda: with_row_features(
@@ -83,7 +91,7 @@ def feature_table(
         ),
         lambda: Lookup(country_baselines(named, "_period"), ["country", "_period"]),
     )
-    complete = series.na.drop(subset=[name for name in series.columns if name in FEATURE_COLUMNS])
+    complete = series.where("_gapless").na.drop(subset=[name for name in series.columns if name not in named.columns])
     return with_row_local_features(baselines.join_to(complete, "inner")).selectExpr(id_column, *FEATURE_COLUMNS)
 
 

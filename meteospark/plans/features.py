@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.times import HOURS_PER_DAY
 from meteospark.operators import features
-from meteospark.operators.feature_updates import feature_changes
+from meteospark.operators.feature_updates import feature_changes, in_id_order
 from meteospark.operators.features import HOUR_LAGS, LOOKBACK, SERIES_KEY
 from meteospark.operators.row_windows import with_row_features
 from meteospark.operators.time_windows import with_time_lags, with_trailing_stats
@@ -99,7 +99,8 @@ def refresh_features(
     """
     archive = read_table(spark, data_dir, WEATHER_OBS)
     output = OutputFolder.for_job(spark, out_dir, "refresh_features")
-    table = KeyedTable(spark, output.path(WEATHER_FEATURES.name), ["obs_id"], partition=by_id_range("obs_id"))
+    root = output.path(WEATHER_FEATURES.name)
+    table = KeyedTable(spark, root, ["obs_id"], partition=by_id_range("obs_id"), clustered=True)
     ends = _batch_ends(archive, output.path("batches"), batches)
 
     for number, end in enumerate(ends):
@@ -107,7 +108,8 @@ def refresh_features(
             continue
         arrived = archive.where(F.col("obs_id") <= end)
         if number == 0:
-            table.upsert(features.feature_table(arrived), number)
+            built = features.feature_table(arrived).withColumn("change", F.lit("upsert"))
+            table.apply(in_id_order(built, arrived), number)
         else:
             table.apply(feature_changes(arrived, F.col("obs_id") > ends[number - 1]), number)
 

@@ -49,7 +49,8 @@ class KeyedTable:
 
     Of two rows with one key the later write wins, unless it is lower in the ``precedence`` columns. ``partition``
     is an SQL expression over the key, and must be the same for all writes. A partition that has had
-    ``max_changes`` writes gets a new snapshot, which keeps reads short.
+    ``max_changes`` writes gets a new snapshot, which keeps reads short. ``clustered`` says that the rows of a
+    write come with those of each partition in few tasks, so that they need no shuffle.
     """
 
     spark: SparkSession
@@ -58,6 +59,7 @@ class KeyedTable:
     precedence: Sequence[str] = ()
     max_changes: int = 16
     partition: str | None = None
+    clustered: bool = False
 
     @property
     def version(self) -> int | None:
@@ -83,10 +85,12 @@ class KeyedTable:
         version = following if version is None else version
         if version < following:
             return
+        changes = changes if self.clustered else self._by_partition(changes)
         state = self._commit(changes, version, "changes" if state else "snapshot", state.parts if state else {})
         short = {part: folders for part, folders in state.parts.items() if len(folders) <= self.max_changes}
         if long := [part for part in state.parts if part not in short]:
-            self._commit(self._current(state, long).withColumn("change", F.lit("insert")), version, "snapshot", short)
+            current = self._by_partition(self._current(state, long))
+            self._commit(current.withColumn("change", F.lit("insert")), version, "snapshot", short)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, only those whose key is among them."""
@@ -124,12 +128,17 @@ class KeyedTable:
         columns = (name for name in schema.names if name not in ("change", "_version"))
         return current.where("change != 'remove'").selectExpr(*columns)
 
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        if not self.partition:
+            return rows
+        return rows.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART).drop(_PART)
+
     def _commit(self, rows: DataFrame, version: int, kind: str, kept: dict[str, list[str]]) -> _State:
         """Write a folder, and add it to the ``kept`` folders of the partitions that it has rows for."""
         folder = f"{version:012d}-{kind}"
         path, stamped = files.join_path(self.root, folder), rows.withColumn("_version", F.lit(version).cast("long"))
         if self.partition:
-            parted = stamped.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART)
+            parted = stamped.withColumn(_PART, F.expr(self.partition))
             parted.write.parquet(path, mode="overwrite", partitionBy=_PART)
             written = [name for name in files.list_names(self.spark, path) if name.startswith(_PART)]
         else:

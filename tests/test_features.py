@@ -7,11 +7,12 @@ from meteospark.catalog import result_sql
 from meteospark.operators.feature_updates import affected_series
 from meteospark.operators.features import feature_table, with_feature_names
 from meteospark.plans.features import refresh_features
+from meteospark.settings import MAX_BROADCAST_BYTES
 from meteospark.sources.keyed_table import KeyedTable
 from meteospark.sources.schemas import WEATHER_OBS
 from meteospark.sources.tables import read_table
 from tests.odd_tables import START, reading
-from tests.support import assert_same_rows, run_sql, write_table
+from tests.support import assert_same_rows, run_sql, spark_settings, write_table
 
 
 def at(obs_id: int, hour: float, location: str = "Hub", **values) -> dict:
@@ -69,6 +70,29 @@ def test_a_very_late_reading_makes_only_its_own_locations_go_back_that_far(spark
     assert recomputed == {"Late": 19, "Neighbour": 18, "Punctual": 1}
 
 
+def shuffles_with(column: str, plan) -> int:
+    children = plan.children()
+    below = sum(shuffles_with(column, children.apply(index)) for index in range(children.size()))
+    return below + (plan.nodeName() == "Exchange" and column in plan.schema().json())
+
+
+def test_a_refresh_shuffles_whole_readings_once_per_batch(spark, monkeypatch, data, out):
+    rows = [at(10 * hour + place, hour, f"Farm {place}") for hour in range(20) for place in range(3)]
+    write_table(data, WEATHER_OBS, rows)
+    commit, counts = KeyedTable._commit, []
+
+    def count_and_commit(table, changes, *others):
+        counts.append(shuffles_with("moon_phase", changes._jdf.queryExecution().executedPlan().initialPlan()))
+        return commit(table, changes, *others)
+
+    monkeypatch.setattr(KeyedTable, "_commit", count_and_commit)
+    with spark_settings(spark, {MAX_BROADCAST_BYTES.key: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        refresh_features(spark, data, out, batches=2)
+    assert counts == [1, 1]
+    stored = KeyedTable(spark, str(out / "weather_features"), ["obs_id"]).read()
+    assert_same_rows(stored, run_sql(data, result_sql()["build_features"]))
+
+
 def test_a_stopped_refresh_resumes_with_the_same_batches(spark, monkeypatch, odd_dir, out):
     apply, applied = KeyedTable.apply, []
 
