@@ -75,3 +75,12 @@ def test_a_shallower_tree_scores_as_if_fitted_alone_and_no_tree_is_gathered(trai
         alone = training.fit(SOLAR, part).regressor.transform(training.vectors).drop("features").toPandas()
         expected = alone.sort_values(SOLAR.label).prediction
         assert_allclose(scored.sort_values(SOLAR.label)[f"prediction_{index}"], expected)
+
+
+def test_early_stopping_boosts_both_targets_in_the_same_passes(rows, training, monkeypatch):
+    monkeypatch.setattr(tree_growth, "_CHECKPOINT_ROUNDS", 2)
+    settings, levels = BoostingSettings(0.2, 1, 5), calls(monkeypatch, tree_growth, "_next_level")
+    _, solar = tuning.boost_with_early_stopping(training, rows, [(target, settings) for target in TARGETS])
+    assert len(levels) == 5
+    plain = GBTRegressor(labelCol=SOLAR.label, maxIter=5, maxDepth=1, stepSize=0.1, maxBins=64).fit(training.vectors)
+    assert_allclose(np.square(solar.watched_errors), plain.evaluateEachIteration(training.vectors, "squared"))
