@@ -55,6 +55,16 @@ def test_a_fit_stops_on_a_missing_label(training):
         replace(training, vectors=vectors).fit(SOLAR, TreeSettings(2, 1))
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_deep_boosted_trees_equal_those_of_spark_ml(training, partitions):
+    laid_out = replace(training, vectors=training.vectors.coalesce(partitions))
+    [model] = laid_out.fit_together([(SOLAR, BoostingSettings(0.2, 7, 3, min_samples_leaf=20))])
+    plain = GBTRegressor(labelCol=SOLAR.label, maxIter=3, maxDepth=7, stepSize=0.1, minInstancesPerNode=20, maxBins=64)
+    plain = plain.fit(training.vectors)
+    assert_allclose(outputs(model.regressor, training), outputs(plain, training))
+    assert_allclose(model.regressor.featureImportances.toArray(), plain.featureImportances.toArray())
+
+
 def test_an_unlimited_tree_equals_that_of_spark_ml_in_few_passes(training, monkeypatch):
     levels = calls(monkeypatch, tree_growth, "_next_level")
     own = training.fit(SOLAR, TreeSettings(30, 20)).regressor
@@ -77,6 +87,12 @@ def test_a_shallower_tree_scores_as_if_fitted_alone_and_no_tree_is_gathered(trai
         assert_allclose(scored.sort_values(SOLAR.label)[f"prediction_{index}"], expected)
 
 
+def test_the_families_bin_their_rows_once_and_boost_both_targets_together(rows, monkeypatch):
+    binnings, levels = calls(monkeypatch, BinnedRows, "of"), calls(monkeypatch, tree_growth, "_next_level")
+    families.fit_tree_families(rows, [TreeSettings(1), BoostingSettings(0.1, 1, 3)])
+    assert len(binnings) == 1 and len(levels) == len(TARGETS) + 3
+
+
 def test_early_stopping_boosts_both_targets_in_the_same_passes(rows, training, monkeypatch):
     monkeypatch.setattr(tree_growth, "_CHECKPOINT_ROUNDS", 2)
     settings, levels = BoostingSettings(0.2, 1, 5), calls(monkeypatch, tree_growth, "_next_level")
