@@ -55,6 +55,14 @@ def test_a_fit_stops_on_a_missing_label(training):
         replace(training, vectors=vectors).fit(SOLAR, TreeSettings(2, 1))
 
 
+def test_a_boosting_search_takes_one_pass_per_level_for_all_its_models(rows, monkeypatch):
+    levels = calls(monkeypatch, tree_growth, "_next_level")
+    doubled = rows.union(rows.withColumn("row_id", rows.row_id + 6_000))
+    search = tuning.search_boosting(doubled, [BoostingSettings(rate, 2, 2) for rate in (0.01, 0.1)])
+    assert [len(crowns) for _, crowns in levels] == [4] * 8
+    assert [search.best(target).learning_rate for target in TARGETS] == [0.1, 0.1]
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_deep_boosted_trees_equal_those_of_spark_ml(training, partitions):
     laid_out = replace(training, vectors=training.vectors.coalesce(partitions))
