@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from meteospark.errors import DataQualityError
 from meteospark.functions.power import SOLAR, TARGETS, WIND
-from meteospark.models import families, tree_growth, tuning
+from meteospark.models import families, tree_growth, tree_nodes, tuning
 from meteospark.models.binned_rows import BinnedRows
 from meteospark.models.trees import BoostingSettings, ForestSettings, TrainingSet, TreeSettings
 
@@ -108,3 +108,27 @@ def test_early_stopping_boosts_both_targets_in_the_same_passes(rows, training, m
     assert len(levels) == 5
     plain = GBTRegressor(labelCol=SOLAR.label, maxIter=5, maxDepth=1, stepSize=0.1, maxBins=64).fit(training.vectors)
     assert_allclose(np.square(solar.watched_errors), plain.evaluateEachIteration(training.vectors, "squared"))
+
+
+def grown_in_one_task(depth: int, count: int = 40_000) -> tuple[tree_nodes.Rule, np.ndarray, np.ndarray]:
+    random = np.random.default_rng(5)
+    rule, bins = tree_nodes.Rule(0, 1.0, depth, 1, 64, 5, 5), random.integers(0, 64, (5, count), np.uint8)
+    bag = rule.bag({"labels": [100 * (bins.sum(axis=0) + random.normal(size=count))]})
+    return rule, bins, tree_nodes.finish(rule, tree_nodes.root(count, bag[2].sum()), bins, np.zeros(count, int), bag)
+
+
+def test_rows_pass_the_busy_nodes_of_a_tree_without_being_looked_up(monkeypatch):
+    _, bins, tree = grown_in_one_task(16)
+    looked_up = calls(monkeypatch, tree_nodes, "_children")
+
+    def reached(row: int, levels: int) -> int:
+        node = 0
+        while levels and tree["left"][node] >= 0:
+            node, levels = tree["left"][node] + (bins[tree["feature"][node], row] > tree["cut"][node]), levels - 1
+        return node
+
+    for levels in (0, 3, 9, 30):
+        for chosen in (np.arange(bins.shape[1]), np.arange(1, bins.shape[1], 2)):
+            at = tree_nodes.descend(tree, bins, chosen, levels)
+            assert at[::40].tolist() == [reached(row, levels) for row in chosen[::40]]
+        assert bool(looked_up) == (levels > 3)
