@@ -132,3 +132,15 @@ def test_rows_pass_the_busy_nodes_of_a_tree_without_being_looked_up(monkeypatch)
             at = tree_nodes.descend(tree, bins, chosen, levels)
             assert at[::40].tolist() == [reached(row, levels) for row in chosen[::40]]
         assert bool(looked_up) == (levels > 3)
+
+
+def test_large_nodes_count_two_predictors_in_one_pass(monkeypatch):
+    rule, bins, _ = grown_in_one_task(0)
+    positions = np.arange(1, bins.shape[1], 2)
+    slots, amounts = positions % 3, positions % 11 - 5.0
+    cells = [slots * rule.bins + column[positions] for column in bins]
+    expected = [np.concatenate([np.bincount(own, values) for own in cells]) for values in (None, amounts)]
+    passes = calls(monkeypatch, np, "bincount")
+    counted = tree_nodes.histograms(rule, np.arange(4, 7), bins, slots, (positions, None, amounts))
+    assert_array_equal([np.concatenate(parts) for parts in zip(*counted)], expected)
+    assert sum(len(own) for own, *_ in passes) == 2 * 3 * len(positions)
