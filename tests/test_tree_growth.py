@@ -144,3 +144,11 @@ def test_large_nodes_count_two_predictors_in_one_pass(monkeypatch):
     counted = tree_nodes.histograms(rule, np.arange(4, 7), bins, slots, (positions, None, amounts))
     assert_array_equal([np.concatenate(parts) for parts in zip(*counted)], expected)
     assert sum(len(own) for own, *_ in passes) == 2 * 3 * len(positions)
+
+
+def test_a_task_counts_only_the_smaller_of_two_siblings(monkeypatch):
+    counted = calls(monkeypatch, tree_nodes, "histograms")
+    _, bins, tree = grown_in_one_task(12)
+    assert all(len(slots) <= bins.shape[1] / 2 for *_, slots, _ in counted[1:6])
+    monkeypatch.setattr(tree_nodes, "_KEPT_BIN_ROWS", bins.shape[1])
+    assert_array_equal(tree, grown_in_one_task(12)[2])
