@@ -14,6 +14,7 @@ from meteospark.functions.power import SOLAR, TARGETS, WIND
 from meteospark.models import families, tree_growth, tree_nodes, tuning
 from meteospark.models.binned_rows import BinnedRows
 from meteospark.models.trees import BoostingSettings, ForestSettings, TrainingSet, TreeSettings
+from meteospark.operators.folds import cut_contiguous
 
 
 @pytest.fixture(scope="module")
@@ -152,3 +153,10 @@ def test_a_task_counts_only_the_smaller_of_two_siblings(monkeypatch):
     assert all(len(slots) <= bins.shape[1] / 2 for *_, slots, _ in counted[1:6])
     monkeypatch.setattr(tree_nodes, "_KEPT_BIN_ROWS", bins.shape[1])
     assert_array_equal(tree, grown_in_one_task(12)[2])
+
+
+def test_a_search_bins_each_side_of_a_fold_once(rows, monkeypatch):
+    binnings = calls(monkeypatch, type(rows), "mapInArrow")
+    candidates = [TreeSettings(1, 1), TreeSettings(1, 50)]
+    tuning.cross_validate(rows, lambda count: cut_contiguous(count, 2), candidates, tuning.LOWEST_MAE)
+    assert len([schema for *_, schema in binnings if "bins" in str(schema)]) == 2 * 2
