@@ -6,12 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark import SparkContext
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame
 
 from meteospark.errors import DataQualityError
 from meteospark.functions.power import SOLAR, TARGETS, WIND
-from meteospark.models import families, tree_growth, tree_nodes, tuning
+from meteospark.models import families, tree_growth, tree_nodes, trees, tuning
 from meteospark.models.binned_rows import BinnedRows
 from meteospark.models.trees import BoostingSettings, ForestSettings, TrainingSet, TreeSettings
 from meteospark.operators.folds import cut_contiguous
@@ -160,3 +161,11 @@ def test_a_search_bins_each_side_of_a_fold_once(rows, monkeypatch):
     candidates = [TreeSettings(1, 1), TreeSettings(1, 50)]
     tuning.cross_validate(rows, lambda count: cut_contiguous(count, 2), candidates, tuning.LOWEST_MAE)
     assert len([schema for *_, schema in binnings if "bins" in str(schema)]) == 2 * 2
+
+
+def test_the_folds_of_a_forest_search_divide_the_cores_between_them(rows, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 9)
+    monkeypatch.setattr(trees, "_SMALLEST_PARTITION_ROWS", 10)
+    levels = calls(monkeypatch, tree_growth, "_next_level")
+    tuning.search_forests(rows, [ForestSettings(2, 1)])
+    assert {binned.blocks.getNumPartitions() for binned, _ in levels} == {3}
