@@ -95,3 +95,10 @@ def spark_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterato
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def calls(monkeypatch, owner: object, name: str) -> list[tuple]:
+    """The arguments of every later call of a function, which still does its work."""
+    function, seen = getattr(owner, name), []
+    monkeypatch.setattr(owner, name, lambda *arguments: seen.append(arguments) or function(*arguments))
+    return seen

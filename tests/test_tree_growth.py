@@ -16,6 +16,7 @@ from meteospark.models import families, tree_growth, tree_nodes, trees, tuning
 from meteospark.models.binned_rows import BinnedRows
 from meteospark.models.trees import BoostingSettings, ForestSettings, TrainingSet, TreeSettings
 from meteospark.operators.folds import cut_contiguous
+from tests.support import calls
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +32,6 @@ def training(rows) -> TrainingSet:
     return TrainingSet.of_stored(rows.repartition(3, "row_id").cache(), 6_000)
 
 
-def calls(monkeypatch, owner: object, name: str) -> list[tuple]:
-    function, seen = getattr(owner, name), []
-    monkeypatch.setattr(owner, name, lambda *arguments: seen.append(arguments) or function(*arguments))
-    return seen
-
-
 def outputs(regressor, training: TrainingSet) -> pd.Series:
     scored = regressor.transform(training.vectors).select("row_id", "prediction")
     return scored.toPandas().sort_values("row_id").prediction

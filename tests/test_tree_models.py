@@ -25,7 +25,7 @@ from meteospark.sources.schemas import X_TEST
 from meteospark.sources.shared_split import read_training_rows
 from meteospark.sources.tables import read_table
 from tests import brute_force
-from tests.support import spark_settings
+from tests.support import calls, spark_settings
 
 
 @pytest.fixture(scope="module")
@@ -272,3 +272,22 @@ def test_the_explanation_ranks_the_true_causes_first(spark, odd_dir, out):
     leaders = ranking[ranking.importance_rank == 1]
     assert dict(zip(leaders.target, leaders.feature)) == {"wind": "gust_kph", "solar": "humidity"}
     assert len(pd.read_parquet(out / "shap_values.parquet")) == len(ranking) * len(brute_force.pairs(odd_dir, "test"))
+
+
+def full_tree(depth: int, width: int) -> tree_shap.Tree:
+    random, inner, nodes = np.random.default_rng(7), 2**depth - 1, np.arange(2 ** (depth + 1) - 1)
+    left, right = (np.where(nodes < inner, 2 * nodes + side, -1) for side in (1, 2))
+    cover = random.integers(1, 50, len(nodes)).astype(float)
+    for node in reversed(range(inner)):
+        cover[node] = cover[left[node]] + cover[right[node]]
+    threshold, value = random.normal(size=(2, len(nodes)))
+    return tree_shap.Tree(left, right, random.integers(0, width, len(nodes)), threshold, cover, value)
+
+
+def test_rows_that_decide_a_path_alike_share_its_polynomial(monkeypatch):
+    tree, values = full_tree(7, 4), np.random.default_rng(1).normal(size=(4, 5_000))
+    leaves = calls(monkeypatch, tree_shap, "_leaf_values")
+    shap = tree_shap.shapley_values([tree, full_tree(0, 4)], values, 7)
+    assert len(leaves) == 2**7 and all(path.reach.shape[1] <= 2**7 for path, *_ in leaves)
+    for row in range(0, 5_000, 500):
+        assert_allclose(shap[:, row], shapley_by_enumeration(tree, values[:, row]), atol=1e-12)
