@@ -291,3 +291,12 @@ def test_rows_that_decide_a_path_alike_share_its_polynomial(monkeypatch):
     assert len(leaves) == 2**7 and all(path.reach.shape[1] <= 2**7 for path, *_ in leaves)
     for row in range(0, 5_000, 500):
         assert_allclose(shap[:, row], shapley_by_enumeration(tree, values[:, row]), atol=1e-12)
+
+
+def test_a_small_tree_is_walked_by_one_row_for_each_way_of_deciding_its_splits(monkeypatch):
+    tree, values = full_tree(3, 4), np.random.default_rng(2).normal(size=(4, 30_000))
+    numbered = calls(monkeypatch, tree_shap, "_distinct")
+    shap = tree_shap.shapley_values([tree], values, 3)
+    assert [len(keys) for keys, _ in numbered if len(keys) > 2**7] == [30_000]
+    for row in range(0, 30_000, 300):
+        assert_allclose(shap[:, row], shapley_by_enumeration(tree, values[:, row]), atol=1e-12)
