@@ -28,7 +28,10 @@ from meteospark.sources.tables import find_tables, read_table
 
 def _train_family(run: TrainingRun, family: str, folder: OutputFolder, settings: Settings | None) -> None:
     spark = folder.spark
-    model = families.fit_tree_families(run.train, [settings])[family] if settings else LinearModel.fit(run.train)
+    if settings:
+        model = families.fit_prepared_families(run.training_set(), [settings])[family]
+    else:
+        model = LinearModel.fit(run.train)
     predictions, _ = run_concurrently(
         spark,
         lambda: folder.write_table("predictions", families.prediction_table(model, run.test)),

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 
 from meteospark.errors import MissingInputError
-from meteospark.models.trees import BoostingSettings, ForestSettings, TreeSettings
+from meteospark.models.trees import BoostingSettings, ForestSettings, TrainingSet, TreeSettings
 from meteospark.plans import forecast
 from meteospark.plans.dashboard import dashboard_daily_potential
+from meteospark.plans.training_run import TrainingRun
 from meteospark.sources.output import OutputFolder
 from meteospark.sources.schemas import WEATHER_FEED
-from tests.support import read_rows, write_table
+from tests.support import calls, read_rows, write_table
 
 
 def test_a_stopped_run_keeps_finished_stages_and_redoes_the_half_written_one(spark, monkeypatch, odd_dir, out):
@@ -67,3 +68,10 @@ def test_the_dashboard_comes_with_accuracy_and_orphans(spark, odd_dir, out):
         assert days.overall_potential.is_monotonic_increasing and days.overall_potential.iloc[-1] == 1
     assert len(pd.read_parquet(out / "model_performance.parquet")) == 6
     assert set(pd.read_parquet(out / "orphan_predictions.parquet").obs_id) == {10**15}
+
+
+def test_the_families_of_a_forecast_share_one_preparation_of_train(spark, monkeypatch, odd_dir, out):
+    prepared, run = calls(monkeypatch, TrainingSet, "of"), TrainingRun.start(spark, odd_dir, out, "families")
+    for settings in (TreeSettings(1), ForestSettings(2, 1)):
+        forecast._train_family(run, settings.family, run.output.subfolder(settings.family), settings)
+    assert len(prepared) == 1
